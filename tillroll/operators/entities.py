@@ -278,3 +278,13 @@ SELECT month, num_orders, num_customers, total_revenue, average_order_value,
             THEN (num_customers::DOUBLE / lag(num_customers) OVER w - 1) * 100 END AS customer_growth
 FROM monthly WINDOW w AS (ORDER BY month) ORDER BY month
 """)
+
+ENTITY_COUNTS_SQL = _with_clean(ORDER_GROUPS_CTE + f"""
+, customers AS ({BUILD_CUSTOMERS_BODY}),
+products AS ({BUILD_PRODUCTS_BODY}),
+orders AS ({BUILD_ORDERS_BODY})
+SELECT 'customers' AS entity, count(*) AS num_rows FROM customers
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'orders', count(*) FROM orders
+UNION ALL SELECT 'order_items', count(*) FROM clean_lines
+""", categorized=True)

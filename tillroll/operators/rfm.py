@@ -12,18 +12,17 @@ interpolated edge is an integer too; comparing ``5 * value`` with it is
 exact, with no float noise at the bin boundaries.
 
 Exact edges need the measure values at a dozen ranks. They are found
-without sorting all customers in one task: values are counted per distinct
-value, the counts are summed into a few thousand log-scale value buckets,
-a running sum over those buckets locates the buckets holding the wanted
-ranks, and only those buckets are ranked value by value. Every step is a
-distributed aggregate or a window over a bounded number of rows.
+without sorting all customers in one task: a distributed histogram over
+log-scale value buckets locates the buckets holding the wanted ranks, and
+only those buckets are counted value by value. The edges (six numbers per
+measure) then score every customer in one projection with literal edges.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import to_cents
@@ -41,7 +40,6 @@ FIXED_EDGES = {
 # Measures are compared in integer units; monetary values are in cents.
 _UNIT = {"recency": 1, "frequency": 1, "monetary": 100}
 
-VALUE_BUCKETS = 4096
 
 
 def rfm_measures(customers: DataFrame, as_of: dt.date | str) -> DataFrame:
@@ -62,105 +60,117 @@ def _long_measures(measures: DataFrame) -> DataFrame:
             .filter(F.col("v").isNotNull()).select("measure", "v"))
 
 
-def _targets(sizes: DataFrame) -> DataFrame:
-    """Per measure and edge j = 0..5: the two ranks to interpolate and the weight k/5."""
-    pos5 = (F.col("n") - 1) * F.col("j")
-    return (sizes.select("measure", "n", F.explode(F.sequence(F.lit(0), F.lit(5))).alias("j"))
-            .select("measure", "j",
-                    F.floor(pos5 / 5).cast("long").alias("r_lo"),
-                    F.pmod(pos5, F.lit(5)).cast("long").alias("k"))
-            .withColumn("r_hi", F.col("r_lo") + F.when(F.col("k") > 0, 1).otherwise(0)))
+# Histogram resolution: buckets per doubling of a value's magnitude. A bucket
+# around value V spans about 1% of V, so the buckets that must be examined
+# value by value stay small however many customers there are.
+BUCKETS_PER_OCTAVE = 64
 
 
-def values_at_ranks(long: DataFrame, ranks: DataFrame, buckets: int = VALUE_BUCKETS) -> DataFrame:
-    """Exact value at each 0-based (measure, rank) of the sorted (measure, v) rows.
+def _bucket(v: Column) -> Column:
+    magnitude = F.floor(F.log2(F.abs(v).cast("double") + 1.0) * BUCKETS_PER_OCTAVE).cast("long")
+    return F.when(v < 0, -magnitude - 1).otherwise(magnitude)
 
-    ``ranks`` is small (a few rows per measure) and is broadcast; ``long``
-    may be as large as the customer table.
+
+def _positions(n: int) -> list[tuple[int, int, int]]:
+    """(low rank, high rank, weight k of 5) of the six interpolated quintile positions."""
+    out = []
+    for j in range(6):
+        pos5 = (n - 1) * j
+        lo, k = divmod(pos5, 5)
+        out.append((lo, lo + (1 if k else 0), k))
+    return out
+
+
+def exact_edges(measures: DataFrame) -> dict[str, list[int] | None]:
+    """Per measure, its six exact quintile edges times five, or None without values.
+
+    Two distributed jobs: a histogram of the measures over log-scale value
+    buckets (a few thousand rows at most, brought to the driver), then exact
+    value counts inside only the buckets holding the wanted ranks. Only these
+    bounded summaries reach the driver, never the customers.
     """
-    counts = long.groupBy("measure", "v").agg(F.count(F.lit(1)).alias("c"))
-    ranges = long.groupBy("measure").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    scale = F.log(F.col("hi") - F.col("lo") + 2)
-    bucket = F.least(F.lit(buckets - 1),
-                     F.floor(F.log(F.col("v") - F.col("lo") + 1) / scale * buckets).cast("int"))
-    # One row per measure: its broadcast is bounded by the number of measures.
-    bucketed = counts.join(F.broadcast(ranges), "measure").withColumn("b", bucket).drop("lo", "hi")
-    per_bucket = bucketed.groupBy("measure", "b").agg(F.sum("c").alias("bc"))
-    per_bucket = per_bucket.withColumn(
-        "start", F.sum("bc").over(Window.partitionBy("measure").orderBy("b")) - F.col("bc"))
-    wanted = (F.broadcast(ranks).join(per_bucket, "measure")
-              .filter((F.col("start") <= F.col("rank")) & (F.col("rank") < F.col("start") + F.col("bc")))
-              .select("measure", "rank", "b", "start"))
-    wanted_buckets = wanted.select("measure", "b").distinct()
-    inside = bucketed.join(F.broadcast(wanted_buckets), ["measure", "b"], "left_semi")
-    inside = inside.withColumn(
-        "cum", F.sum("c").over(Window.partitionBy("measure", "b").orderBy("v")))
-    return (inside.join(F.broadcast(wanted), ["measure", "b"])
-            .filter((F.col("start") + F.col("cum") - F.col("c") <= F.col("rank"))
-                    & (F.col("rank") < F.col("start") + F.col("cum")))
-            .select("measure", "rank", "v"))
-
-
-def exact_edges(measures: DataFrame) -> DataFrame:
-    """Per measure, its six quintile edges times five (exact longs), as e0..e5."""
-    long = _long_measures(measures)
-    sizes = long.groupBy("measure").agg(F.count(F.lit(1)).alias("n"))
-    targets = _targets(sizes)
-    ranks = (targets.select("measure", F.col("r_lo").alias("rank"))
-             .union(targets.select("measure", F.col("r_hi").alias("rank"))).distinct())
-    vals = values_at_ranks(long, ranks)
-    lo = vals.withColumnRenamed("rank", "r_lo").withColumnRenamed("v", "v_lo")
-    hi = vals.withColumnRenamed("rank", "r_hi").withColumnRenamed("v", "v_hi")
-    edges = (targets.join(lo, ["measure", "r_lo"]).join(hi, ["measure", "r_hi"])
-             .select("measure", "j",
-                     (F.col("v_lo") * 5 + F.col("k") * (F.col("v_hi") - F.col("v_lo"))).alias("e5")))
-    return edges.groupBy("measure").agg(
-        *[F.max(F.when(F.col("j") == i, F.col("e5"))).alias(f"e{i}") for i in range(6)])
-
-
-def approx_edges(measures: DataFrame, accuracy: int = 10000) -> DataFrame:
+    long = _long_measures(measures).withColumn("b", _bucket(F.col("v")))
+    hist = (long.groupBy("measure", "b").agg(F.count(F.lit(1)).alias("c"))
+            .collect())
+    per_measure: dict[str, list[tuple[int, int]]] = {m: [] for m in MEASURES}
+    for row in hist:
+        per_measure[row["measure"]].append((row["b"], row["c"]))
+    # Locate the bucket of every wanted rank.
+    wanted: dict[str, dict[int, tuple[int, int]]] = {}
+    for m, buckets in per_measure.items():
+        buckets.sort()
+        n = sum(c for _, c in buckets)
+        if n == 0:
+            continue
+        ranks = sorted({r for lo, hi, _ in _positions(n) for r in (lo, hi)})
+        starts, acc = [], 0
+        for b, c in buckets:
+            starts.append((b, acc, c))
+            acc += c
+        wanted[m] = {}
+        for r in ranks:
+            for b, start, c in starts:
+                if start <= r < start + c:
+                    wanted[m][r] = (b, start)
+                    break
+    if not wanted:
+        return {m: None for m in MEASURES}
+    cond = F.lit(False)
+    for m, by_rank in wanted.items():
+        bs = sorted({b for b, _ in by_rank.values()})
+        cond = cond | ((F.col("measure") == m) & F.col("b").isin(bs))
+    inside = long.filter(cond).groupBy("measure", "b", "v").agg(F.count(F.lit(1)).alias("c")).collect()
+    values: dict[tuple[str, int], list[tuple[int, int]]] = {}
+    for row in inside:
+        values.setdefault((row["measure"], row["b"]), []).append((row["v"], row["c"]))
+    edges: dict[str, list[int] | None] = {m: None for m in MEASURES}
+    for m, by_rank in wanted.items():
+        at: dict[int, int] = {}
+        for r, (b, start) in by_rank.items():
+            acc = start
+            for v, c in sorted(values[(m, b)]):
+                if acc <= r < acc + c:
+                    at[r] = v
+                    break
+                acc += c
+        n = sum(c for _, c in per_measure[m])
+        edges[m] = [5 * at[lo] + k * (at[hi] - at[lo]) for lo, hi, k in _positions(n)]
+    return edges
+
+
+def approx_edges(measures: DataFrame, accuracy: int = 10000) -> dict[str, list[int] | None]:
     """Per measure, six approximate quintile edges times five.
 
     Each edge is a measure value whose rank is within n / accuracy of the
     exact position; the sketch merges in bounded memory however many
-    customers there are.
+    customers there are, and only the six values per measure are returned.
     """
     long = _long_measures(measures)
     qs = F.percentile_approx("v", [0.0, 0.2, 0.4, 0.6, 0.8, 1.0], accuracy)
-    edges = long.groupBy("measure").agg(qs.alias("q"))
-    return edges.select("measure", *[(F.col("q")[i] * 5).cast("long").alias(f"e{i}") for i in range(6)])
-
-
-def _edge_scalar(edges: DataFrame) -> Column:
-    """One scalar struct holding, per measure, whether its edges are distinct and e1..e4."""
-    fields = []
-    for m in MEASURES:
-        ok = F.lit(True)
-        for i in range(5):
-            ok = ok & (F.col(f"e{i}") < F.col(f"e{i + 1}"))
-        info = F.struct(ok.alias("ok"), *[F.col(f"e{i}").alias(f"e{i}") for i in range(1, 5)])
-        fields.append(F.max(F.when(F.col("measure") == m, info)).alias(m))
-    return edges.agg(*fields).select(F.struct(*MEASURES)).scalar()
+    rows = long.groupBy("measure").agg(qs.alias("q")).collect()
+    edges: dict[str, list[int] | None] = {m: None for m in MEASURES}
+    for row in rows:
+        edges[row["measure"]] = [5 * int(v) for v in row["q"]]
+    return edges
 
 
-def _bin(value: Column, info: Column, fixed: tuple[int, ...], unit: int) -> Column:
-    quantile = F.lit(1)
-    fallback = F.lit(1)
+def _bin(value: Column, edges5: list[int] | None, fixed: tuple[int, ...], unit: int) -> Column:
+    distinct = edges5 is not None and all(a < b for a, b in zip(edges5, edges5[1:]))
+    score = F.lit(1)
     for i, edge in enumerate(fixed, start=1):
-        quantile = quantile + F.when(value * 5 > info.getField(f"e{i}"), 1).otherwise(0)
-        fallback = fallback + F.when(value > F.lit(edge * unit), 1).otherwise(0)
-    return (F.when(value.isNull(), F.lit(None).cast("int"))
-            .when(F.coalesce(info.getField("ok"), F.lit(False)), quantile)
-            .otherwise(fallback).cast("int"))
+        if distinct:
+            score = score + F.when(value * 5 > F.lit(edges5[i]), 1).otherwise(0)
+        else:
+            score = score + F.when(value > F.lit(edge * unit), 1).otherwise(0)
+    return F.when(value.isNull(), F.lit(None).cast("int")).otherwise(score).cast("int")
 
 
-def score_measures(measures: DataFrame, edges: DataFrame,
+def score_measures(measures: DataFrame, edges: dict[str, list[int] | None],
                    fixed_edges: dict[str, tuple[int, ...]] = FIXED_EDGES) -> DataFrame:
     """Scores, rfm_score and segment for measured customers, given their edges."""
-    info = _edge_scalar(edges)
-    r_bin = _bin(F.col("recency"), info.getField("recency"), fixed_edges["recency"], _UNIT["recency"])
-    f_bin = _bin(F.col("frequency"), info.getField("frequency"), fixed_edges["frequency"], _UNIT["frequency"])
-    m_bin = _bin(F.col("monetary"), info.getField("monetary"), fixed_edges["monetary"], _UNIT["monetary"])
+    r_bin = _bin(F.col("recency"), edges.get("recency"), fixed_edges["recency"], _UNIT["recency"])
+    f_bin = _bin(F.col("frequency"), edges.get("frequency"), fixed_edges["frequency"], _UNIT["frequency"])
+    m_bin = _bin(F.col("monetary"), edges.get("monetary"), fixed_edges["monetary"], _UNIT["monetary"])
     scored = measures.select("customer_id",
                              (F.lit(6) - r_bin).cast("int").alias("recency_score"),
                              f_bin.alias("frequency_score"),
@@ -179,9 +189,9 @@ def rfm_segments(customers: DataFrame, as_of: dt.date | str, method: str = "exac
     customer tables too large for exact edges; the collision rule, the fixed
     edges and the segment rules are unchanged.
     """
-    # The measures feed several aggregates and the final projection; a
-    # reliable checkpoint computes them once and cuts the lineage back to the
-    # raw lines, so a lost executor recomputes from the checkpoint files.
+    # The measures feed the edge jobs and the final projection; a reliable
+    # checkpoint computes them once and cuts the lineage back to the raw
+    # lines, so a lost executor recomputes from the checkpoint files.
     measures = rfm_measures(customers, as_of).checkpoint()
     if method == "exact":
         edges = exact_edges(measures)

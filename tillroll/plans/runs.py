@@ -109,7 +109,9 @@ def rfm_fallback_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_segment_performance(spark: SparkSession, folder: str) -> DataFrame:
-    customers = entities.build_customers(_clean(spark, folder))
+    # Customers feed both the scoring and the summary; checkpointing them
+    # keeps the raw lines from being cleaned twice.
+    customers = entities.build_customers(_clean(spark, folder)).checkpoint()
     segments = rfm.rfm_segments(customers, AS_OF).filter(F.col("segment").isNotNull())
     return reports.segment_performance(segments, customers)
 
