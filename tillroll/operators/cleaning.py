@@ -157,7 +157,7 @@ WITH typed AS (
               THEN try_strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S')
               WHEN regexp_full_match(InvoiceDate, '\\d{1,2}/\\d{1,2}/\\d{4} \\d{1,2}:[0-5]\\d')
               THEN try_strptime(InvoiceDate, '%m/%d/%Y %H:%M') END AS InvoiceDate,
-         TRY_CAST(UnitPrice AS DECIMAL(18,4)) AS UnitPrice, CustomerID, Country
+         TRY_CAST(UnitPrice AS DECIMAL(18,4)) AS UnitPrice, CustomerID, Country, loaded_at
   FROM invoice_lines),
 passing AS (
   SELECT * REPLACE (coalesce(Description, 'Unknown') AS Description),
