@@ -209,3 +209,9 @@ SELECT row_seq, source_file,
 FROM typed
 WHERE row_seq NOT IN (SELECT row_seq FROM clean_lines)
 """
+
+TYPED_LINES_SQL = CLEAN_LINES_SQL + """
+SELECT row_seq, source_file, InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice,
+       CustomerID, Country
+FROM typed
+"""
