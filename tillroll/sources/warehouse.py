@@ -31,9 +31,10 @@ class CommitConflict(RuntimeError):
 class Warehouse:
     """Versioned warehouse tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schemas: dict | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schemas = schemas or WAREHOUSE
 
     # Reading.
     def versions(self) -> list[int]:
@@ -49,32 +50,42 @@ class Warehouse:
         v = self.version() if version is None else version
         if v is None:
             raise FileNotFoundError(f"no warehouse at {self.root}")
-        return json.loads(fs.read_text(self.spark, self._commit_path(v)))["tables"]
+        return self._commit(v)["tables"]
+
+    def meta(self, version: int | None = None) -> dict:
+        """Free-form metadata stored with a commit (e.g. the last applied stream batch)."""
+        v = self.version() if version is None else version
+        return {} if v is None else self._commit(v).get("meta", {})
+
+    def _commit(self, v: int) -> dict:
+        return json.loads(fs.read_text(self.spark, self._commit_path(v)))
 
     def table(self, name: str, version: int | None = None) -> DataFrame:
-        schema = WAREHOUSE[name][0]
-        paths = self.snapshot(version)[name]
+        schema = self.schemas[name][0]
+        paths = self.snapshot(version).get(name, [])
         if not paths:
             return self.spark.createDataFrame([], schema)
         return conform(self.spark.read.parquet(*paths), schema)
 
     def tables(self, version: int | None = None) -> dict[str, DataFrame]:
         v = self.version() if version is None else version
-        return {name: self.table(name, v) for name in TABLES}
+        return {name: self.table(name, v) for name in self.schemas}
 
     # Writing.
     def stage(self, name: str, df: DataFrame) -> str:
         """Write ``df`` (conformed to the table's schema) to a new folder; not yet visible."""
         path = f"{self.root}/data/{name}/{uuid.uuid4().hex}"
-        conform(df, WAREHOUSE[name][0]).write.parquet(path)
+        conform(df, self.schemas[name][0]).write.parquet(path)
         return path
 
-    def commit(self, changes: dict[str, list[str]], base: int | None, note: str = "") -> int:
+    def commit(self, changes: dict[str, list[str]], base: int | None, note: str = "",
+               meta: dict | None = None) -> int:
         """Publish ``changes`` on top of version ``base`` as version ``base + 1``."""
-        tables = dict(self.snapshot(base)) if base is not None else {t: [] for t in TABLES}
+        tables = dict(self.snapshot(base)) if base is not None else {t: [] for t in self.schemas}
         tables.update(changes)
         new = 0 if base is None else base + 1
-        body = json.dumps({"version": new, "parent": base, "note": note, "tables": tables}, indent=1)
+        body = json.dumps({"version": new, "parent": base, "note": note, "tables": tables,
+                           "meta": meta or {}}, indent=1)
         if not fs.create_new(self.spark, self._commit_path(new), body):
             raise CommitConflict(f"warehouse version {new} at {self.root} was published by another writer")
         return new
@@ -83,16 +94,16 @@ class Warehouse:
         return f"{self.root}/{_COMMITS}/{v:020d}.json"
 
     @classmethod
-    def open_or_create(cls, spark: SparkSession, root: str,
-                       initial: dict[str, list[str]] | None = None) -> "Warehouse":
+    def open_or_create(cls, spark: SparkSession, root: str, initial: dict[str, list[str]] | None = None,
+                       schemas: dict | None = None) -> "Warehouse":
         """Open the warehouse at ``root``; create version 0 from ``initial`` locations if none.
 
         Tables missing from ``initial`` start empty. The initial locations are
         only read, never written.
         """
-        wh = cls(spark, root)
+        wh = cls(spark, root, schemas)
         if wh.version() is None:
-            tables = {t: [] for t in TABLES}
+            tables = {t: [] for t in wh.schemas}
             tables.update({k: [fs.qualify(spark, p) for p in v] for k, v in (initial or {}).items()})
             try:
                 wh.commit(tables, None, "create")
