@@ -32,6 +32,7 @@ CASES = [
     (runs.product_attribute_conflicts, quality.PRODUCT_ATTRIBUTE_CONFLICTS_SQL),
     (runs.late_arrivals, quality.LATE_ARRIVALS_SQL),
     (runs.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),
+    (runs.check_unique_keys, quality.CHECK_UNIQUE_KEYS_SQL),
     (runs.table_counts, quality.TABLE_COUNTS_SQL),
     (runs.order_total_reconciliation, reports.ORDER_TOTAL_RECONCILIATION_SQL),
     (runs.daily_sales, reports.DAILY_SALES_SQL),
@@ -68,7 +69,7 @@ def test_matches_reference_sql(spark, sf001, query, sql):
 ODD_CASES = [c for c in CASES if c[0] in (
     runs.clean_lines, runs.quarantine_bad_lines, runs.build_customers, runs.build_products, runs.build_orders,
     runs.build_order_items, runs.rfm_segments, runs.duplicate_lines, runs.country_sales, runs.product_sales,
-    runs.check_foreign_keys, runs.segment_performance, runs.customer_category_affinity)]
+    runs.check_foreign_keys, runs.check_unique_keys, runs.segment_performance, runs.customer_category_affinity)]
 
 
 @pytest.mark.parametrize("query,sql", ODD_CASES, ids=[q.__name__ for q, _ in ODD_CASES])

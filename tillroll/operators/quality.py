@@ -276,3 +276,17 @@ SELECT 'recency' AS dimension, recency_score AS score, count(*) AS num_customers
 UNION ALL SELECT 'frequency', frequency_score, count(*) FROM stored_segments GROUP BY 2
 UNION ALL SELECT 'monetary', monetary_score, count(*) FROM stored_segments GROUP BY 2
 """
+
+
+def _batch_keys_sql() -> str:
+    from tillroll.operators import entities as e
+    parts = []
+    for sql, key, name in ((e.BUILD_CUSTOMERS_SQL, "customer_id", "batch_customers"),
+                           (e.BUILD_PRODUCTS_SQL, "product_id", "batch_products"),
+                           (e.BUILD_ORDERS_SQL, "order_id", "batch_orders")):
+        parts.append(f"SELECT '{name}' AS table_name, {key}::VARCHAR AS key_value, count(*) AS num_rows "
+                     f"FROM ({sql}) GROUP BY {key} HAVING {key} IS NULL OR count(*) > 1")
+    return " UNION ALL ".join(parts)
+
+
+CHECK_UNIQUE_KEYS_SQL = STORED_KEYS_SQL + " UNION ALL " + _batch_keys_sql()

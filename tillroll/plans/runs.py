@@ -47,7 +47,13 @@ def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.quarantine_lines(_typed(spark, folder)).select("row_seq", "source_file", "reason")
+    """Write clean and quarantined lines side by side; return the quarantine as written."""
+    from tillroll.session import fresh_dir
+    out = fresh_dir(spark, "cleaning")
+    typed = _typed(spark, folder)
+    cleaning.clean_lines(typed).write.parquet(f"{out}/clean_lines")
+    cleaning.quarantine_lines(typed).write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine").select("row_seq", "source_file", "reason")
 
 
 def category_distribution(spark: SparkSession, folder: str) -> DataFrame:
