@@ -26,14 +26,17 @@ OTHER = "Other"
 
 
 def category_of(description: Column,
-                rules: Sequence[tuple[str, Sequence[str]]] = CATEGORY_RULES) -> Column:
+                rules: Sequence[tuple[str, Sequence[str]]] = CATEGORY_RULES,
+                lowered: Column | None = None) -> Column:
     """First matching category of a description; 'Unknown' for NULL or 'Unknown'.
 
     Keywords are plain substrings (no word boundaries) matched with
     ``contains`` on the lower-cased text, so the whole test stays a native
-    expression inside whole-stage code generation.
+    expression inside whole-stage code generation. Pass ``lowered`` when the
+    lower-cased text is already a column.
     """
-    lowered = F.lower(description)
+    if lowered is None:
+        lowered = F.lower(description)
     expr = F.when(description.isNull() | (description == F.lit(UNKNOWN)), F.lit(UNKNOWN))
     for label, words in rules:
         hit = F.lit(False)

@@ -11,22 +11,17 @@ ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)$"
 US_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):([0-5]\d)$"
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
-
-
 def parse_invoice_date(text: Column) -> Column:
     """Parse 'yyyy-MM-dd HH:mm:ss' or 'M/d/yyyy H:mm' into timestamp_ntz.
 
-    Anything else, including impossible dates such as 2/30/2023, gives NULL;
-    the row itself is kept by the caller.
+    The text's shape is checked first, so other layouts that a plain cast
+    would accept ('2023-03-02', ISO 'T' times) give NULL. The month/day
+    layout is rewritten to ISO order and both go through the native cast;
+    impossible dates such as 2/30/2023 give NULL. The row itself is kept by
+    the caller.
     """
-    iso = F.try_make_timestamp_ntz(
-        _part(text, ISO_PATTERN, 1), _part(text, ISO_PATTERN, 2), _part(text, ISO_PATTERN, 3),
-        _part(text, ISO_PATTERN, 4), _part(text, ISO_PATTERN, 5), _part(text, ISO_PATTERN, 6))
-    us = F.try_make_timestamp_ntz(
-        _part(text, US_PATTERN, 3), _part(text, US_PATTERN, 1), _part(text, US_PATTERN, 2),
-        _part(text, US_PATTERN, 4), _part(text, US_PATTERN, 5), F.lit(0))
+    iso = text.try_cast("timestamp_ntz")
+    us = F.regexp_replace(text, US_PATTERN, "$3-$1-$2 $4:$5:00").try_cast("timestamp_ntz")
     return (F.when(text.rlike(ISO_PATTERN), iso)
             .when(text.rlike(US_PATTERN), us)
             .cast("timestamp_ntz"))

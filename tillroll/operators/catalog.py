@@ -15,7 +15,11 @@ def categorize(clean: DataFrame, rules=CATEGORY_RULES) -> DataFrame:
     """
     if "Description" not in clean.columns:
         return clean.withColumn("Category", F.lit(UNKNOWN))
-    return clean.withColumn("Category", category_of(F.col("Description"), rules))
+    # The lower-cased text is computed once in its own projection and shared
+    # by every keyword test, instead of once per rule.
+    lowered = clean.withColumn("_lower_description", F.lower("Description"))
+    label = category_of(F.col("Description"), rules, lowered=F.col("_lower_description"))
+    return lowered.withColumn("Category", label).drop("_lower_description")
 
 
 def category_distribution(categorized: DataFrame) -> DataFrame:

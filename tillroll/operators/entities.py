@@ -136,11 +136,18 @@ class Batch:
 
 
 def normalize(categorized: DataFrame, split_invoices: str = "last") -> Batch:
-    """Split categorized clean lines into the four entities."""
-    return Batch(customers=build_customers(categorized),
-                 products=build_products(categorized),
-                 orders=build_orders(categorized, split_invoices),
-                 order_items=build_order_items(categorized))
+    """Split categorized clean lines into the four entities.
+
+    The lines are hash-partitioned by invoice once. Orders and items need
+    exactly that distribution, and because all four entities start from the
+    same exchange, a plan that combines them (a summary, a union) computes
+    the cleaning once and reuses the shuffle output.
+    """
+    lines = categorized.repartition("InvoiceNo")
+    return Batch(customers=build_customers(lines),
+                 products=build_products(lines),
+                 orders=build_orders(lines, split_invoices),
+                 order_items=build_order_items(lines))
 
 
 def batch_summary(batch: Batch) -> DataFrame:

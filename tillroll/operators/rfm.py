@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import to_cents
 from tillroll.functions.segments import segment_of
+from tillroll.sources.staging import stage_table
 
 MEASURES = ("recency", "frequency", "monetary")
 
@@ -189,10 +190,10 @@ def rfm_segments(customers: DataFrame, as_of: dt.date | str, method: str = "exac
     customer tables too large for exact edges; the collision rule, the fixed
     edges and the segment rules are unchanged.
     """
-    # The measures feed the edge jobs and the final projection; a reliable
-    # checkpoint computes them once and cuts the lineage back to the raw
-    # lines, so a lost executor recomputes from the checkpoint files.
-    measures = rfm_measures(customers, as_of).checkpoint()
+    # The measures feed the edge jobs and the final projection; staging them
+    # as a table computes them once and cuts the lineage back to the raw
+    # lines, so a lost executor rereads the staged files.
+    measures = stage_table(rfm_measures(customers, as_of), "rfm-measures")
     if method == "exact":
         edges = exact_edges(measures)
     elif method == "approx":

@@ -44,10 +44,19 @@ def _rows(spark: SparkSession, pairs: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(pairs, schema)
 
 
+def categorized_lines(raw: DataFrame) -> DataFrame:
+    """Typed, cleaned and categorized lines of landed raw lines."""
+    return catalog.categorize(cleaning.clean_lines(cleaning.typed_lines(raw)))
+
+
 def batch_from_lines(raw: DataFrame) -> entities.Batch:
-    """Clean, categorize and split landed lines into the four entities ('last' rule)."""
-    categorized = catalog.categorize(cleaning.clean_lines(cleaning.typed_lines(raw)))
-    return entities.normalize(categorized, "last")
+    """Clean, categorize and split landed lines into the four entities ('last' rule), lazily."""
+    return entities.normalize(categorized_lines(raw), "last")
+
+
+def staged_batch_from_lines(raw: DataFrame) -> entities.Batch:
+    """The four entities of landed lines, computed in one pass over the lines and staged."""
+    return loading.materialized_batch(categorized_lines(raw), "last")
 
 
 def export_entities(batch: entities.Batch, out_dir: str) -> DataFrame:
@@ -73,7 +82,7 @@ def _schema_in_order(name: str):
 def etl_job(raw: DataFrame, warehouse: Warehouse, out_dir: str) -> tuple[DataFrame, loading.LoadResult]:
     """Whole ingest of landed lines; returns (entity, num_rows) of the batch and the load result."""
     spark = raw.sparkSession
-    batch = loading.materialize(batch_from_lines(raw))
+    batch = staged_batch_from_lines(raw)
     export_entities(batch, out_dir).collect()
     result = loading.load_batch(warehouse, batch)
     counts = [(name, df.count()) for name, df in batch.as_dict().items()]
@@ -190,7 +199,7 @@ def _fresh_warehouse(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def _batch(spark: SparkSession, folder: str) -> entities.Batch:
-    return batch_from_lines(read_lines(spark, folder))
+    return staged_batch_from_lines(read_lines(spark, folder))
 
 
 def etl_job_from_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,13 +263,13 @@ def upsert_orders_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def replace_order_items_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     wh = _fresh_warehouse(spark, folder)
-    batch = loading.materialize(_batch(spark, folder))
+    batch = _batch(spark, folder)
     merged = maintenance.replace_order_items(wh.table("order_items"), batch.orders, batch.order_items)
     return _merged_written(spark, "order_items", merged)
 
 
 def export_entities_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return export_entities(loading.materialize(_batch(spark, folder)), fresh_dir(spark, "exports"))
+    return export_entities(_batch(spark, folder), fresh_dir(spark, "exports"))
 
 
 def export_segments_from_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import maintenance
 from tillroll.operators.entities import Batch
 from tillroll.schemas import LOAD_LOG
+from tillroll.sources.staging import stage_table
 from tillroll.sources.warehouse import CommitConflict, Warehouse
 
 LOADED_TABLES = ("customers", "products", "orders", "order_items")
@@ -40,8 +41,23 @@ class LoadResult:
 
 
 def materialize(batch: Batch) -> Batch:
-    """Checkpoint each entity so validation and writes see one stable computation."""
-    return Batch(**{name: df.checkpoint() for name, df in batch.as_dict().items()})
+    """Stage each entity as a table so validation and writes see one stable computation."""
+    return Batch(**{name: stage_table(df, f"batch-{name}") for name, df in batch.as_dict().items()})
+
+
+def materialized_batch(categorized: DataFrame, split_invoices: str = "last") -> Batch:
+    """The four entities of categorized clean lines, staged as tables.
+
+    The clean lines are cached for the four entity jobs only, so the raw
+    lines are read and cleaned once; the cache is released afterwards.
+    """
+    from pyspark import StorageLevel
+    from tillroll.operators.entities import normalize
+    cached = categorized.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return materialize(normalize(cached, split_invoices))
+    finally:
+        cached.unpersist()
 
 
 def merged_tables(warehouse: Warehouse, batch: Batch, base: int) -> dict[str, DataFrame]:

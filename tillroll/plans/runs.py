@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import catalog, cleaning, entities, quality, reports, rfm
+from tillroll.sources.staging import stage_table
 from tillroll.sources.tables import read_lines, read_stored
 
 # Reference date for recency and day counts in the scheduled reports.
@@ -115,9 +116,9 @@ def rfm_fallback_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_segment_performance(spark: SparkSession, folder: str) -> DataFrame:
-    # Customers feed both the scoring and the summary; checkpointing them
-    # keeps the raw lines from being cleaned twice.
-    customers = entities.build_customers(_clean(spark, folder)).checkpoint()
+    # Customers feed both the scoring and the summary; staging them keeps
+    # the raw lines from being cleaned twice.
+    customers = stage_table(entities.build_customers(_clean(spark, folder)), "customers")
     segments = rfm.rfm_segments(customers, AS_OF).filter(F.col("segment").isNotNull())
     return reports.segment_performance(segments, customers)
 
