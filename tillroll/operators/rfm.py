@@ -12,9 +12,9 @@ interpolated edge is an integer too; comparing ``5 * value`` with it is
 exact, with no float noise at the bin boundaries.
 
 Exact edges need the measure values at a dozen ranks. They are found
-without sorting all customers in one task: a distributed histogram over
-log-scale value buckets locates the buckets holding the wanted ranks, and
-only those buckets are counted value by value. The edges (six numbers per
+without sorting all customers in one task: distributed histograms narrow
+the value range holding each wanted rank until it is small enough to be
+counted value by value. The edges (six numbers per
 measure) then score every customer in one projection with literal edges.
 """
 
@@ -82,63 +82,103 @@ def _positions(n: int) -> list[tuple[int, int, int]]:
     return out
 
 
+# A value range at most this wide (in integer units) is counted value by
+# value; a wider one is first split into this many sub-ranges.
+EXACT_WIDTH = 4096
+SUBRANGES = 4096
+
+
+def _locate(rows: list[tuple[int, int, int]], ranks: list[int], before: int = 0) -> dict[int, tuple[int, int, int]]:
+    """For each rank, the (lo, hi, count below lo) of the sorted (lo, hi, count) range holding it."""
+    out, acc = {}, before
+    for lo, hi, c in sorted(rows):
+        for r in ranks:
+            if acc <= r < acc + c:
+                out[r] = (lo, hi, acc)
+        acc += c
+    return out
+
+
 def exact_edges(measures: DataFrame) -> dict[str, list[int] | None]:
     """Per measure, its six exact quintile edges times five, or None without values.
 
-    Two distributed jobs: a histogram of the measures over log-scale value
-    buckets (a few thousand rows at most, brought to the driver), then exact
-    value counts inside only the buckets holding the wanted ranks. Only these
-    bounded summaries reach the driver, never the customers.
+    A distributed selection: a histogram over log-scale buckets locates the
+    value range holding each wanted rank; ranges wider than ``EXACT_WIDTH``
+    are split into ``SUBRANGES`` sub-ranges by further histograms, and
+    narrow ranges are counted value by value. Every job is a distributed
+    aggregate whose result is bounded by the number of buckets or by
+    ``EXACT_WIDTH`` per wanted rank, whatever the number of customers.
     """
-    long = _long_measures(measures).withColumn("b", _bucket(F.col("v")))
-    hist = (long.groupBy("measure", "b").agg(F.count(F.lit(1)).alias("c"))
-            .collect())
-    per_measure: dict[str, list[tuple[int, int]]] = {m: [] for m in MEASURES}
-    for row in hist:
-        per_measure[row["measure"]].append((row["b"], row["c"]))
-    # Locate the bucket of every wanted rank.
-    wanted: dict[str, dict[int, tuple[int, int]]] = {}
-    for m, buckets in per_measure.items():
-        buckets.sort()
-        n = sum(c for _, c in buckets)
-        if n == 0:
-            continue
-        ranks = sorted({r for lo, hi, _ in _positions(n) for r in (lo, hi)})
-        starts, acc = [], 0
-        for b, c in buckets:
-            starts.append((b, acc, c))
-            acc += c
-        wanted[m] = {}
-        for r in ranks:
-            for b, start, c in starts:
-                if start <= r < start + c:
-                    wanted[m][r] = (b, start)
-                    break
-    if not wanted:
-        return {m: None for m in MEASURES}
-    cond = F.lit(False)
-    for m, by_rank in wanted.items():
-        bs = sorted({b for b, _ in by_rank.values()})
-        cond = cond | ((F.col("measure") == m) & F.col("b").isin(bs))
-    inside = long.filter(cond).groupBy("measure", "b", "v").agg(F.count(F.lit(1)).alias("c")).collect()
-    values: dict[tuple[str, int], list[tuple[int, int]]] = {}
-    for row in inside:
-        values.setdefault((row["measure"], row["b"]), []).append((row["v"], row["c"]))
+    long = _long_measures(measures)
+    first = (long.groupBy("measure", _bucket(F.col("v")).alias("b"))
+             .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect())
+    sizes: dict[str, int] = {}
+    buckets: dict[str, list[tuple[int, int, int]]] = {}
+    for row in first:
+        buckets.setdefault(row["measure"], []).append((row["lo"], row["hi"], row["c"]))
+        sizes[row["measure"]] = sizes.get(row["measure"], 0) + row["c"]
+    # (measure, rank) -> (lo, hi, number of values below lo)
+    targets: dict[tuple[str, int], tuple[int, int, int]] = {}
+    for m, rows in buckets.items():
+        ranks = sorted({r for lo, hi, _ in _positions(sizes[m]) for r in (lo, hi)})
+        for r, found in _locate(rows, ranks).items():
+            targets[(m, r)] = found
+    values: dict[tuple[str, int], int] = {}
+    while targets:
+        narrow = {k: t for k, t in targets.items() if t[1] - t[0] < EXACT_WIDTH}
+        wide = {k: t for k, t in targets.items() if t[1] - t[0] >= EXACT_WIDTH}
+        if narrow:
+            ranges = sorted({(m, lo, hi) for (m, _), (lo, hi, _) in narrow.items()})
+            counts = _range_rows(long, ranges, None)
+            for (m, r), (lo, hi, before) in narrow.items():
+                acc = before
+                for v, c in sorted(counts[(m, lo, hi)]):
+                    if acc <= r < acc + c:
+                        values[(m, r)] = v
+                        break
+                    acc += c
+        refined = {}
+        if wide:
+            ranges = sorted({(m, lo, hi) for (m, _), (lo, hi, _) in wide.items()})
+            subs = _range_rows(long, ranges, SUBRANGES)
+            for (m, r), (lo, hi, before) in wide.items():
+                refined[(m, r)] = _locate(subs[(m, lo, hi)], [r], before)[r]
+        targets = refined
     edges: dict[str, list[int] | None] = {m: None for m in MEASURES}
-    for m, by_rank in wanted.items():
-        at: dict[int, int] = {}
-        for r, (b, start) in by_rank.items():
-            acc = start
-            for v, c in sorted(values[(m, b)]):
-                if acc <= r < acc + c:
-                    at[r] = v
-                    break
-                acc += c
-        n = sum(c for _, c in per_measure[m])
-        edges[m] = [5 * at[lo] + k * (at[hi] - at[lo]) for lo, hi, k in _positions(n)]
+    for m, n in sizes.items():
+        edges[m] = [5 * values[(m, lo)] + k * (values[(m, hi)] - values[(m, lo)]) for lo, hi, k in _positions(n)]
     return edges
 
 
+def _range_rows(long: DataFrame, ranges: list[tuple[str, int, int]], parts: int | None) -> dict:
+    """Counts inside each (measure, lo, hi) range: per value, or per sub-range when ``parts`` is set.
+
+    Returns {(measure, lo, hi): [(value, count)]} or {(measure, lo, hi): [(sub_lo, sub_hi, count)]}.
+    """
+    which = F.lit(None).cast("int")
+    for i, (m, lo, hi) in reversed(list(enumerate(ranges))):
+        inside = (F.col("measure") == m) & F.col("v").between(lo, hi)
+        which = F.when(inside, F.lit(i)).otherwise(which)
+    tagged = long.select(which.alias("range_id"), "v").filter(F.col("range_id").isNotNull())
+    out: dict = {r: [] for r in ranges}
+    if parts is None:
+        for row in tagged.groupBy("range_id", "v").agg(F.count(F.lit(1)).alias("c")).collect():
+            out[ranges[row["range_id"]]].append((row["v"], row["c"]))
+        return out
+    step = F.lit(None).cast("long")
+    low = F.lit(None).cast("long")
+    for i, (m, lo, hi) in enumerate(ranges):
+        width = -(-(hi - lo + 1) // parts)
+        step = F.when(F.col("range_id") == i, F.lit(width)).otherwise(step)
+        low = F.when(F.col("range_id") == i, F.lit(lo)).otherwise(low)
+    sub = F.floor((F.col("v") - low) / step)
+    rows = (tagged.groupBy("range_id", sub.alias("s"))
+            .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect())
+    for row in rows:
+        out[ranges[row["range_id"]]].append((row["lo"], row["hi"], row["c"]))
+    return out
+
+
 def approx_edges(measures: DataFrame, accuracy: int = 10000) -> dict[str, list[int] | None]:
     """Per measure, six approximate quintile edges times five.
 
