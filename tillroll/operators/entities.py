@@ -21,10 +21,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import MONEY, to_money
+from tillroll.operators.numbering import number_within
 from tillroll.schemas import require_columns
 
 ORDER_KEYS = ("InvoiceNo", "CustomerID", "InvoiceDate", "Country")
@@ -108,13 +109,15 @@ def build_order_items(clean: DataFrame) -> DataFrame:
     """One item per clean line, numbered 1.. within its invoice in file order.
 
     Repeated lines are kept; lines whose invoice has no order are kept too.
+    The numbering splits a very large invoice over many tasks (see
+    ``tillroll.operators.numbering``).
     """
     require_columns(clean, ("row_seq", "InvoiceNo", "StockCode", "Quantity", "UnitPrice", "TotalPrice"),
                     "clean lines")
-    position = F.row_number().over(Window.partitionBy("InvoiceNo").orderBy("row_seq"))
-    return clean.select(
+    numbered = number_within(clean, "InvoiceNo", "row_seq", "order_item_id")
+    return numbered.select(
         F.col("InvoiceNo").alias("order_id"),
-        position.cast("long").alias("order_item_id"),
+        F.col("order_item_id"),
         F.concat(F.lit("P"), F.col("StockCode")).alias("product_id"),
         F.col("Quantity").alias("quantity"),
         to_money(F.col("UnitPrice")).alias("unit_price"),
@@ -135,21 +138,26 @@ class Batch:
                 "orders": self.orders, "order_items": self.order_items}
 
 
-def normalize(categorized: DataFrame, split_invoices: str = "last") -> Batch:
-    """Split categorized clean lines into the four entities.
-
-    The lines are hash-partitioned by invoice once. Orders and items need
-    exactly that distribution, and because all four entities start from the
-    same exchange, a plan that combines them (a summary, a union) computes
-    the cleaning once and reuses the shuffle output.
-    """
-    lines = categorized.repartition("InvoiceNo")
+def build_batch(lines: DataFrame, split_invoices: str = "last") -> Batch:
+    """The four entities of categorized clean lines, each its own plan over ``lines``."""
     return Batch(customers=build_customers(lines),
                  products=build_products(lines),
                  orders=build_orders(lines, split_invoices),
                  order_items=build_order_items(lines))
 
 
+def normalize(categorized: DataFrame, split_invoices: str = "last") -> Batch:
+    """Split categorized clean lines into the four entities.
+
+    The lines pass through one exchange hashed on the unique ``row_seq``
+    (even however keys are skewed); because all four entities start from
+    that same exchange, a plan that combines them (a summary, a union)
+    computes the cleaning once and reuses the shuffle output, and every
+    entity still pre-aggregates before shuffling on its own key.
+    """
+    return build_batch(categorized.repartition("row_seq"), split_invoices)
+
+
 def batch_summary(batch: Batch) -> DataFrame:
     """One row per entity: its row count and money total."""
     parts = [

@@ -80,13 +80,18 @@ def _schema_in_order(name: str):
 
 
 def etl_job(raw: DataFrame, warehouse: Warehouse, out_dir: str) -> tuple[DataFrame, loading.LoadResult]:
-    """Whole ingest of landed lines; returns (entity, num_rows) of the batch and the load result."""
+    """Whole ingest of landed lines; returns (entity, num_rows) of the batch and the load result.
+
+    The entities are cached for the duration of the job (see
+    ``load.cached_batch``), so the raw lines are read and cleaned once for
+    the exports, the validation and the merged tables.
+    """
     spark = raw.sparkSession
-    batch = staged_batch_from_lines(raw)
-    export_entities(batch, out_dir).collect()
-    result = loading.load_batch(warehouse, batch)
-    counts = [(name, df.count()) for name, df in batch.as_dict().items()]
-    return _rows(spark, counts, "entity string, num_rows bigint"), result
+    with loading.cached_batch(categorized_lines(raw), "last") as (batch, counts):
+        export_entities(batch, out_dir).collect()
+        result = loading.load_batch(warehouse, batch, counts=counts)
+    rows = [(name, counts[name]) for name in ("customers", "products", "orders", "order_items")]
+    return _rows(spark, rows, "entity string, num_rows bigint"), result
 
 
 def rfm_job(warehouse: Warehouse, out_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:

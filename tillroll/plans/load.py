@@ -10,6 +10,7 @@ included, in a commit of its own.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,30 @@ def materialize(batch: Batch) -> Batch:
     return Batch(**{name: stage_table(df, f"batch-{name}") for name, df in batch.as_dict().items()})
 
 
+@contextmanager
+def cached_batch(categorized: DataFrame, split_invoices: str = "last"):
+    """Yield (batch, row counts) with the four entities cached for the duration of a job.
+
+    The clean lines are cached only while the entities are first computed,
+    so the raw lines are read and cleaned once; the entities stay cached for
+    the exports, validation and merges, and are released at the end. A lost
+    cached block is recomputed from the lines' lineage.
+    """
+    from pyspark import StorageLevel
+    from tillroll.operators.entities import build_batch
+    lines = categorized.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = Batch(**{name: df.persist(StorageLevel.MEMORY_AND_DISK)
+                      for name, df in build_batch(lines, split_invoices).as_dict().items()})
+    try:
+        counts = {name: df.count() for name, df in cached.as_dict().items()}
+        lines.unpersist()
+        yield cached, counts
+    finally:
+        lines.unpersist()
+        for df in cached.as_dict().values():
+            df.unpersist()
+
+
 def materialized_batch(categorized: DataFrame, split_invoices: str = "last") -> Batch:
     """The four entities of categorized clean lines, staged as tables.
 
@@ -52,10 +77,10 @@ def materialized_batch(categorized: DataFrame, split_invoices: str = "last") ->
     lines are read and cleaned once; the cache is released afterwards.
     """
     from pyspark import StorageLevel
-    from tillroll.operators.entities import normalize
+    from tillroll.operators.entities import build_batch
     cached = categorized.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return materialize(normalize(cached, split_invoices))
+        return materialize(build_batch(cached, split_invoices))
     finally:
         cached.unpersist()
 
@@ -92,12 +117,18 @@ def append_audit(warehouse: Warehouse, row: dict) -> int:
             continue
 
 
-def load_batch(warehouse: Warehouse, batch: Batch, process_name: str = "data_loading") -> LoadResult:
-    """Validate ``batch`` against the warehouse and publish it, or change nothing."""
+def load_batch(warehouse: Warehouse, batch: Batch, process_name: str = "data_loading",
+               counts: dict[str, int] | None = None) -> LoadResult:
+    """Validate ``batch`` against the warehouse and publish it, or change nothing.
+
+    The batch's entities are read several times (counts, validation, merge);
+    pass entities built over cached lines or staged tables (see
+    ``materialize``) so the raw lines are not cleaned again each time.
+    """
     start = _now()
-    batch = materialize(batch)
-    counts = [df.count() for df in batch.as_dict().values()]
-    records = int(sum(counts))
+    if counts is None:
+        counts = {name: df.count() for name, df in batch.as_dict().items()}
+    records = int(sum(counts.values()))
     base = warehouse.version()
     merged = merged_tables(warehouse, batch, base)
     violations = maintenance.batch_violations(batch, merged["customers"], merged["products"],
