@@ -223,17 +223,21 @@ def score_measures(measures: DataFrame, edges: dict[str, list[int] | None],
 
 
 def rfm_segments(customers: DataFrame, as_of: dt.date | str, method: str = "exact",
-                 fixed_edges: dict[str, tuple[int, ...]] = FIXED_EDGES) -> DataFrame:
+                 fixed_edges: dict[str, tuple[int, ...]] = FIXED_EDGES, stage: bool = True) -> DataFrame:
     """Score customers by recency, frequency and spend and name their segment.
 
     ``method="approx"`` takes the quintile edges from a quantile sketch for
     customer tables too large for exact edges; the collision rule, the fixed
     edges and the segment rules are unchanged.
+
+    The measures feed the edge jobs and the final projection. With ``stage``
+    they are written once as a table, which cuts the lineage back to the raw
+    lines (use it when customers are computed from lines); customers read
+    from a stored table are cheap to rescan, so ``stage=False`` skips the write.
     """
-    # The measures feed the edge jobs and the final projection; staging them
-    # as a table computes them once and cuts the lineage back to the raw
-    # lines, so a lost executor rereads the staged files.
-    measures = stage_table(rfm_measures(customers, as_of), "rfm-measures")
+    measures = rfm_measures(customers, as_of)
+    if stage:
+        measures = stage_table(measures, "rfm-measures")
     if method == "exact":
         edges = exact_edges(measures)
     elif method == "approx":

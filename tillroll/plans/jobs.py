@@ -97,7 +97,7 @@ def etl_job(raw: DataFrame, warehouse: Warehouse, out_dir: str) -> tuple[DataFra
 def rfm_job(warehouse: Warehouse, out_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
     """Score every stored customer, replace customer_segments, export the segments."""
     customers = warehouse.table("customers")
-    segments = rfm.rfm_segments(customers, as_of)
+    segments = rfm.rfm_segments(customers, as_of, stage=False)
     version = loading.refresh_segments(warehouse, segments)
     stored = warehouse.table("customer_segments", version)
     csv_files.publish_export(stored, out_dir, "customer_segments")
@@ -236,7 +236,7 @@ def load_audit_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_segments_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = _fresh_warehouse(spark, folder)
-    segments = rfm.rfm_segments(warehouse.table("customers"), AS_OF)
+    segments = rfm.rfm_segments(warehouse.table("customers"), AS_OF, stage=False)
     version = loading.refresh_segments(warehouse, segments)
     return warehouse.table("customer_segments", version)
 

@@ -26,10 +26,13 @@ WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "encoding": "UTF-8",
 }
+# On reading, an unquoted empty field is NULL and a quoted empty field is
+# the empty string: the parser reports the two with different markers, so
+# the NULL marker must be one that text never holds.
 READ_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "", "dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd HH:mm:ss",
+    "nullValue": "\u0000", "emptyValue": "", "dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "mode": "PERMISSIVE", "encoding": "UTF-8",
 }
 _POINTERS = "_current"
