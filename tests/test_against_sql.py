@@ -52,6 +52,8 @@ CASES = [
     (runs.weekday_hour_sales, reports.WEEKDAY_HOUR_SALES_SQL),
     (runs.segment_distribution, quality.SEGMENT_DISTRIBUTION_SQL),
     (runs.score_distribution, quality.SCORE_DISTRIBUTION_SQL),
+    (runs.customer_cohorts, reports.CUSTOMER_COHORTS_SQL),
+    (runs.repeat_customer_rate, reports.REPEAT_CUSTOMER_RATE_SQL),
     (jobs.upsert_customers_from_folder, maintenance.UPSERT_CUSTOMERS_SQL),
     (jobs.upsert_products_from_folder, maintenance.UPSERT_PRODUCTS_SQL),
     (jobs.upsert_orders_from_folder, maintenance.UPSERT_ORDERS_SQL),
@@ -66,10 +68,7 @@ def test_matches_reference_sql(spark, sf001, query, sql):
     assert_same(query(spark, sf001), duck(sf001, sql))
 
 
-ODD_CASES = [c for c in CASES if c[0] in (
-    runs.clean_lines, runs.quarantine_bad_lines, runs.build_customers, runs.build_products, runs.build_orders,
-    runs.build_order_items, runs.rfm_segments, runs.duplicate_lines, runs.country_sales, runs.product_sales,
-    runs.check_foreign_keys, runs.check_unique_keys, runs.segment_performance, runs.customer_category_affinity)]
+ODD_CASES = CASES
 
 
 @pytest.mark.parametrize("query,sql", ODD_CASES, ids=[q.__name__ for q, _ in ODD_CASES])

@@ -205,6 +205,43 @@ def order_total_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame
                     (F.col("items_amount") - F.col("total_amount")).cast("decimal(29,2)").alias("difference")))
 
 
+def _with_cohort(orders: DataFrame) -> DataFrame:
+    """Orders with their month and the month of the customer's first order (NULL customers left out).
+
+    The first month is one row per customer joined back on customer_id, not
+    a window over each customer's orders, so a customer with a large share of
+    all orders is handled by the join's skew splitting instead of one task.
+    """
+    dated = (orders.filter(F.col("customer_id").isNotNull())
+             .withColumn("month", F.trunc(F.to_date("order_date"), "month")))
+    first = dated.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    return dated.join(first, "customer_id")
+
+
+def customer_cohorts(orders: DataFrame) -> DataFrame:
+    """Per first-purchase month (cohort) and order month: active customers, orders, revenue.
+
+    months_since is the number of calendar months from the cohort month.
+    """
+    return (_with_cohort(orders).groupBy("cohort", "month")
+            .agg(F.count_distinct("customer_id").alias("active_customers"),
+                 F.count_distinct("order_id").alias("num_orders"),
+                 F.sum("total_amount").cast("double").alias("total_revenue"))
+            .select("cohort", "month", F.months_between("month", "cohort").cast("int").alias("months_since"),
+                    "active_customers", "num_orders", "total_revenue")
+            .orderBy("cohort", "month"))
+
+
+def repeat_customer_rate(orders: DataFrame) -> DataFrame:
+    """Per month: customers with orders, how many had ordered in an earlier month, and their share."""
+    per = (_with_cohort(orders).groupBy("month")
+           .agg(F.count_distinct("customer_id").alias("num_customers"),
+                F.count_distinct(F.when(F.col("cohort") < F.col("month"), F.col("customer_id")))
+                .alias("returning_customers")))
+    return (per.withColumn("returning_share", F.col("returning_customers") / F.col("num_customers"))
+            .orderBy("month"))
+
+
 # DuckDB reference statements over the stored_* tables.
 def _period_sql(expr: str, name: str) -> str:
     return f"""
@@ -322,3 +359,25 @@ SELECT o.order_id, o.total_amount, p.items_amount::DECIMAL(28,2) AS items_amount
 FROM stored_orders o LEFT JOIN per_order p ON o.order_id = p.order_id
 WHERE p.items_amount IS NULL OR o.total_amount IS NULL OR p.items_amount <> o.total_amount
 """
+
+_COHORT_CTE = """
+WITH dated AS (
+  SELECT *, date_trunc('month', order_date)::DATE AS month FROM stored_orders WHERE customer_id IS NOT NULL),
+firsts AS (SELECT customer_id, min(month) AS cohort FROM dated GROUP BY customer_id),
+joined AS (SELECT d.*, f.cohort FROM dated d JOIN firsts f ON d.customer_id = f.customer_id)
+"""
+
+CUSTOMER_COHORTS_SQL = _COHORT_CTE + """
+SELECT cohort, month, datediff('month', cohort, month)::INT AS months_since,
+       count(DISTINCT customer_id) AS active_customers, count(DISTINCT order_id) AS num_orders,
+       sum(total_amount)::DOUBLE AS total_revenue
+FROM joined GROUP BY cohort, month ORDER BY cohort, month
+"""
+
+REPEAT_CUSTOMER_RATE_SQL = _COHORT_CTE + """
+SELECT month, count(DISTINCT customer_id) AS num_customers,
+       count(DISTINCT CASE WHEN cohort < month THEN customer_id END) AS returning_customers,
+       count(DISTINCT CASE WHEN cohort < month THEN customer_id END)::DOUBLE / count(DISTINCT customer_id)
+         AS returning_share
+FROM joined GROUP BY month ORDER BY month
+"""

@@ -254,3 +254,11 @@ def segment_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.score_distribution(read_stored(spark, folder, "customer_segments"))
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_cohorts(read_stored(spark, folder, "orders"))
+
+
+def repeat_customer_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.repeat_customer_rate(read_stored(spark, folder, "orders"))
