@@ -119,7 +119,7 @@ def batch_segment_performance(spark: SparkSession, folder: str) -> DataFrame:
     # Customers feed both the scoring and the summary; staging them keeps
     # the raw lines from being cleaned twice.
     customers = stage_table(entities.build_customers(_clean(spark, folder)), "customers")
-    segments = rfm.rfm_segments(customers, AS_OF).filter(F.col("segment").isNotNull())
+    segments = rfm.rfm_segments(customers, AS_OF, stage=False).filter(F.col("segment").isNotNull())
     return reports.segment_performance(segments, customers)
 
 
