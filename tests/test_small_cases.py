@@ -194,3 +194,32 @@ def test_upsert_replaces_totals_and_item_replacement(spark):
     assert sorted((r.order_id, r.product_id) for r in out) == [("A", "P9"), ("B", "P1")]
     ids = [r.order_item_id for r in out]
     assert len(set(ids)) == 2 and min(i for i in ids if i != 4) > 4
+
+
+def test_small_export_reports_and_load(spark):
+    from tillroll.operators.entities import build_batch
+    from tillroll.plans import load
+    from tillroll.session import fresh_dir
+    from tillroll.sources.warehouse import Warehouse
+
+    clean = catalog.categorize(cleaning.clean_lines(small_typed(spark)))
+    batch = build_batch(clean)
+    revenue = {r.category: r.total_revenue for r in reports.category_sales(batch.order_items, batch.products).collect()}
+    assert revenue == {"Gift": 22.0, "Other": 18.0, "Storage": 11.0, "Unknown": 5.0}
+    sales = {r.product_id: r for r in reports.product_sales(batch.order_items, batch.products).collect()}
+    assert sales["PA1"].average_unit_price == 4.5
+    gift = [r for r in reports.category_sales(batch.order_items, batch.products).collect() if r.category == "Gift"][0]
+    assert gift.average_unit_price == 4.4
+    slots = [(r.day_of_week, r.hour_of_day) for r in reports.weekday_hour_sales(batch.orders).collect()]
+    assert slots == [(0, 9), (0, 10), (2, 0), (6, 14)]
+
+    warehouse = Warehouse.open_or_create(spark, fresh_dir(spark, "wh-small"))
+    rejected = load.load_batch(warehouse, batch)
+    assert rejected.status == "FAILED" and warehouse.table("orders").count() == 0
+    without_bad_date = [r for r in SMALL_EXPORT if r[0] != "1004"]
+    clean2 = catalog.categorize(cleaning.clean_lines(small_typed(spark, without_bad_date)))
+    accepted = load.load_batch(warehouse, build_batch(clean2))
+    assert accepted.status == "COMPLETED" and accepted.violations == 0
+    assert warehouse.table("orders").count() == 4
+    log = warehouse.table("data_processing_log").orderBy("log_id").collect()
+    assert [r.status for r in log] == ["FAILED", "COMPLETED"]
