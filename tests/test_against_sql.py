@@ -33,6 +33,7 @@ CASES = [
     (runs.late_arrivals, quality.LATE_ARRIVALS_SQL),
     (runs.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),
     (runs.check_unique_keys, quality.CHECK_UNIQUE_KEYS_SQL),
+    (runs.check_columns, quality.CHECK_COLUMNS_SQL),
     (runs.table_counts, quality.TABLE_COUNTS_SQL),
     (runs.order_total_reconciliation, reports.ORDER_TOTAL_RECONCILIATION_SQL),
     (runs.daily_sales, reports.DAILY_SALES_SQL),

@@ -149,13 +149,11 @@ def build_batch(lines: DataFrame, split_invoices: str = "last") -> Batch:
 def normalize(categorized: DataFrame, split_invoices: str = "last") -> Batch:
     """Split categorized clean lines into the four entities.
 
-    The lines pass through one exchange hashed on the unique ``row_seq``
-    (even however keys are skewed); because all four entities start from
-    that same exchange, a plan that combines them (a summary, a union)
-    computes the cleaning once and reuses the shuffle output, and every
-    entity still pre-aggregates before shuffling on its own key.
+    Each entity is its own plan and pre-aggregates on its own key. A job
+    that needs all four computes them over cached or staged lines (see
+    ``tillroll.plans.load.cached_batch``) so the lines are cleaned once.
     """
-    return build_batch(categorized.repartition("row_seq"), split_invoices)
+    return build_batch(categorized, split_invoices)
 
 
 def batch_summary(batch: Batch) -> DataFrame:

@@ -290,3 +290,23 @@ def _batch_keys_sql() -> str:
 
 
 CHECK_UNIQUE_KEYS_SQL = STORED_KEYS_SQL + " UNION ALL " + _batch_keys_sql()
+
+
+def _check_columns_sql() -> str:
+    from tillroll.operators import entities as e
+    sources = {"customers": e.BUILD_CUSTOMERS_SQL, "products": e.BUILD_PRODUCTS_SQL,
+               "orders": e.BUILD_ORDERS_SQL, "order_items": e.BUILD_ORDER_ITEMS_SQL}
+    parts = []
+    for entity, column, rule, limit in COLUMN_RULES:
+        if rule == "not_null":
+            cond = f"{column} IS NULL"
+        elif rule == "max_length":
+            cond = f"length({column}) > {limit}"
+        else:
+            cond = f"abs({column}) >= {limit}"
+        parts.append(f"SELECT '{entity}' AS entity, '{column}' AS column_name, '{rule}' AS rule, "
+                     f"count(*) FILTER (WHERE {cond}) AS violations FROM ({sources[entity]})")
+    return "SELECT * FROM (" + " UNION ALL ".join(parts) + ") WHERE violations > 0"
+
+
+CHECK_COLUMNS_SQL = _check_columns_sql()
