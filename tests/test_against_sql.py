@@ -61,6 +61,10 @@ CASES = [
     (jobs.rfm_job_from_folder, rfm.RFM_JOB_SQL),
     (jobs.sql_query_from_folder, views.ORDERS_OF_COUNTRY_REFERENCE_SQL),
     (jobs.export_entities_from_folder, entities.ENTITY_COUNTS_SQL),
+    (jobs.sales_job_from_folder, jobs.SALES_JOB_SQL),
+    (jobs.export_reports_from_folder, jobs.EXPORT_REPORTS_SQL),
+    (jobs.run_all_steps_from_folder, jobs.RUN_ALL_STEPS_SQL),
+    (jobs.publish_views_from_folder, views.PUBLISH_VIEWS_SQL),
 ]
 
 

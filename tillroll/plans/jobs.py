@@ -59,12 +59,17 @@ def staged_batch_from_lines(raw: DataFrame) -> entities.Batch:
     return loading.materialized_batch(categorized_lines(raw), "last")
 
 
+def write_entity_exports(batch: entities.Batch, out_dir: str) -> dict[str, str]:
+    """Write the four entities as CSV with header; return the folder of each export."""
+    return {name: csv_files.publish_export(df.select(*ENTITY_COLUMNS[name]), out_dir, name)
+            for name, df in batch.as_dict().items()}
+
+
 def export_entities(batch: entities.Batch, out_dir: str) -> DataFrame:
     """Write the four entities as CSV with header; return (entity, num_rows) read back."""
     spark = batch.customers.sparkSession
     parts = []
-    for name, df in batch.as_dict().items():
-        folder = csv_files.publish_export(df.select(*ENTITY_COLUMNS[name]), out_dir, name)
+    for name, folder in write_entity_exports(batch, out_dir).items():
         back = csv_files.read_csv(spark, folder, _schema_in_order(name))
         parts.append(back.agg(F.lit(name).alias("entity"), F.count(F.lit(1)).alias("num_rows")))
     out = parts[0]
@@ -88,7 +93,7 @@ def etl_job(raw: DataFrame, warehouse: Warehouse, out_dir: str) -> tuple[DataFra
     """
     spark = raw.sparkSession
     with loading.cached_batch(categorized_lines(raw), "last") as (batch, counts):
-        export_entities(batch, out_dir).collect()
+        write_entity_exports(batch, out_dir)
         result = loading.load_batch(warehouse, batch, counts=counts)
     rows = [(name, counts[name]) for name in ("customers", "products", "orders", "order_items")]
     return _rows(spark, rows, "entity string, num_rows bigint"), result
@@ -143,15 +148,18 @@ def export_reports(report_frames: dict[str, DataFrame], out_dir: str) -> DataFra
 
 
 def sales_job(warehouse: Warehouse, out_dir: str) -> DataFrame:
-    """Compute the seven reports, export the five published ones; return (report, num_rows)."""
+    """Compute the seven reports, export the five published ones; return (report, num_rows).
+
+    Row counts of the exported reports come from reading the exports back;
+    the two reports that are computed but not exported are counted directly.
+    """
+    spark = warehouse.spark
     frames = sales_reports(warehouse.tables())
-    export_reports(frames, out_dir).collect()
-    parts = [df.agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("num_rows"))
-             for name, df in frames.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = {r["report"]: r["num_rows"] for r in export_reports(frames, out_dir).collect()}
+    for name in frames:
+        if name not in counts:
+            counts[name] = frames[name].count()
+    return _rows(spark, [(name, counts[name]) for name in frames], "report string, num_rows bigint")
 
 
 STEPS = ("setup", "processing", "rfm", "sales")
@@ -301,3 +309,40 @@ def sql_query_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     tables = _fresh_warehouse(spark, folder).tables()
     views.register_tables(spark, {"stored_orders": tables["orders"]})
     return views.sql_query(spark, views.ORDERS_OF_COUNTRY_SQL, COUNTRY_EXTRACT)
+
+
+def _reference_sql():
+    """DuckDB reference statements of the job summaries, built from the report statements."""
+    r = reports
+    sales = {
+        "daily_sales": r.DAILY_SALES_SQL, "monthly_sales": r.MONTHLY_GROWTH_SQL,
+        "quarterly_sales": r.QUARTERLY_SALES_SQL, "top_products": r.TOP_PRODUCTS_SQL,
+        "product_categories": r.CATEGORY_SALES_SQL, "country_sales": r.COUNTRY_SALES_SQL,
+        "segment_performance": r.SEGMENT_PERFORMANCE_SQL,
+    }
+    sales_job_sql = " UNION ALL ".join(
+        f"SELECT '{name}' AS report, count(*) AS num_rows FROM ({sql})" for name, sql in sales.items())
+    headers = {
+        "monthly_sales": "month,num_orders,num_customers,total_revenue,average_order_value,revenue_growth,"
+                         "order_growth,customer_growth",
+        "top_products": "product_id,description,category,num_orders,total_quantity_sold,total_revenue,"
+                        "average_unit_price",
+        "product_categories": "category,num_products,num_orders,total_quantity_sold,total_revenue,"
+                              "average_unit_price",
+        "country_sales": "country,num_orders,num_customers,total_revenue,average_order_value",
+        "segment_performance": "segment,num_customers,avg_purchase_frequency,avg_customer_spend,"
+                               "total_segment_revenue,earliest_purchase,latest_purchase",
+    }
+    export_sql = " UNION ALL ".join(
+        f"SELECT '{name}' AS report, count(*) AS num_rows, '{headers[name]}' AS header FROM ({sales[name]})"
+        for name in PUBLISHED_REPORTS)
+    steps_sql = """
+WITH p AS (SELECT (SELECT count(*) FROM stored_customers) > 0 AND (SELECT count(*) FROM stored_products) > 0
+                  AND (SELECT count(*) FROM stored_orders) > 0 AS populated)
+SELECT step, seq, CASE WHEN seq = 1 OR NOT populated THEN 'ran' ELSE 'skipped' END AS action
+FROM (VALUES ('setup', 1), ('processing', 2), ('rfm', 3), ('sales', 4)) AS s(step, seq), p
+"""
+    return sales_job_sql, export_sql, steps_sql
+
+
+SALES_JOB_SQL, EXPORT_REPORTS_SQL, RUN_ALL_STEPS_SQL = _reference_sql()

@@ -74,3 +74,20 @@ ORDERS_OF_COUNTRY_REFERENCE_SQL = """
 SELECT order_id, customer_id, order_date, country, total_amount FROM stored_orders
 WHERE country = 'Bremora' AND order_date::DATE BETWEEN DATE '2022-06-01' AND DATE '2022-12-31'
 """
+
+
+def _published_views_sql() -> str:
+    r = reports
+    views = {
+        "vw_daily_sales": r.DAILY_SALES_SQL, "vw_monthly_sales": r.MONTHLY_SALES_SQL,
+        "vw_product_sales": r.PRODUCT_SALES_SQL, "vw_country_sales": r.COUNTRY_SALES_SQL,
+        "vw_customer_purchase_history": r.CUSTOMER_PURCHASE_HISTORY_SQL, "vw_rfm_analysis": r.RFM_DETAIL_SQL,
+        "vw_category_analysis": r.CATEGORY_SALES_SQL,
+        "vw_customer_product_affinity": r.CUSTOMER_CATEGORY_AFFINITY_SQL,
+        "vw_time_analysis": r.WEEKDAY_HOUR_SALES_SQL, "vw_segment_performance": r.SEGMENT_PERFORMANCE_SQL,
+    }
+    return " UNION ALL ".join(f"SELECT '{n}' AS view_name, count(*) AS num_rows FROM ({sql})"
+                              for n, sql in views.items())
+
+
+PUBLISH_VIEWS_SQL = _published_views_sql()
