@@ -8,7 +8,7 @@ import pytest
 
 from conftest import assert_same, duck, table_dir
 from tillroll.operators import cleaning, entities, maintenance, quality, reports, rfm
-from tillroll.plans import jobs, runs, views
+from tillroll.plans import jobs, load, runs, views
 
 CASES = [
     (runs.clean_lines, cleaning.CLEAN_LINES_RESULT_SQL),
@@ -65,6 +65,7 @@ CASES = [
     (jobs.export_reports_from_folder, jobs.EXPORT_REPORTS_SQL),
     (jobs.run_all_steps_from_folder, jobs.RUN_ALL_STEPS_SQL),
     (jobs.publish_views_from_folder, views.PUBLISH_VIEWS_SQL),
+    (jobs.load_batch_from_folder, load.LOAD_BATCH_SQL),
 ]
 
 

@@ -211,10 +211,6 @@ def _fresh_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return from_table_folder(spark, fresh_dir(spark, "warehouse"), folder)
 
 
-def _batch(spark: SparkSession, folder: str) -> entities.Batch:
-    return staged_batch_from_lines(read_lines(spark, folder))
-
-
 def etl_job_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     counts, _ = etl_job(read_lines(spark, folder), _fresh_warehouse(spark, folder), fresh_dir(spark, "exports"))
     return counts
@@ -232,13 +228,19 @@ def run_all_steps_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     return run_all_steps(_fresh_warehouse(spark, folder), read_lines(spark, folder), fresh_dir(spark, "exports"))
 
 
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return categorized_lines(read_lines(spark, folder))
+
+
 def load_batch_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    result = loading.load_batch(_fresh_warehouse(spark, folder), _batch(spark, folder))
+    with loading.cached_batch(_lines(spark, folder)) as (batch, counts):
+        result = loading.load_batch(_fresh_warehouse(spark, folder), batch, counts=counts)
     return result.as_frame(spark)
 
 
 def load_audit_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    result = loading.load_batch(_fresh_warehouse(spark, folder), _batch(spark, folder))
+    with loading.cached_batch(_lines(spark, folder)) as (batch, counts):
+        result = loading.load_batch(_fresh_warehouse(spark, folder), batch, counts=counts)
     return result.audit_frame(spark)
 
 
@@ -258,31 +260,33 @@ def _merged_written(spark: SparkSession, name: str, merged: DataFrame) -> DataFr
 
 def upsert_customers_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     wh = _fresh_warehouse(spark, folder)
-    merged = maintenance.upsert_customers(wh.table("customers"), _batch(spark, folder).customers)
+    merged = maintenance.upsert_customers(wh.table("customers"), entities.build_customers(_lines(spark, folder)))
     return _merged_written(spark, "customers", merged)
 
 
 def upsert_products_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     wh = _fresh_warehouse(spark, folder)
-    merged = maintenance.upsert_products(wh.table("products"), _batch(spark, folder).products)
+    merged = maintenance.upsert_products(wh.table("products"), entities.build_products(_lines(spark, folder)))
     return _merged_written(spark, "products", merged)
 
 
 def upsert_orders_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     wh = _fresh_warehouse(spark, folder)
-    merged = maintenance.upsert_orders(wh.table("orders"), _batch(spark, folder).orders)
+    merged = maintenance.upsert_orders(wh.table("orders"), entities.build_orders(_lines(spark, folder), "last"))
     return _merged_written(spark, "orders", merged)
 
 
 def replace_order_items_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     wh = _fresh_warehouse(spark, folder)
-    batch = _batch(spark, folder)
-    merged = maintenance.replace_order_items(wh.table("order_items"), batch.orders, batch.order_items)
-    return _merged_written(spark, "order_items", merged)
+    with loading.cached_batch(_lines(spark, folder)) as (batch, _):
+        merged = maintenance.replace_order_items(wh.table("order_items"), batch.orders, batch.order_items)
+        return _merged_written(spark, "order_items", merged)
 
 
 def export_entities_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return export_entities(_batch(spark, folder), fresh_dir(spark, "exports"))
+    with loading.cached_batch(_lines(spark, folder)) as (batch, _):
+        # The returned counts read the written files, not the cached entities.
+        return export_entities(batch, fresh_dir(spark, "exports"))
 
 
 def export_segments_from_folder(spark: SparkSession, folder: str) -> DataFrame:

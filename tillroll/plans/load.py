@@ -163,3 +163,48 @@ def refresh_segments(warehouse: Warehouse, segments: DataFrame) -> int:
     base = warehouse.version()
     path = warehouse.stage("customer_segments", segments)
     return warehouse.commit({"customer_segments": [path]}, base, "segments")
+
+
+def _load_batch_sql() -> str:
+    """DuckDB reference statement of one load's outcome over invoice_lines and the stored tables."""
+    from tillroll.operators import entities as e
+    body = e.ORDER_GROUPS_CTE + f"""
+, b_customers AS ({e.BUILD_CUSTOMERS_BODY}),
+b_products AS ({e.BUILD_PRODUCTS_BODY}),
+b_orders AS ({e.BUILD_ORDERS_BODY}),
+b_items AS ({e.BUILD_ORDER_ITEMS_BODY}),
+m_customers AS (SELECT customer_id FROM stored_customers UNION SELECT customer_id FROM b_customers
+                WHERE customer_id IS NOT NULL),
+m_products AS (SELECT product_id FROM stored_products UNION SELECT product_id FROM b_products
+               WHERE product_id IS NOT NULL),
+m_orders AS (SELECT order_id FROM stored_orders UNION SELECT order_id FROM b_orders WHERE order_id IS NOT NULL),
+c_bad AS (SELECT count(*) AS n FROM (
+    SELECT customer_id, count(*) OVER (PARTITION BY customer_id) AS k FROM b_customers)
+  WHERE customer_id IS NULL OR k > 1),
+p_bad AS (SELECT count(*) AS n FROM (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS k FROM b_products)
+  WHERE product_id IS NULL OR k > 1 OR unit_price IS NULL OR stock_code IS NULL),
+o_bad AS (SELECT count(*) AS n FROM (
+    SELECT *, count(*) OVER (PARTITION BY order_id) AS k FROM b_orders) o
+  WHERE order_id IS NULL OR k > 1 OR order_date IS NULL
+     OR (customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM m_customers))),
+i_bad AS (SELECT count(*) AS n FROM (
+    SELECT *, count(*) OVER (PARTITION BY order_id, order_item_id) AS k FROM b_items) i
+  WHERE order_id IS NULL OR order_item_id IS NULL OR k > 1 OR product_id IS NULL OR quantity IS NULL
+     OR unit_price IS NULL OR total_price IS NULL
+     OR (order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM m_orders))
+     OR (product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM m_products))),
+outcome AS (
+  SELECT (SELECT n FROM c_bad) + (SELECT n FROM p_bad) + (SELECT n FROM o_bad) + (SELECT n FROM i_bad) AS violations,
+         (SELECT count(*) FROM b_customers) + (SELECT count(*) FROM b_products)
+         + (SELECT count(*) FROM b_orders) + (SELECT count(*) FROM b_items) AS records_processed)
+"""
+    return e._with_clean(body, categorized=True)
+
+
+LOAD_OUTCOME_CTE = _load_batch_sql()
+LOAD_BATCH_SQL = LOAD_OUTCOME_CTE + """
+SELECT CASE WHEN violations = 0 THEN 'COMPLETED' ELSE 'FAILED' END AS status,
+       records_processed::BIGINT AS records_processed, violations::BIGINT AS violations
+FROM outcome
+"""
