@@ -223,3 +223,10 @@ def test_small_export_reports_and_load(spark):
     assert warehouse.table("orders").count() == 4
     log = warehouse.table("data_processing_log").orderBy("log_id").collect()
     assert [r.status for r in log] == ["FAILED", "COMPLETED"]
+
+
+def test_typing_is_idempotent(spark):
+    typed = small_typed(spark)
+    again = cleaning.typed_lines(typed)
+    assert sorted(again.collect()) == sorted(typed.collect())
+    assert again.schema == typed.schema
