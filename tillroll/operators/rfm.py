@@ -311,11 +311,6 @@ FROM scored
 """
 
 
-def rfm_reference_sql(customers_sql: str, as_of: str) -> str:
-    """DuckDB reference statement for scoring the customers selected by ``customers_sql``."""
-    return _rfm_sql(customers_sql, as_of)
-
-
 def _customers_from_lines_sql(where: str = "") -> str:
     from tillroll.operators.entities import BUILD_CUSTOMERS_BODY
     from tillroll.operators.cleaning import CLEAN_LINES_SQL
