@@ -26,13 +26,13 @@ def spread_if_undersplit(df: DataFrame, key: str | None = None) -> DataFrame:
 
     A file written as one row group (or one unsplittable file) is read by a
     single task, which then does all the per-line parsing alone. When the
-    scan has fewer partitions than the cluster's default parallelism, the
+    scan would keep fewer than a quarter of the cluster's cores busy, the
     rows are hash-partitioned on a unique ``key`` (or round-robin without
-    one); both are deterministic on retry. With many input splits, as at
-    scale, the frame is returned unchanged and nothing is shuffled.
+    one) over all cores; both are deterministic on retry. An input with
+    many splits, as at scale, is returned unchanged and nothing is shuffled.
     """
     want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    if df.rdd.getNumPartitions() * 4 > want:
         return df
     return df.repartition(want, key) if key else df.repartition(want)
 
