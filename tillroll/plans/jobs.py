@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import catalog, cleaning, entities, maintenance, quality, reports, rfm
+from tillroll.plans import concurrent
 from tillroll.plans import load as loading
 from tillroll.plans import views
 from tillroll.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SEGMENTS
@@ -60,9 +61,10 @@ def staged_batch_from_lines(raw: DataFrame) -> entities.Batch:
 
 
 def write_entity_exports(batch: entities.Batch, out_dir: str) -> dict[str, str]:
-    """Write the four entities as CSV with header; return the folder of each export."""
-    return {name: csv_files.publish_export(df.select(*ENTITY_COLUMNS[name]), out_dir, name)
-            for name, df in batch.as_dict().items()}
+    """Write the four entities as CSV with header, concurrently; return the folder of each export."""
+    return concurrent.run_all({
+        name: (lambda name=name, df=df: csv_files.publish_export(df.select(*ENTITY_COLUMNS[name]), out_dir, name))
+        for name, df in batch.as_dict().items()})
 
 
 def export_entities(batch: entities.Batch, out_dir: str) -> DataFrame:
@@ -129,22 +131,21 @@ PUBLISHED_REPORTS = ("monthly_sales", "top_products", "product_categories", "cou
 
 
 def export_reports(report_frames: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write the five published reports, one ordered file each; return (report, num_rows, header)."""
+    """Write the five published reports, one ordered file each; return (report, num_rows, header).
+
+    The five exports are independent jobs and are submitted concurrently.
+    """
     spark = next(iter(report_frames.values())).sparkSession
-    parts = []
-    for name in PUBLISHED_REPORTS:
+
+    def export(name: str) -> tuple[str, int, str]:
         df = report_frames[name]
         folder = csv_files.publish_export(df, out_dir, name, single_file=True)
-        back = csv_files.read_csv(spark, folder, df.schema)
-        header = ",".join(df.columns)
+        num_rows = csv_files.read_csv(spark, folder, df.schema).count()
         first = spark.read.text(folder).limit(1).first()
-        written = first[0] if first else header
-        parts.append(back.agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("num_rows"),
-                              F.lit(written).alias("header")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        return name, num_rows, first[0] if first else ""
+
+    done = concurrent.run_all({name: (lambda name=name: export(name)) for name in PUBLISHED_REPORTS})
+    return _rows(spark, [done[name] for name in PUBLISHED_REPORTS], "report string, num_rows bigint, header string")
 
 
 def sales_job(warehouse: Warehouse, out_dir: str) -> DataFrame:
@@ -155,10 +156,11 @@ def sales_job(warehouse: Warehouse, out_dir: str) -> DataFrame:
     """
     spark = warehouse.spark
     frames = sales_reports(warehouse.tables())
-    counts = {r["report"]: r["num_rows"] for r in export_reports(frames, out_dir).collect()}
-    for name in frames:
-        if name not in counts:
-            counts[name] = frames[name].count()
+    unexported = {name: (lambda df=df: df.count()) for name, df in frames.items() if name not in PUBLISHED_REPORTS}
+    tasks = dict(unexported, _exports=lambda: export_reports(frames, out_dir).collect())
+    done = concurrent.run_all(tasks)
+    counts = {r["report"]: r["num_rows"] for r in done["_exports"]}
+    counts.update({name: done[name] for name in unexported})
     return _rows(spark, [(name, counts[name]) for name in frames], "report string, num_rows bigint")
 
 

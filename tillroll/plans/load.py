@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import maintenance
+from tillroll.plans import concurrent
 from tillroll.operators.entities import Batch
 from tillroll.schemas import LOAD_LOG
 from tillroll.sources.staging import stage_table
@@ -51,9 +52,10 @@ def cached_batch(categorized: DataFrame, split_invoices: str = "last"):
     """Yield (batch, row counts) with the four entities cached for the duration of a job.
 
     The clean lines are cached only while the entities are first computed,
-    so the raw lines are read and cleaned once; the entities stay cached for
-    the exports, validation and merges, and are released at the end. A lost
-    cached block is recomputed from the lines' lineage.
+    so the raw lines are read and cleaned once (one job fills that cache,
+    then the four entities are computed concurrently); the entities stay
+    cached for the exports, validation and merges, and are released at the
+    end. A lost cached block is recomputed from the lines' lineage.
     """
     from pyspark import StorageLevel
     from tillroll.operators.entities import build_batch
@@ -61,7 +63,8 @@ def cached_batch(categorized: DataFrame, split_invoices: str = "last"):
     cached = Batch(**{name: df.persist(StorageLevel.MEMORY_AND_DISK)
                       for name, df in build_batch(lines, split_invoices).as_dict().items()})
     try:
-        counts = {name: df.count() for name, df in cached.as_dict().items()}
+        lines.count()
+        counts = concurrent.run_all({name: df.count for name, df in cached.as_dict().items()})
         lines.unpersist()
         yield cached, counts
     finally:
@@ -137,7 +140,8 @@ def load_batch(warehouse: Warehouse, batch: Batch, process_name: str = "data_loa
     version = base
     if violations == 0:
         try:
-            staged = {name: [warehouse.stage(name, merged[name])] for name in LOADED_TABLES}
+            staged = concurrent.run_all({name: (lambda name=name: [warehouse.stage(name, merged[name])])
+                                         for name in LOADED_TABLES})
             version = warehouse.commit(staged, base, "load")
         except CommitConflict as exc:
             error = str(exc)
