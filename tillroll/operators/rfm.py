@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import to_cents
 from tillroll.functions.segments import segment_of
+from tillroll.parallel import run_all
 from tillroll.sources.staging import stage_table
 
 MEASURES = ("recency", "frequency", "monetary")
@@ -127,9 +128,17 @@ def exact_edges(measures: DataFrame) -> dict[str, list[int] | None]:
     while targets:
         narrow = {k: t for k, t in targets.items() if t[1] - t[0] < EXACT_WIDTH}
         wide = {k: t for k, t in targets.items() if t[1] - t[0] >= EXACT_WIDTH}
+        narrow_ranges = sorted({(m, lo, hi) for (m, _), (lo, hi, _) in narrow.items()})
+        wide_ranges = sorted({(m, lo, hi) for (m, _), (lo, hi, _) in wide.items()})
+        # The two jobs of a round are independent and are submitted together.
+        jobs = {}
+        if narrow_ranges:
+            jobs["narrow"] = lambda: _range_rows(long, narrow_ranges, None)
+        if wide_ranges:
+            jobs["wide"] = lambda: _range_rows(long, wide_ranges, SUBRANGES)
+        results = run_all(jobs)
         if narrow:
-            ranges = sorted({(m, lo, hi) for (m, _), (lo, hi, _) in narrow.items()})
-            counts = _range_rows(long, ranges, None)
+            counts = results["narrow"]
             for (m, r), (lo, hi, before) in narrow.items():
                 acc = before
                 for v, c in sorted(counts[(m, lo, hi)]):
@@ -139,8 +148,7 @@ def exact_edges(measures: DataFrame) -> dict[str, list[int] | None]:
                     acc += c
         refined = {}
         if wide:
-            ranges = sorted({(m, lo, hi) for (m, _), (lo, hi, _) in wide.items()})
-            subs = _range_rows(long, ranges, SUBRANGES)
+            subs = results["wide"]
             for (m, r), (lo, hi, before) in wide.items():
                 refined[(m, r)] = _locate(subs[(m, lo, hi)], [r], before)[r]
         targets = refined

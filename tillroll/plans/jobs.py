@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import catalog, cleaning, entities, maintenance, quality, reports, rfm
-from tillroll.plans import concurrent
+from tillroll import parallel as concurrent
 from tillroll.plans import load as loading
 from tillroll.plans import views
 from tillroll.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SEGMENTS

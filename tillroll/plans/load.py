@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import maintenance
-from tillroll.plans import concurrent
+from tillroll import parallel as concurrent
 from tillroll.operators.entities import Batch
 from tillroll.schemas import LOAD_LOG
 from tillroll.sources.staging import stage_table
