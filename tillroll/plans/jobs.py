@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import catalog, cleaning, entities, maintenance, quality, reports, rfm
-from tillroll import parallel as concurrent
+from tillroll import parallel
 from tillroll.plans import load as loading
 from tillroll.plans import views
 from tillroll.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SEGMENTS
@@ -62,7 +62,7 @@ def staged_batch_from_lines(raw: DataFrame) -> entities.Batch:
 
 def write_entity_exports(batch: entities.Batch, out_dir: str) -> dict[str, str]:
     """Write the four entities as CSV with header, concurrently; return the folder of each export."""
-    return concurrent.run_all({
+    return parallel.run_all({
         name: (lambda name=name, df=df: csv_files.publish_export(df.select(*ENTITY_COLUMNS[name]), out_dir, name))
         for name, df in batch.as_dict().items()})
 
@@ -144,7 +144,7 @@ def export_reports(report_frames: dict[str, DataFrame], out_dir: str) -> DataFra
         first = spark.read.text(folder).limit(1).first()
         return name, num_rows, first[0] if first else ""
 
-    done = concurrent.run_all({name: (lambda name=name: export(name)) for name in PUBLISHED_REPORTS})
+    done = parallel.run_all({name: (lambda name=name: export(name)) for name in PUBLISHED_REPORTS})
     return _rows(spark, [done[name] for name in PUBLISHED_REPORTS], "report string, num_rows bigint, header string")
 
 
@@ -158,7 +158,7 @@ def sales_job(warehouse: Warehouse, out_dir: str) -> DataFrame:
     frames = sales_reports(warehouse.tables())
     unexported = {name: (lambda df=df: df.count()) for name, df in frames.items() if name not in PUBLISHED_REPORTS}
     tasks = dict(unexported, _exports=lambda: export_reports(frames, out_dir).collect())
-    done = concurrent.run_all(tasks)
+    done = parallel.run_all(tasks)
     counts = {r["report"]: r["num_rows"] for r in done["_exports"]}
     counts.update({name: done[name] for name in unexported})
     return _rows(spark, [(name, counts[name]) for name in frames], "report string, num_rows bigint")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import maintenance
-from tillroll import parallel as concurrent
+from tillroll import parallel
 from tillroll.operators.entities import Batch
 from tillroll.schemas import LOAD_LOG
 from tillroll.sources.staging import stage_table
@@ -64,7 +64,7 @@ def cached_batch(categorized: DataFrame, split_invoices: str = "last"):
                       for name, df in build_batch(lines, split_invoices).as_dict().items()})
     try:
         lines.count()
-        counts = concurrent.run_all({name: df.count for name, df in cached.as_dict().items()})
+        counts = parallel.run_all({name: df.count for name, df in cached.as_dict().items()})
         lines.unpersist()
         yield cached, counts
     finally:
@@ -140,7 +140,7 @@ def load_batch(warehouse: Warehouse, batch: Batch, process_name: str = "data_loa
     version = base
     if violations == 0:
         try:
-            staged = concurrent.run_all({name: (lambda name=name: [warehouse.stage(name, merged[name])])
+            staged = parallel.run_all({name: (lambda name=name: [warehouse.stage(name, merged[name])])
                                          for name in LOADED_TABLES})
             version = warehouse.commit(staged, base, "load")
         except CommitConflict as exc:
