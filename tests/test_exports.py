@@ -40,3 +40,13 @@ def test_text_survives_round_trip(spark):
     path = csv_files.write_csv(df, fresh_dir(spark, "csv") + "/t")
     back = csv_files.read_csv(spark, path, df.schema)
     assert sorted(back.collect(), key=lambda r: r.i) == sorted(df.collect(), key=lambda r: r.i)
+
+
+def test_views_in_both_scopes(spark, sf001):
+    from tillroll.plans import views
+    tables = from_table_folder(spark, fresh_dir(spark, "wh"), sf001).tables()
+    local = {r.view_name: r.num_rows for r in views.publish_views(spark, tables, "2024-01-01").collect()}
+    shared = {r.view_name: r.num_rows for r in views.publish_views(spark, tables, "2024-01-01", "global").collect()}
+    assert local == shared and len(local) == 10
+    other = spark.newSession()
+    assert other.table("global_temp.vw_country_sales").count() == local["vw_country_sales"]

@@ -41,16 +41,26 @@ def report_frames(tables: dict[str, DataFrame], as_of: dt.date | str) -> dict[st
     }
 
 
-def publish_views(spark: SparkSession, tables: dict[str, DataFrame], as_of: dt.date | str) -> DataFrame:
+def publish_views(spark: SparkSession, tables: dict[str, DataFrame], as_of: dt.date | str,
+                  scope: str = "session") -> DataFrame:
     """Replace the ten report views and return (view_name, num_rows) as of now.
 
     Views are temporary views over lazy plans: querying one recomputes it
-    from the tables, nothing is stored.
+    from the tables, nothing is stored. ``scope="global"`` publishes them in
+    the application-wide ``global_temp`` database, where every session of
+    the application (for example a SQL endpoint) can query them.
     """
     frames = report_frames(tables, as_of)
+    prefix = ""
     for name, df in frames.items():
-        df.createOrReplaceTempView(name)
-    counts = [spark.table(name).agg(F.lit(name).alias("view_name"), F.count(F.lit(1)).alias("num_rows"))
+        if scope == "global":
+            df.createOrReplaceGlobalTempView(name)
+            prefix = "global_temp."
+        elif scope == "session":
+            df.createOrReplaceTempView(name)
+        else:
+            raise ValueError(f"scope must be 'session' or 'global', not {scope!r}")
+    counts = [spark.table(prefix + name).agg(F.lit(name).alias("view_name"), F.count(F.lit(1)).alias("num_rows"))
               for name in VIEW_NAMES]
     out = counts[0]
     for part in counts[1:]:
