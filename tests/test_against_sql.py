@@ -55,6 +55,8 @@ CASES = [
     (runs.score_distribution, quality.SCORE_DISTRIBUTION_SQL),
     (runs.customer_cohorts, reports.CUSTOMER_COHORTS_SQL),
     (runs.repeat_customer_rate, reports.REPEAT_CUSTOMER_RATE_SQL),
+    (runs.category_month_sales, reports.CATEGORY_MONTH_SALES_SQL),
+    (runs.basket_size_distribution, reports.BASKET_SIZE_DISTRIBUTION_SQL),
     (jobs.upsert_customers_from_folder, maintenance.UPSERT_CUSTOMERS_SQL),
     (jobs.upsert_products_from_folder, maintenance.UPSERT_PRODUCTS_SQL),
     (jobs.upsert_orders_from_folder, maintenance.UPSERT_ORDERS_SQL),

@@ -242,6 +242,34 @@ def repeat_customer_rate(orders: DataFrame) -> DataFrame:
             .orderBy("month"))
 
 
+def category_month_sales(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per order month and product category: orders, units and revenue.
+
+    Items are joined to their order (for the month) and product (for the
+    category); items without either are left out. A NULL category is one group.
+    """
+    joined = (items.select("order_id", "product_id", "quantity", "total_price")
+              .join(orders.select("order_id", F.trunc(F.to_date("order_date"), "month").alias("month")), "order_id")
+              .join(products.select("product_id", "category"), "product_id"))
+    return (joined.groupBy("month", "category")
+            .agg(F.count_distinct("order_id").alias("num_orders"),
+                 F.sum("quantity").cast("long").alias("total_quantity"),
+                 F.sum("total_price").cast("double").alias("total_revenue"))
+            .orderBy("month", F.desc("total_revenue"), F.asc_nulls_last("category")))
+
+
+def basket_size_distribution(items: DataFrame) -> DataFrame:
+    """Orders per basket size: item lines and distinct products per order.
+
+    Each order is reduced to one row first (partial aggregation), so a
+    very large order is summed map-side before its sizes are counted.
+    """
+    per_order = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("num_lines"),
+                                              F.count_distinct("product_id").alias("num_products"))
+    return (per_order.groupBy("num_lines", "num_products").agg(F.count(F.lit(1)).alias("num_orders"))
+            .orderBy("num_lines", "num_products"))
+
+
 # DuckDB reference statements over the stored_* tables.
 def _period_sql(expr: str, name: str) -> str:
     return f"""
@@ -381,3 +409,18 @@ SELECT month, count(DISTINCT customer_id) AS num_customers,
          AS returning_share
 FROM joined GROUP BY month ORDER BY month
 """
+
+CATEGORY_MONTH_SALES_SQL = """
+SELECT date_trunc('month', o.order_date)::DATE AS month, p.category, count(DISTINCT oi.order_id) AS num_orders,
+       sum(oi.quantity)::BIGINT AS total_quantity, sum(oi.total_price)::DOUBLE AS total_revenue
+FROM stored_order_items oi JOIN stored_orders o ON oi.order_id = o.order_id
+JOIN stored_products p ON oi.product_id = p.product_id
+GROUP BY 1, 2 ORDER BY 1, total_revenue DESC, 2 NULLS LAST
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = """
+WITH per_order AS (
+  SELECT order_id, count(*) AS num_lines, count(DISTINCT product_id) AS num_products
+  FROM stored_order_items GROUP BY order_id)
+SELECT num_lines, num_products, count(*) AS num_orders FROM per_order GROUP BY 1, 2 ORDER BY 1, 2
+"""

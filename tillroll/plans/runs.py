@@ -262,3 +262,13 @@ def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_customer_rate(spark: SparkSession, folder: str) -> DataFrame:
     return reports.repeat_customer_rate(read_stored(spark, folder, "orders"))
+
+
+def category_month_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.category_month_sales(read_stored(spark, folder, "orders"),
+                                        read_stored(spark, folder, "order_items"),
+                                        read_stored(spark, folder, "products"))
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.basket_size_distribution(read_stored(spark, folder, "order_items"))
