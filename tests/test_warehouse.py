@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import entities
 from tillroll.plans import jobs, load
 from tillroll.session import fresh_dir
-from tillroll.sources.tables import read_lines
+from tillroll.sources.tables import read_lines, read_stored
 from tillroll.sources.warehouse import Warehouse, from_table_folder
 
 
@@ -66,3 +66,20 @@ def test_stopped_load_is_invisible_and_rerun_completes(spark, sf001):
     for t in load.LOADED_TABLES:
         assert sorted(wh.table(t).drop("order_item_id").collect()) == \
             sorted(reference.table(t).drop("order_item_id").collect())
+
+
+def test_replace_order_items_against_sql(spark, sf001):
+    from conftest import as_rows, duck
+    from tillroll.operators.maintenance import REPLACE_ORDER_ITEMS_ROWS_SQL
+    result = jobs.replace_order_items_from_folder(spark, sf001)
+    stored = read_stored(spark, sf001, "order_items")
+    max_id = stored.agg(F.max("order_item_id")).first()[0]
+    expected = duck(sf001, REPLACE_ORDER_ITEMS_ROWS_SQL)
+    kept = expected[expected.origin == "kept"].drop(columns=["origin"])
+    new = expected[expected.origin == "new"].drop(columns=["origin", "order_item_id"])
+    got_kept = result.filter(F.col("order_item_id") <= max_id)
+    got_new = result.filter(F.col("order_item_id") > max_id).drop("order_item_id")
+    assert as_rows(got_kept.toPandas()) == as_rows(kept)
+    assert as_rows(got_new.toPandas()) == as_rows(new)
+    ids = result.select("order_item_id")
+    assert ids.count() == ids.distinct().count()

@@ -22,7 +22,7 @@ def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     rows with a NULL key are not applied. Keys compare as exact text.
     """
     rows = batch.filter(F.col(key).isNotNull())
-    kept = target.join(rows.select(key), key, "left_anti")
+    kept = target.join(rows.select(key), key, "left_anti").select(*target.columns)
     return kept.unionByName(rows.select(*target.columns))
 
 
@@ -54,7 +54,7 @@ def replace_order_items(target: DataFrame, batch_orders: DataFrame, batch_items:
                        "order_id", "left_anti")
     base = F.coalesce(target.agg(F.max("order_item_id")).scalar(), F.lit(0).cast("long"))
     new = batch_items.withColumn("order_item_id", base + F.monotonically_increasing_id() + 1)
-    return kept.unionByName(conform(new, ORDER_ITEMS))
+    return conform(kept, ORDER_ITEMS).unionByName(conform(new, ORDER_ITEMS))
 
 
 def _repeated_or_null(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -126,3 +126,19 @@ def _reference_sql():
 
 
 UPSERT_CUSTOMERS_SQL, UPSERT_PRODUCTS_SQL, UPSERT_ORDERS_SQL = _reference_sql()
+
+
+def _replace_items_sql() -> str:
+    from tillroll.operators import entities as e
+    return f"""
+WITH b_orders AS ({e.BUILD_ORDERS_SQL}),
+b_items AS ({e.BUILD_ORDER_ITEMS_SQL})
+SELECT order_item_id, order_id, product_id, quantity, unit_price, total_price, 'kept' AS origin
+FROM stored_order_items WHERE order_id NOT IN (SELECT order_id FROM b_orders)
+UNION ALL
+SELECT NULL, order_id, product_id, quantity, unit_price, total_price, 'new' FROM b_items
+"""
+
+
+# Rows of the item table after replacement: kept rows with their ids, new rows without (their ids are free).
+REPLACE_ORDER_ITEMS_ROWS_SQL = _replace_items_sql()

@@ -15,9 +15,11 @@ archives and cannot be split, so each one is decoded whole inside a task
 from __future__ import annotations
 
 import re
+import sys
 from urllib.parse import unquote, urlparse
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -26,8 +28,15 @@ from tillroll.functions.dates import parse_invoice_date
 from tillroll.functions.money import RAW_PRICE
 from tillroll.schemas import RAW_COLUMNS
 from tillroll.sources import fs
+from tillroll.sources import xlsx
 from tillroll.sources.csv_files import READ_OPTIONS
 
+# The workbook decoder runs in Python workers. Pickling this module and the
+# decoder by value ships their code with each task, so workers need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(xlsx)
+
 FILE_COLUMNS = ("row_seq",) + RAW_COLUMNS
 TEXT_SCHEMA = StructType([StructField(c, StringType()) for c in FILE_COLUMNS])
 CSV_GLOB = "*.[cC][sS][vV]"
@@ -67,11 +76,10 @@ def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _decode_workbooks(batches):
-    from tillroll.sources.xlsx import read_first_sheet
     for pdf in batches:
         out = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            header, rows = read_first_sheet(bytes(content), frozenset({"InvoiceDate"}))
+            header, rows = xlsx.read_first_sheet(bytes(content), frozenset({"InvoiceDate"}))
             index = {name: i for i, name in enumerate(header)}
             for row in rows:
                 rec = {"path": path}
