@@ -35,3 +35,18 @@ def test_approx_rfm_close_to_exact(spark, sf001):
         diffs = [(e_rows[c][dim], a_rows[c][dim]) for c in e_rows if e_rows[c][dim] != a_rows[c][dim]]
         assert len(diffs) <= 0.02 * n
         assert all(e is not None and a is not None and abs(e - a) <= 1 for e, a in diffs)
+
+
+def test_sketch_is_exact_for_small_days_and_close_for_large(spark):
+    import datetime as dt
+    # Made-up orders: day d (1..400) has d distinct customers, each with two orders.
+    rows = [(f"o{d}-{c}-{k}", f"c{c}", dt.datetime(2020, 1, 1) + dt.timedelta(days=d))
+            for d in range(1, 401) for c in range(d) for k in range(2)]
+    orders = spark.createDataFrame(rows, "order_id string, customer_id string, order_date timestamp_ntz")
+    for r in reports.approx_daily_customers(orders).collect():
+        exact = (r.sale_date - dt.date(2020, 1, 1)).days
+        assert r.num_orders == 2 * exact
+        if exact < 100:
+            assert r.approx_customers == exact
+        else:
+            assert abs(r.approx_customers - exact) <= 0.05 * exact
