@@ -8,12 +8,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, StringType,
+from pyspark.sql.types import (DateType, DecimalType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampNTZType, BooleanType)
 
 RAW_COLUMNS = ("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate",
                "UnitPrice", "CustomerID", "Country")
 
+# Landed line files as exported: text, except the numeric quantity and price.
+LANDED_LINES = StructType([
+    StructField("row_seq", LongType()),
+    StructField("source_file", StringType()),
+    StructField("InvoiceNo", StringType()),
+    StructField("StockCode", StringType()),
+    StructField("Description", StringType()),
+    StructField("Quantity", IntegerType()),
+    StructField("InvoiceDate", StringType()),
+    StructField("UnitPrice", DoubleType()),
+    StructField("CustomerID", StringType()),
+    StructField("Country", StringType()),
+    StructField("loaded_at", TimestampNTZType()),
+])
+
 TYPED_LINES = StructType([
     StructField("row_seq", LongType()),
     StructField("source_file", StringType()),

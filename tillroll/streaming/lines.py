@@ -30,7 +30,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 
 from tillroll.functions.money import to_money
 from tillroll.operators import catalog, cleaning
-from tillroll.schemas import CUSTOMERS, conform
+from tillroll.schemas import CUSTOMERS, LANDED_LINES, conform
 from tillroll.sources import fs
 from tillroll.sources.warehouse import CommitConflict, Warehouse
 
@@ -38,9 +38,12 @@ CLEAN_STREAM_COLUMNS = cleaning.CLEAN_COLUMNS + ("Category",)
 
 
 def raw_line_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                    files_per_trigger: int | None = None) -> DataFrame:
-    """Landed Parquet line files of ``folder`` as a stream, with the schema of the files already there."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
+                    files_per_trigger: int | None = None, schema: StructType = LANDED_LINES) -> DataFrame:
+    """Landed Parquet line files of ``folder`` as a stream, read with a declared schema.
+
+    The schema is declared, not inferred, so the stream can start before
+    any file has landed.
+    """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -272,10 +275,11 @@ def _lines_source(spark: SparkSession, folder: str) -> DataFrame:
 def stream_clean_lines_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.session import fresh_dir
     base = fresh_dir(spark, "stream")
-    for q in start_clean_lines(_lines_source(spark, folder), f"{base}/clean", f"{base}/quarantine",
-                               f"{base}/checkpoints"):
+    raw = _lines_source(spark, folder)
+    for q in start_clean_lines(raw, f"{base}/clean", f"{base}/quarantine", f"{base}/checkpoints"):
         q.awaitTermination()
-    return spark.read.parquet(f"{base}/clean")
+    # Read with the stream's schema: a sink that received no line has no files to infer it from.
+    return spark.read.schema(clean_line_stream(raw).schema).parquet(f"{base}/clean")
 
 
 def stream_daily_sales_from_folder(spark: SparkSession, folder: str) -> DataFrame:
