@@ -83,3 +83,16 @@ def test_replace_order_items_against_sql(spark, sf001):
     assert as_rows(got_new.toPandas()) == as_rows(new)
     ids = result.select("order_item_id")
     assert ids.count() == ids.distinct().count()
+
+
+def test_audit_log_is_compacted(spark, sf001):
+    from tillroll.plans.load import AUDIT_COMPACT_FILES, append_audit
+    wh = from_table_folder(spark, fresh_dir(spark, "wh-test"), sf001)
+    before = wh.table("data_processing_log").count()
+    ids = [append_audit(wh, {"log_id": 0, "process_name": "data_loading", "start_time": None, "end_time": None,
+                             "records_processed": None, "status": "FAILED", "error_message": "made up for the test"})
+           for _ in range(AUDIT_COMPACT_FILES + 2)]
+    log = wh.table("data_processing_log")
+    assert log.count() == before + len(ids)
+    assert log.select("log_id").distinct().count() == log.count()
+    assert len(wh.snapshot()["data_processing_log"]) < AUDIT_COMPACT_FILES

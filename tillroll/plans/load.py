@@ -103,16 +103,29 @@ def _now() -> dt.datetime:
     return dt.datetime.now().replace(tzinfo=None)
 
 
+# Once the log is spread over this many files, an append rewrites it as one.
+AUDIT_COMPACT_FILES = 32
+
+
 def append_audit(warehouse: Warehouse, row: dict) -> int:
-    """Append one data_processing_log row in its own commit, retrying on a concurrent commit."""
+    """Append one data_processing_log row in its own commit, retrying on a concurrent commit.
+
+    Each append adds one small file; when the log reaches
+    ``AUDIT_COMPACT_FILES`` files, the append instead rewrites the log and
+    the new row as one table in the same commit.
+    """
     spark = warehouse.spark
     while True:
         base = warehouse.version()
         log = warehouse.table("data_processing_log", base)
         next_id = log.agg(F.max("log_id")).first()[0]
         row = dict(row, log_id=(next_id or 0) + 1)
-        path = warehouse.stage("data_processing_log", spark.createDataFrame([row], LOAD_LOG))
-        paths = list(warehouse.snapshot(base)["data_processing_log"]) + [path]
+        new_row = spark.createDataFrame([row], LOAD_LOG)
+        old_paths = list(warehouse.snapshot(base)["data_processing_log"])
+        if len(old_paths) + 1 >= AUDIT_COMPACT_FILES:
+            paths = [warehouse.stage("data_processing_log", log.unionByName(new_row).coalesce(1))]
+        else:
+            paths = old_paths + [warehouse.stage("data_processing_log", new_row)]
         try:
             warehouse.commit({"data_processing_log": paths}, base, "audit")
             return row["log_id"]
