@@ -6,8 +6,10 @@ numbered commit file, which names the folder(s) of every table. Readers
 always open the latest commit, so they see the old or the new warehouse and
 never a mix; a load stopped before its commit leaves only unreferenced
 folders behind, and rerunning it starts from the last commit. Commit files
-are created exclusively, so of two concurrent writers only one can publish
-a given version. Nothing is ever overwritten or deleted.
+are created only if absent, so on a file system with atomic exclusive
+create (HDFS) only one of two concurrent writers can publish a given
+version; elsewhere, keep one writer per warehouse. Nothing is ever
+overwritten or deleted.
 """
 
 from __future__ import annotations
