@@ -51,9 +51,10 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write clean and quarantined lines side by side; return the quarantine as written."""
     from tillroll.session import fresh_dir
     out = fresh_dir(spark, "cleaning")
+    from tillroll.parallel import run_all
     typed = _typed(spark, folder)
-    cleaning.clean_lines(typed).write.parquet(f"{out}/clean_lines")
-    cleaning.quarantine_lines(typed).write.parquet(f"{out}/quarantine")
+    run_all({"clean": lambda: cleaning.clean_lines(typed).write.parquet(f"{out}/clean_lines"),
+             "quarantine": lambda: cleaning.quarantine_lines(typed).write.parquet(f"{out}/quarantine")})
     return spark.read.parquet(f"{out}/quarantine").select("row_seq", "source_file", "reason")
 
 
