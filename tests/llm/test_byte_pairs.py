@@ -29,7 +29,7 @@ def test_words_encode_alike(library, vocabulary):
     words = {"".join(rnd.choice("aabcdeinorst éß漢1 '") for _ in range(rnd.randint(1, 14))) for _ in range(4000)}
     pieces = sorted({p for w in words for p in vocabulary.split(w)})
     for word, ids in zip(pieces, vocabulary.encode_words(pieces)):
-        assert ids.tolist() == library.encode(word, add_special_tokens=False).ids, word
+        assert list(memoryview(ids).cast("i")) == library.encode(word, add_special_tokens=False).ids, word
 
 
 def test_round_trip_of_odd_texts(spark, library, tmp_path):

@@ -31,7 +31,9 @@ from tillroll.sources.tables import read_parquet_table
 # Contractions, letters, digits, other signs and white space, as the vocabulary was made with.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Encoded words that a task keeps from one batch to the next.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 300_000
+# Documents whose new words are encoded together.
+DOCS_AT_ONCE = 1000
 
 
 def byte_letters() -> dict[str, int]:
@@ -74,11 +76,13 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         return np.where(self.keys[at] == wanted, self.rank_of_key[at], -1)
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """Token ids of each word, all words merged together by ascending rank."""
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Token ids of each word as packed int32 values, all words merged together by ascending rank."""
+        if not words:
+            return []
         raw = [w.encode() for w in words]
         ends = np.cumsum([len(w) + 1 for w in raw])  # one gap after each word
-        total = int(ends[-1]) if len(raw) else 0
+        total = int(ends[-1])
         ids = np.full(total + 1, -1, np.int64)
         letters = np.frombuffer(b"\0".join(raw) + b"\0", np.uint8)
         inside = np.ones(total, bool)
@@ -124,8 +128,9 @@ class Vocabulary:
             index(np.unique(np.concatenate([before[at][before[at] >= 0], at])))
         ids = ids[:total]
         keep = ids >= 0
-        cuts = np.cumsum(keep)[ends - 1][:-1] if len(raw) else []
-        return np.split(ids[keep].astype(np.int32), cuts) if len(raw) else []
+        cuts = [0, *(np.cumsum(keep)[ends - 1] * 4).tolist()]
+        packed = ids[keep].astype(np.int32).tobytes()
+        return [packed[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def split(self, text: str) -> list[str]:
         """Words of ``text``; special tokens stand as words of their own."""
@@ -153,18 +158,17 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def run(batches):
         vocabulary, known = _vocabulary(shared.value), {}
         for batch in batches:
-            for part in (batch.slice(i, 2000) for i in range(0, batch.num_rows, 2000)):
+            for part in (batch.slice(i, DOCS_AT_ONCE) for i in range(0, batch.num_rows, DOCS_AT_ONCE)):
                 texts = [vocabulary.split(t or "") for t in part.column("text").to_pylist()]
                 if len(known) > KEPT_WORDS:
                     known.clear()
                 if not known:
-                    known.update({s: np.array([i], np.int32) for s, i in vocabulary.special.items()})
+                    known.update({s: np.int32(i).tobytes() for s, i in vocabulary.special.items()})
                 new = [w for w in set(chain.from_iterable(texts)) if w not in known]
                 known.update(zip(new, vocabulary.encode_words(new)))
-                coded = [np.concatenate([known[w] for w in words]) if words else np.empty(0, np.int32)
-                         for words in texts]
-                offsets = np.cumsum([0, *map(len, coded)])
-                flat = np.concatenate(coded) if coded else np.empty(0, np.int32)
+                coded = [b"".join(map(known.__getitem__, words)) for words in texts]
+                offsets = np.cumsum([0, *map(len, coded)]) // 4
+                flat = np.frombuffer(b"".join(coded), np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))],
                     names=["doc_id", "ids"])
@@ -184,11 +188,12 @@ def decode(coded: DataFrame, tokenizer_file: str) -> DataFrame:
     def run(batches):
         token_bytes = _vocabulary(shared.value).token_bytes
         for batch in batches:
-            ids = batch.column("ids")
-            texts = [b"".join([token_bytes.get(i, b"") for i in row or ()]).decode("utf-8", "replace")
-                     for row in (r.as_py() for r in ids)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, pa.array(texts, pa.string())],
-                                             names=["doc_id", "ids", "text"])
+            for part in (batch.slice(i, DOCS_AT_ONCE) for i in range(0, batch.num_rows, DOCS_AT_ONCE)):
+                ids = part.column("ids")
+                texts = [b"".join(filter(None, map(token_bytes.get, row.as_py() or ()))).decode("utf-8", "replace")
+                         for row in ids]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, pa.array(texts, pa.string())],
+                                                 names=["doc_id", "ids", "text"])
 
     return coded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, text string")
 
