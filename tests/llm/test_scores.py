@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -12,9 +14,10 @@ from tillroll.sources.tables import read_parquet_table
 
 @pytest.mark.parametrize("scored, label, least", [(toxicity.toxicity_of_documents, "toxic", 0.97),
                                                   (quality.scored_documents, "quality", 0.95)])
-def test_held_out_accuracy(spark, sf001, scored, label, least):
-    labels = read_parquet_table(spark, sf001, "labels").select("doc_id", label)
-    out = scored(spark, sf001).join(labels, "doc_id").where("held_out").collect()
+def test_held_out_accuracy(spark, scored, label, least):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")  # about 4,000 labels to learn from
+    labels = read_parquet_table(spark, folder, "labels").select("doc_id", label)
+    out = scored(spark, folder).join(labels, "doc_id").where("held_out").collect()
     assert len(out) > 50
     assert np.mean([r.predicted == r[label] for r in out]) >= least
 
