@@ -86,13 +86,14 @@ def test_replace_order_items_against_sql(spark, sf001):
 
 
 def test_audit_log_is_compacted(spark, sf001):
-    from tillroll.plans.load import AUDIT_COMPACT_FILES, append_audit
+    from tillroll.plans.load import append_audit, compact_audit
     wh = from_table_folder(spark, fresh_dir(spark, "wh-test"), sf001)
     before = wh.table("data_processing_log").count()
     ids = [append_audit(wh, {"log_id": 0, "process_name": "data_loading", "start_time": None, "end_time": None,
                              "records_processed": None, "status": "FAILED", "error_message": "made up for the test"})
-           for _ in range(AUDIT_COMPACT_FILES + 2)]
+           for _ in range(6)]
+    compact_audit(wh)
     log = wh.table("data_processing_log")
     assert log.count() == before + len(ids)
     assert log.select("log_id").distinct().count() == log.count()
-    assert len(wh.snapshot()["data_processing_log"]) < AUDIT_COMPACT_FILES
+    assert len(wh.snapshot()["data_processing_log"]) == 1

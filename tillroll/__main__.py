@@ -28,6 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--force", action="store_true", help="run the steps even if the warehouse is populated")
     parser.add_argument("--seed-tables", help="folder of stored_* Parquet tables for a new warehouse")
     parser.add_argument("--checkpoint-dir", help="shared folder for staged tables, if the cluster sets none")
+    parser.add_argument("--as-of", help="date to score customers at, yyyy-mm-dd (default: today)")
     args = parser.parse_args(argv)
 
     spark = build_session("tillroll")
@@ -38,7 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     else:
         warehouse = Warehouse.open_or_create(spark, args.warehouse)
     raw = scan_landing_files(spark, args.landing)
-    run_all_steps(warehouse, raw, args.exports, steps=args.steps, force=args.force).show(truncate=False)
+    run_all_steps(warehouse, raw, args.exports, steps=args.steps, force=args.force,
+                  as_of=args.as_of).show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -31,9 +31,11 @@ CLEAN_COLUMNS = ("row_seq", "InvoiceNo", "StockCode", "Description", "Quantity",
 REASONS = ("missing_customer", "missing_invoice", "cancellation", "not_positive", "outlier")
 
 
-def typed_lines(raw: DataFrame) -> DataFrame:
+def typed_lines(raw: DataFrame, keep_landed: bool = False) -> DataFrame:
     """Apply the declared raw-line types to landed lines.
 
+    ``keep_landed`` adds the struct ``landed`` with the values as they landed.
+
     Accepts text or numeric columns: InvoiceDate is parsed from its two
     layouts, Quantity becomes int and UnitPrice an exact decimal(18,4); a
     value that does not fit becomes NULL and its row stays.
@@ -52,9 +54,17 @@ def typed_lines(raw: DataFrame) -> DataFrame:
         F.col("UnitPrice").try_cast(RAW_PRICE).alias("UnitPrice"),
         F.col("CustomerID").cast("string").alias("CustomerID"),
         F.col("Country").cast("string").alias("Country"),
+        *([F.struct(*RAW_COLUMNS).alias("landed")] if keep_landed else []),
     )
 
 
+def as_landed(rejected: DataFrame) -> DataFrame:
+    """Rejected lines with their reason and, where they were kept, the values as they landed."""
+    if "landed" not in rejected.columns:
+        return rejected
+    return rejected.select("row_seq", "source_file", "landed.*", "reason")
+
+
 def line_rejection(lines: DataFrame) -> Column:
     """First per-line rule a typed line fails, or NULL when it passes them all."""
     return (F.when(F.col("CustomerID").isNull(), F.lit("missing_customer"))
@@ -78,15 +88,18 @@ def passing_line_rules(typed: DataFrame) -> DataFrame:
 def outlier_limits(passing: DataFrame) -> Column:
     """Scalar struct (price, quantity) of the upper outlier limits of ``passing``.
 
-    NULL limits (fewer than two lines) reject every line, as the strict test
+    Means come from exact sums, and a column with a single value has that
+    value as its limit, so the result doesn't depend on the order of the
+    lines. NULL limits (no lines) reject every line, as the strict test
     against NULL fails.
     """
-    stats = passing.agg(
-        (F.avg(F.col("UnitPrice").cast("double"))
-         + F.lit(OUTLIER_SIGMAS) * F.stddev_samp(F.col("UnitPrice").cast("double"))).alias("price"),
-        (F.avg(F.col("Quantity").cast("double"))
-         + F.lit(OUTLIER_SIGMAS) * F.stddev_samp(F.col("Quantity").cast("double"))).alias("quantity"),
-    )
+    def limit(name: str) -> Column:
+        value = F.col(name)
+        mean = F.sum(value).cast("double") / F.count(value)
+        return F.when(F.min(value) == F.max(value), F.max(value).cast("double")).otherwise(
+            mean + F.lit(OUTLIER_SIGMAS) * F.stddev_samp(value.cast("double")))
+
+    stats = passing.agg(limit("UnitPrice").alias("price"), limit("Quantity").alias("quantity"))
     return stats.select(F.struct("price", "quantity")).scalar()
 
 
@@ -105,15 +118,15 @@ def clean_lines(typed: DataFrame) -> DataFrame:
 def quarantine_lines(typed: DataFrame) -> DataFrame:
     """Every typed line that cleaning rejects, with the first rule it fails.
 
-    Quarantined and clean lines together are exactly the raw lines. The raw
-    values are kept so the quarantine can be written beside the clean output.
+    Quarantined and clean lines together are exactly the raw lines. Lines
+    typed with ``keep_landed`` come out with the values they landed with.
     """
     limits = outlier_limits(passing_line_rules(typed))
     reason = line_rejection(typed)
     inside = _inside(limits)
-    return (typed.withColumn("reason", F.when(reason.isNotNull(), reason)
-                             .when(~inside, F.lit("outlier")))
-            .filter(F.col("reason").isNotNull()))
+    return as_landed(typed.withColumn("reason", F.when(reason.isNotNull(), reason)
+                                      .when(~inside, F.lit("outlier")))
+                     .filter(F.col("reason").isNotNull()))
 
 
 def null_cells(df: DataFrame, columns=RAW_COLUMNS) -> Column:

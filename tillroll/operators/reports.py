@@ -186,10 +186,11 @@ def approx_daily_customers(orders: DataFrame, lg_config_k: int = 14) -> DataFram
 
     The sketch keeps exact coupons while a day has few customers and bounds
     its memory for very large days, so no per-day set of customers is built.
+    It ignores empty text, so ids get a letter in front.
     """
     return (orders.groupBy(F.to_date("order_date").alias("sale_date"))
             .agg(F.count_distinct("order_id").alias("num_orders"),
-                 F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("approx_customers"))
+                 F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("c"), "customer_id"), lg_config_k)).alias("approx_customers"))
             .orderBy("sale_date"))
 
 

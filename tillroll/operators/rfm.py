@@ -195,11 +195,18 @@ def approx_edges(measures: DataFrame, accuracy: int = 10000) -> dict[str, list[i
     customers there are, and only the six values per measure are returned.
     """
     long = _long_measures(measures)
-    qs = F.percentile_approx("v", [0.0, 0.2, 0.4, 0.6, 0.8, 1.0], accuracy)
-    rows = long.groupBy("measure").agg(qs.alias("q")).collect()
+    counts = {r["measure"]: r["count"] for r in long.where("v is not null").groupBy("measure").count().collect()}
+    if not counts:
+        return {m: None for m in MEASURES}
+    # An edge lies between the values at two neighbouring ranks; half a rank in is safely inside a value's share.
+    ranks = {m: [min(n - 1, (n - 1) * k // 5 + up) for k in range(6) for up in (0, 1)] for m, n in counts.items()}
+    row = long.agg(*[F.percentile_approx(F.when(F.col("measure") == m, F.col("v")),
+                                         [(r + 0.5) / counts[m] for r in ranks[m]], accuracy).alias(m)
+                     for m in counts]).first()
     edges: dict[str, list[int] | None] = {m: None for m in MEASURES}
-    for row in rows:
-        edges[row["measure"]] = [5 * int(v) for v in row["q"]]
+    for m, n in counts.items():
+        low, high = row[m][::2], row[m][1::2]
+        edges[m] = [5 * int(a) + (int(b) - int(a)) * ((n - 1) * k % 5) for k, (a, b) in enumerate(zip(low, high))]
     return edges
 
 
@@ -224,6 +231,9 @@ def score_measures(measures: DataFrame, edges: dict[str, list[int] | None],
                              (F.lit(6) - r_bin).cast("int").alias("recency_score"),
                              f_bin.alias("frequency_score"),
                              m_bin.alias("monetary_score"))
+    scores = ("recency_score", "frequency_score", "monetary_score")
+    missing = F.greatest(*[F.col(c).isNull() for c in scores])  # a missing measure leaves no score at all
+    scored = scored.select("customer_id", *[F.when(~missing, F.col(c)).alias(c) for c in scores])
     r, f, m = F.col("recency_score"), F.col("frequency_score"), F.col("monetary_score")
     return scored.select("customer_id", "recency_score", "frequency_score", "monetary_score",
                          (r + f + m).cast("int").alias("rfm_score"),
@@ -300,7 +310,10 @@ scored AS (
          6 - ({bins('recency', 1, FIXED_EDGES['recency'])}) AS recency_score,
          {bins('frequency', 1, FIXED_EDGES['frequency'])} AS frequency_score,
          {bins('monetary', 100, FIXED_EDGES['monetary'])} AS monetary_score
-  FROM m, e)
+  FROM m, e WHERE recency IS NOT NULL AND frequency IS NOT NULL AND monetary IS NOT NULL
+  UNION ALL
+  SELECT customer_id, NULL, NULL, NULL FROM m
+  WHERE recency IS NULL OR frequency IS NULL OR monetary IS NULL)
 SELECT customer_id, recency_score::INT AS recency_score, frequency_score::INT AS frequency_score,
        monetary_score::INT AS monetary_score,
        (recency_score + frequency_score + monetary_score)::INT AS rfm_score,

@@ -101,8 +101,9 @@ def etl_job(raw: DataFrame, warehouse: Warehouse, out_dir: str) -> tuple[DataFra
     return _rows(spark, rows, "entity string, num_rows bigint"), result
 
 
-def rfm_job(warehouse: Warehouse, out_dir: str, as_of: dt.date | str = AS_OF) -> DataFrame:
-    """Score every stored customer, replace customer_segments, export the segments."""
+def rfm_job(warehouse: Warehouse, out_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Score every stored customer as of a date (default: today), replace customer_segments, export the segments."""
+    as_of = as_of or dt.date.today()
     customers = warehouse.table("customers")
     segments = rfm.rfm_segments(customers, as_of, stage=False)
     version = loading.refresh_segments(warehouse, segments)
@@ -168,7 +169,7 @@ STEPS = ("setup", "processing", "rfm", "sales")
 
 
 def run_all_steps(warehouse: Warehouse, raw: DataFrame, out_dir: str, steps=STEPS, force: bool = False,
-                  as_of: dt.date | str = AS_OF) -> DataFrame:
+                  as_of: dt.date | str | None = None) -> DataFrame:
     """Run the asked steps in the fixed order setup, processing, rfm, sales.
 
     Setup republishes the report views, records a run marker and checks
@@ -177,6 +178,7 @@ def run_all_steps(warehouse: Warehouse, raw: DataFrame, out_dir: str, steps=STEP
     is asked for.
     """
     spark = raw.sparkSession
+    as_of = as_of or dt.date.today()
     asked = [s for s in STEPS if s in set(steps)]
     unknown = set(steps) - set(STEPS)
     if unknown:
@@ -219,7 +221,7 @@ def etl_job_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfm_job_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm_job(_fresh_warehouse(spark, folder), fresh_dir(spark, "exports"))
+    return rfm_job(_fresh_warehouse(spark, folder), fresh_dir(spark, "exports"), AS_OF)
 
 
 def sales_job_from_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,7 +229,8 @@ def sales_job_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_all_steps_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return run_all_steps(_fresh_warehouse(spark, folder), read_lines(spark, folder), fresh_dir(spark, "exports"))
+    return run_all_steps(_fresh_warehouse(spark, folder), read_lines(spark, folder), fresh_dir(spark, "exports"),
+                         as_of=AS_OF)
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,7 +296,7 @@ def export_entities_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_segments_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     out_dir = fresh_dir(spark, "exports")
-    rfm_job(_fresh_warehouse(spark, folder), out_dir)
+    rfm_job(_fresh_warehouse(spark, folder), out_dir, AS_OF)
     return csv_files.read_csv(spark, csv_files.current_export(spark, out_dir, "customer_segments"), SEGMENTS)
 
 

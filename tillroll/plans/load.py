@@ -103,16 +103,10 @@ def _now() -> dt.datetime:
     return dt.datetime.now().replace(tzinfo=None)
 
 
-# Once the log is spread over this many files, an append rewrites it as one.
-AUDIT_COMPACT_FILES = 32
-
-
 def append_audit(warehouse: Warehouse, row: dict) -> int:
     """Append one data_processing_log row in its own commit, retrying on a concurrent commit.
 
-    Each append adds one small file; when the log reaches
-    ``AUDIT_COMPACT_FILES`` files, the append instead rewrites the log and
-    the new row as one table in the same commit.
+    Each append adds one small file; ``compact_audit`` joins them.
     """
     spark = warehouse.spark
     while True:
@@ -122,10 +116,7 @@ def append_audit(warehouse: Warehouse, row: dict) -> int:
         row = dict(row, log_id=(next_id or 0) + 1)
         new_row = spark.createDataFrame([row], LOAD_LOG)
         old_paths = list(warehouse.snapshot(base)["data_processing_log"])
-        if len(old_paths) + 1 >= AUDIT_COMPACT_FILES:
-            paths = [warehouse.stage("data_processing_log", log.unionByName(new_row).coalesce(1))]
-        else:
-            paths = old_paths + [warehouse.stage("data_processing_log", new_row)]
+        paths = old_paths + [warehouse.stage("data_processing_log", new_row)]
         try:
             warehouse.commit({"data_processing_log": paths}, base, "audit")
             return row["log_id"]
@@ -133,6 +124,13 @@ def append_audit(warehouse: Warehouse, row: dict) -> int:
             continue
 
 
+def compact_audit(warehouse: Warehouse) -> int:
+    """Rewrite the data_processing_log table in one folder; returns the new version."""
+    base = warehouse.version()
+    path = warehouse.stage("data_processing_log", warehouse.table("data_processing_log", base).coalesce(1))
+    return warehouse.commit({"data_processing_log": [path]}, base, "audit")
+
+
 def load_batch(warehouse: Warehouse, batch: Batch, process_name: str = "data_loading",
                counts: dict[str, int] | None = None) -> LoadResult:
     """Validate ``batch`` against the warehouse and publish it, or change nothing.
@@ -158,6 +156,10 @@ def load_batch(warehouse: Warehouse, batch: Batch, process_name: str = "data_loa
             version = warehouse.commit(staged, base, "load")
         except CommitConflict as exc:
             error = str(exc)
+        except Exception as exc:
+            append_audit(warehouse, {"log_id": 0, "process_name": process_name, "start_time": start, "end_time": None,
+                                     "records_processed": None, "status": "FAILED", "error_message": str(exc)[:2000]})
+            raise
     else:
         error = f"{violations} batch row(s) break key, required-column or link rules; nothing was loaded"
     status = "COMPLETED" if error is None else "FAILED"

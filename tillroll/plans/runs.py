@@ -52,7 +52,7 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.session import fresh_dir
     out = fresh_dir(spark, "cleaning")
     from tillroll.parallel import run_all
-    typed = _typed(spark, folder)
+    typed = cleaning.typed_lines(read_lines(spark, folder), keep_landed=True)
     run_all({"clean": lambda: cleaning.clean_lines(typed).write.parquet(f"{out}/clean_lines"),
              "quarantine": lambda: cleaning.quarantine_lines(typed).write.parquet(f"{out}/quarantine")})
     return spark.read.parquet(f"{out}/quarantine").select("row_seq", "source_file", "reason")

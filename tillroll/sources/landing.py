@@ -7,9 +7,9 @@ line types. A value that does not fit its type becomes NULL and the row
 stays; an empty field is NULL. ``source_file`` is the file's path relative
 to the landing folder.
 
-CSV files are split and parsed by Spark's CSV source. Workbooks are zip
-archives and cannot be split, so each one is decoded whole inside a task
-(``binaryFile`` + ``mapInPandas``); parallelism is one task per file.
+Fields may hold line breaks, so a CSV file is parsed by one task. Workbooks are
+zip archives, and each one is decoded whole inside a task (``binaryFile`` +
+``mapInPandas``); parallelism is one task per file for both.
 """
 
 from __future__ import annotations
@@ -39,7 +39,10 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 FILE_COLUMNS = ("row_seq",) + RAW_COLUMNS
 TEXT_SCHEMA = StructType([StructField(c, StringType()) for c in FILE_COLUMNS])
+# The most fields of a CSV record that are looked at.
+MAX_FIELDS = 64
 CSV_GLOB = "*.[cC][sS][vV]"
+ROWS_AT_ONCE = 10_000
 XLSX_GLOB = "*.[xX][lL][sS][xX]"
 
 
@@ -68,17 +71,35 @@ def typed_from_text(text: DataFrame) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed lines of every CSV export (with a header row) under ``folder``."""
-    text = (spark.read.options(**READ_OPTIONS).option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", CSV_GLOB).schema(TEXT_SCHEMA).csv(folder))
-    text = text.withColumn("source_file", _relative(F.col("_metadata.file_path"), folder, spark))
+    """Typed lines of every CSV export (with a header row) under ``folder``.
+
+    Each file's columns are found by the names in its own header, in any
+    order. Without a ``row_seq`` column, lines are numbered in file order.
+    """
+    fields = [f"_c{i}" for i in range(MAX_FIELDS)]
+    records = (spark.read.options(**READ_OPTIONS | {"header": "false"}).option("recursiveFileLookup", "true")
+               .option("pathGlobFilter", CSV_GLOB).schema(", ".join(f"{f} string" for f in fields)).csv(folder)
+               .select(F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("path"),
+                       F.monotonically_increasing_id().alias("place")))
+    is_header = F.array_contains("fields", "InvoiceNo") & F.array_contains("fields", "StockCode")
+    headers = records.where(F.coalesce(is_header, F.lit(False))).groupBy("path").agg(F.min("fields").alias("header"))
+    lines = records.where(~F.coalesce(is_header, F.lit(False))).join(headers, "path", "left")
+
+    def named(column: str) -> Column:
+        at = F.coalesce(F.array_position("header", column), F.lit(0))
+        return F.nullif(F.get("fields", (at - 1).cast("int")), F.lit(""))
+
+    text = lines.select(
+        F.when(F.col("header").isNull(), F.raise_error(F.concat(F.lit("no header with invoice columns in "), "path")))
+        .otherwise(F.coalesce(named("row_seq"), F.col("place").cast("string"))).alias("row_seq"),
+        *[named(c).alias(c) for c in RAW_COLUMNS], _relative(F.col("path"), folder, spark).alias("source_file"))
     return typed_from_text(text)
 
 
 def _decode_workbooks(batches):
     for pdf in batches:
-        out = []
         for path, content in zip(pdf["path"], pdf["content"]):
+            out = []
             header, rows = xlsx.read_first_sheet(bytes(content), frozenset({"InvoiceDate"}))
             index = {name: i for i, name in enumerate(header)}
             for row in rows:
@@ -87,7 +108,10 @@ def _decode_workbooks(batches):
                     i = index.get(col)
                     rec[col] = row[i] if i is not None and i < len(row) else None
                 out.append(rec)
-        yield pd.DataFrame(out, columns=["path", *FILE_COLUMNS])
+                if len(out) == ROWS_AT_ONCE:
+                    yield pd.DataFrame(out, columns=["path", *FILE_COLUMNS])
+                    out = []
+            yield pd.DataFrame(out, columns=["path", *FILE_COLUMNS])
 
 
 def scan_xlsx(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,6 +120,9 @@ def scan_xlsx(spark: SparkSession, folder: str) -> DataFrame:
              .option("pathGlobFilter", XLSX_GLOB).load(folder).select("path", "content"))
     schema = StructType([StructField("path", StringType())] + list(TEXT_SCHEMA.fields))
     text = files.mapInPandas(_decode_workbooks, schema)
+    # Without a row_seq column, lines are numbered in the order of their file.
+    text = text.withColumn("row_seq", F.coalesce("row_seq", F.monotonically_increasing_id().cast("string")))
+    text = text.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in RAW_COLUMNS})
     text = text.withColumn("source_file", _relative(F.col("path"), folder, spark)).drop("path")
     return typed_from_text(text)
 

@@ -21,25 +21,9 @@ def read_parquet_table(spark: SparkSession, folder: str, stem: str) -> DataFrame
     return spark.read.parquet(f"{folder.rstrip('/')}/{stem}.parquet")
 
 
-def spread_if_undersplit(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread rows over the cluster when a scan yields too few splits.
-
-    A file written as one row group (or one unsplittable file) is read by a
-    single task, which then does all the per-line parsing alone. When the
-    scan would keep fewer than a quarter of the cluster's cores busy, the
-    rows are hash-partitioned on a unique ``key`` (or round-robin without
-    one) over all cores; both are deterministic on retry. An input with
-    many splits, as at scale, is returned unchanged and nothing is shuffled.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 > want:
-        return df
-    return df.repartition(want, key) if key else df.repartition(want)
-
-
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed invoice lines of a table folder, spread over the cluster if under-split."""
-    return spread_if_undersplit(read_parquet_table(spark, folder, LINES_FILE), "row_seq")
+    """The landed invoice lines of a table folder."""
+    return read_parquet_table(spark, folder, LINES_FILE)
 
 
 def read_stored(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -21,6 +21,7 @@ only the buckets its keys fall in; the commit swaps just those folders.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,8 +59,9 @@ def clean_line_stream(raw: DataFrame) -> DataFrame:
 
 def rejected_line_stream(raw: DataFrame) -> DataFrame:
     """Arriving lines that break a per-line rule, with raw values and the first rule broken."""
-    typed = cleaning.typed_lines(raw)
-    return typed.withColumn("reason", cleaning.line_rejection(typed)).filter(F.col("reason").isNotNull())
+    typed = cleaning.typed_lines(raw, keep_landed=True)
+    return cleaning.as_landed(typed.withColumn("reason", cleaning.line_rejection(typed))
+                              .filter(F.col("reason").isNotNull()))
 
 
 def start_clean_lines(raw: DataFrame, clean_dir: str, quarantine_dir: str, checkpoint_dir: str,
@@ -93,15 +95,27 @@ DAILY_TABLES = {"day_invoices": (DAY_INVOICES, None), "daily_sales": (DAILY, "sa
 CUSTOMER_TABLES = {"customer_invoices": (CUSTOMER_INVOICES, None), "customers": (CUSTOMERS, "customer_id")}
 
 
-def _apply_once(store: Warehouse, batch_id: int, work) -> None:
-    """Run ``work(base) -> changes`` and commit it once per micro-batch id."""
+def _checkpoint_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that Spark gave the checkpoint when its query first started."""
+    return json.loads(fs.read_text(spark, f"{checkpoint_dir}/metadata"))["id"]
+
+
+def _apply_once(store: Warehouse, batch_id: int, work, checkpoint: str = "") -> None:
+    """Run ``work(base) -> changes`` and commit it once per micro-batch id.
+
+    Batch ids count from 0 in every checkpoint, so a store takes batches of
+    one checkpoint only: another one is an error, not a replay.
+    """
     while True:
         base = store.version()
-        if store.meta(base).get("batch_id", -1) >= batch_id:
+        applied = store.meta(base)
+        if applied.get("checkpoint", checkpoint) != checkpoint:
+            raise ValueError(f"{store.root} holds batches of another checkpoint; resume that one or use a new store")
+        if applied.get("batch_id", -1) >= batch_id:
             return
         changes = work(base)
         try:
-            store.commit(changes, base, "stream", {"batch_id": batch_id})
+            store.commit(changes, base, "stream", {"batch_id": batch_id, "checkpoint": checkpoint})
             return
         except CommitConflict:
             continue
@@ -157,7 +171,7 @@ def _touched(df: DataFrame) -> set[int]:
     return {r[0] for r in df.select("bucket").distinct().collect()}
 
 
-def daily_sales_batch(store: Warehouse, lines: DataFrame, batch_id: int) -> None:
+def daily_sales_batch(store: Warehouse, lines: DataFrame, batch_id: int, checkpoint: str = "") -> None:
     """Apply one micro-batch of clean lines to the daily totals (touched day buckets only)."""
     def work(base: int) -> dict[str, list[str]]:
         keys = ["sale_date", "InvoiceNo", "CustomerID"]
@@ -184,10 +198,10 @@ def daily_sales_batch(store: Warehouse, lines: DataFrame, batch_id: int) -> None
                       F.sum("revenue").cast("decimal(38,4)").alias("revenue")))
         return {"day_invoices": state_paths,
                 "daily_sales": _replace_buckets(store, "daily_sales", base, daily, buckets)}
-    _apply_once(store, batch_id, work)
+    _apply_once(store, batch_id, work, checkpoint)
 
 
-def customer_totals_batch(store: Warehouse, lines: DataFrame, batch_id: int) -> None:
+def customer_totals_batch(store: Warehouse, lines: DataFrame, batch_id: int, checkpoint: str = "") -> None:
     """Apply one micro-batch of clean lines to the customer records (touched customer buckets only)."""
     def work(base: int) -> dict[str, list[str]]:
         first = F.min(F.when(F.col("Country").isNotNull(), F.struct("row_seq", "Country")))
@@ -231,11 +245,14 @@ def customer_totals_batch(store: Warehouse, lines: DataFrame, batch_id: int) ->
                      .withColumn("bucket", _bucket_of(F.col("customer_id"))))
         return {"customer_invoices": state_paths,
                 "customers": _replace_buckets(store, "customers", base, customers, buckets)}
-    _apply_once(store, batch_id, work)
+    _apply_once(store, batch_id, work, checkpoint)
 
 
 def _start_upserts(lines: DataFrame, apply, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    writer = (lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir))
+    def run(batch: DataFrame, batch_id: int) -> None:
+        apply(batch, batch_id, _checkpoint_id(batch.sparkSession, checkpoint_dir))
+
+    writer = (lines.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -244,7 +261,7 @@ def start_daily_sales(raw: DataFrame, store_root: str, checkpoint_dir: str,
                       available_now: bool = True) -> tuple[StreamingQuery, Warehouse]:
     """Keep daily invoice, customer and revenue totals of the arriving clean lines."""
     store = Warehouse.open_or_create(raw.sparkSession, store_root, schemas=DAILY_TABLES)
-    query = _start_upserts(clean_line_stream(raw), lambda df, bid: daily_sales_batch(store, df, bid),
+    query = _start_upserts(clean_line_stream(raw), lambda df, bid, ckpt: daily_sales_batch(store, df, bid, ckpt),
                            checkpoint_dir, available_now)
     return query, store
 
@@ -253,7 +270,7 @@ def start_customer_totals(raw: DataFrame, store_root: str, checkpoint_dir: str,
                           available_now: bool = True) -> tuple[StreamingQuery, Warehouse]:
     """Maintain customer records from the arriving clean lines, upserting touched customers."""
     store = Warehouse.open_or_create(raw.sparkSession, store_root, schemas=CUSTOMER_TABLES)
-    query = _start_upserts(clean_line_stream(raw), lambda df, bid: customer_totals_batch(store, df, bid),
+    query = _start_upserts(clean_line_stream(raw), lambda df, bid, ckpt: customer_totals_batch(store, df, bid, ckpt),
                            checkpoint_dir, available_now)
     return query, store
 
@@ -269,7 +286,8 @@ def daily_sales_table(store: Warehouse) -> DataFrame:
 # landing stream; sinks, stores and checkpoints go under the shared folder.
 
 def _lines_source(spark: SparkSession, folder: str) -> DataFrame:
-    return raw_line_stream(spark, folder, "invoice_lines*.parquet")
+    # The table is one file or a folder of part files; the path matches either.
+    return raw_line_stream(spark, f"{folder.rstrip('/')}/invoice_lines*.parquet")
 
 
 def stream_clean_lines_from_folder(spark: SparkSession, folder: str) -> DataFrame:
