@@ -150,7 +150,9 @@ def test_monetary_bins_in_cents_and_null_measure(spark):
         "customer_id string, recency long, frequency long, monetary long")
     rows = {r.customer_id: r for r in rfm.score_measures(measures, rfm.exact_edges(measures)).collect()}
     assert rows["a"].recency_score is None and rows["a"].segment is None and rows["a"].rfm_score is None
-    assert rows["a"].frequency_score == 1
+    # Without one of the measures a customer has no score at all; the others are scored as before.
+    assert rows["a"].frequency_score is None and rows["a"].monetary_score is None
+    assert rows["b"].frequency_score == 2
 
 
 def test_segment_rules_cover_all_triples(spark):
