@@ -118,7 +118,7 @@ def score_quality(docs: DataFrame, examples: DataFrame) -> DataFrame:
     rows = examples.select(F.col("text").cast("binary"), "label").collect()
     texts, labels = [bytes(r.text or b"") for r in rows], np.array([r.label for r in rows], float)
     share = float(labels.mean()) if len(labels) else 0.5
-    shared = docs.sparkSession.sparkContext.broadcast(train(texts, labels) if 0 < share < 1 else None)
+    shared = docs.sparkSession.sparkContext.broadcast(train(texts, labels) if len(set(labels)) == 2 else None)
 
     def run(batches):
         for batch in batches:

@@ -28,11 +28,13 @@ from tillroll.llm.labelled import fit_logistic, labelled_sample, outside_fold, s
 from tillroll.sources.tables import read_parquet_table
 
 WORD = re.compile(r"[^\W\d_]+")
-BEGINNINGS = (4, 5)
+BEGINNINGS = (4, 5, 6, 7)
 # The most examples that are indexed and the most terms they are told apart by.
 EXAMPLES, TERMS = 20_000, 4000
+# How telling a term must be: chance makes one in 3,000 so telling.
+LEAST_EVIDENCE = 8.0
 RANGE = 1024
-NEIGHBOURS = 15
+NEIGHBOURS = 40
 PRIOR_WEIGHT = 0.5
 
 
@@ -45,17 +47,18 @@ def word_counts(text: str | None) -> Counter:
 
 
 class Vocabulary:
-    """Term ids and weights; what a word stands for is looked up once per task."""
+    """Term ids and weights. Most words are passed over by their first letters."""
 
     def __init__(self, terms: dict[str, int], idf: np.ndarray):
         self.terms, self.idf = terms, idf
+        self.openings = {t.rstrip("-")[:BEGINNINGS[0]] for t in terms}
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Term ids and weights of a text, scaled to length 1."""
         found: dict[int, int] = defaultdict(int)
         terms = self.terms
         for word, n in word_counts(text).items():
-            if word in terms or word[:4] + "-" in terms or word[:5] + "-" in terms:
+            if word[:BEGINNINGS[0]] in self.openings:
                 for term in forms(word):
                     if term in terms:
                         found[terms[term]] += n
@@ -109,7 +112,7 @@ class Index:
         return float((cosines @ self.labels[places] + PRIOR_WEIGHT * share) / (cosines.sum() + PRIOR_WEIGHT))
 
 
-def _telling_terms(examples: DataFrame, share: float, total: int) -> list[str]:
+def _telling_terms(examples: DataFrame, share: float) -> list[str]:
     """Terms that occur in toxic examples far more often than by chance."""
     def count(batches):
         toxic, clean = Counter(), Counter()
@@ -123,10 +126,13 @@ def _telling_terms(examples: DataFrame, share: float, total: int) -> list[str]:
 
     counts = examples.select("text", "label").mapInArrow(count, "term string, toxic bigint, clean bigint").groupBy(
         "term").agg(F.sum("toxic").alias("toxic"), (F.sum("toxic") + F.sum("clean")).alias("all"))
-    surprise = (F.col("toxic") - F.col("all") * share) / F.sqrt(F.col("all") * share * (1 - share))
-    telling = counts.withColumn("surprise", surprise).where(
-        (F.col("toxic") >= 3) & (F.col("toxic") > F.col("all") * (1 + 2 * share) / 3) & (F.col("surprise") > 4))
-    return [r.term for r in telling.orderBy(F.desc("surprise"), "term").limit(TERMS).collect()]
+    toxic, clean = F.col("toxic"), F.col("all") - F.col("toxic")
+    # Chance puts a term in so many toxic examples with a probability of at most exp(-evidence).
+    evidence = toxic * F.log(toxic / (F.col("all") * share)) + F.when(
+        clean > 0, clean * F.log(clean / (F.col("all") * (1 - share)))).otherwise(0.0)
+    telling = counts.where(toxic > F.col("all") * (1 + 2 * share) / 3).withColumn("evidence", evidence).where(
+        F.col("evidence") > LEAST_EVIDENCE)
+    return [r.term for r in telling.orderBy(F.desc("evidence"), "term").limit(TERMS).collect()]
 
 
 def _document_counts(docs: DataFrame, terms: dict[str, int]) -> np.ndarray:
@@ -158,7 +164,7 @@ def score_toxicity(docs: DataFrame, examples: DataFrame) -> DataFrame:
     docs = docs.drop("score", "evidence").withColumn("text", F.col("text").cast("string"))
     total, toxic = examples.agg(F.count("label"), F.sum("label")).first()
     share = (toxic or 0) / total if total else 0.0
-    terms = {t: i for i, t in enumerate(_telling_terms(examples, share, total) if 0 < share < 1 else [])}
+    terms = {t: i for i, t in enumerate(_telling_terms(examples, share) if 0 < share < 1 else [])}
     idf = np.log((1 + docs.count()) / (1 + _document_counts(docs, terms))) + 1 if terms else np.empty(0)
     vocabulary = Vocabulary(terms, idf)
 
