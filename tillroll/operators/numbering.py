@@ -34,3 +34,22 @@ def number_within(df: DataFrame, group: str, order: str, name: str, shift: int =
     return (numbered.join(offsets, cond)
             .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_chunk", "_local", "_offset", "_g", "_c"))
+
+
+def rank_from_highest(df: DataFrame, value: str, name: str) -> DataFrame:
+    """``df`` with ``name`` = 1 + number of rows with a higher ``value``; NULL where the value is.
+
+    Equal values are counted before they are ranked, and values are ranked
+    within narrow ranges (about a thousandth apart) that are then offset by
+    the rows above, so no task sorts the whole table.
+    """
+    v = F.col(value)
+    counts = (df.filter(v.isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_range", F.floor(F.signum(v) * F.log1p(F.abs(v)) * 1024)))
+    higher = Window.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.groupBy("_range").agg(F.sum("_n").alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(higher), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_range").orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (counts.withColumn("_local", F.coalesce(F.sum("_n").over(inside), F.lit(0))).join(offsets, "_range")
+             .select(value, (F.col("_offset") + F.col("_local") + 1).alias(name)))
+    return df.join(ranks, value, "left")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import catalog, cleaning, entities, quality, reports, rfm
+from tillroll.operators import catalog, cleaning, entities, lifetime, maintenance, quality, reports, rfm
 from tillroll.sources.staging import stage_table
 from tillroll.sources.tables import read_lines, read_stored
 
@@ -32,6 +32,11 @@ def _categorized(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.categorize(_clean(spark, folder))
 
 
+def _staged_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Categorized clean lines written once, for queries that read them several times."""
+    return stage_table(_categorized(spark, folder), "clean-lines")
+
+
 # Cleaning and the batch entities.
 
 def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,11 +84,11 @@ def merge_split_invoices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    return entities.build_order_items(_clean(spark, folder))
+    return entities.build_order_items(stage_table(_clean(spark, folder), "clean-lines"))
 
 
 def normalize(spark: SparkSession, folder: str) -> DataFrame:
-    return entities.batch_summary(entities.normalize(_categorized(spark, folder)))
+    return entities.batch_summary(entities.normalize(_staged_lines(spark, folder)))
 
 
 def split_invoice_loss(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,12 +148,12 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_columns(spark: SparkSession, folder: str) -> DataFrame:
-    batch = entities.normalize(_categorized(spark, folder))
+    batch = entities.normalize(_staged_lines(spark, folder))
     return quality.check_columns(batch.as_dict())
 
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
-    batch = entities.normalize(_categorized(spark, folder))
+    batch = entities.normalize(_staged_lines(spark, folder))
     return quality.check_unique_keys({
         "customers": (read_stored(spark, folder, "customers"), "customer_id"),
         "products": (read_stored(spark, folder, "products"), "product_id"),
@@ -273,3 +278,19 @@ def category_month_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return reports.basket_size_distribution(read_stored(spark, folder, "order_items"))
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return lifetime.customer_lifetime_value(read_stored(spark, folder, "customers"), AS_OF)
+
+
+def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    return lifetime.segment_migration(read_stored(spark, folder, "orders"))
+
+
+def refresh_lifetime_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer totals after a load, from stored and newly landed orders together."""
+    lines = stage_table(_clean(spark, folder), "clean-lines")
+    customers = maintenance.upsert_customers(read_stored(spark, folder, "customers"), entities.build_customers(lines))
+    orders = maintenance.upsert_orders(read_stored(spark, folder, "orders"), entities.build_orders(lines, "last"))
+    return lifetime.lifetime_totals(customers, orders)
