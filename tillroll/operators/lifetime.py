@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from tillroll.functions.dates import days_between
 from tillroll.functions.money import as_double, to_cents, to_money
 from tillroll.operators import maintenance, rfm
 from tillroll.operators.numbering import rank_from_highest
+from tillroll.parallel import run_all
 from tillroll.sources.staging import stage_table
 
 HORIZON_DAYS = 365
@@ -64,13 +65,18 @@ def segment_migration(orders: DataFrame) -> DataFrame:
         .agg(F.max(day).alias("last_day"), F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("spent")),
         "monthly-orders")
     months = sorted(r.month for r in monthly.select("month").distinct().collect())
-    moves, before = [], None
-    for month in months:
+
+    def segments_after(month: dt.date) -> DataFrame:
         known = (monthly.filter(F.col("month") <= F.lit(month)).groupBy("customer_id")
                  .agg(F.max("last_day").alias("last_purchase_date"), F.sum("n").cast("int").alias("total_purchases"),
                       to_money(F.coalesce(F.sum("spent"), F.lit(0))).alias("total_spent")))
         next_month = (month + dt.timedelta(days=31)).replace(day=1)
-        now = rfm.rfm_segments(known, next_month).select("customer_id", F.col("segment").alias("to_segment"))
+        return rfm.rfm_segments(known, next_month).select("customer_id", F.col("segment").alias("to_segment"))
+
+    scored = run_all({str(month): partial(segments_after, month) for month in months})
+    moves, before = [], None
+    for month in months:
+        now = scored[str(month)]
         earlier = (before.withColumnRenamed("to_segment", "from_segment") if before is not None
                    else now.select("customer_id", F.lit(None).cast("string").alias("from_segment")))
         moves.append(now.join(earlier, "customer_id", "left").groupBy("from_segment", "to_segment")
