@@ -97,3 +97,55 @@ def test_audit_log_is_compacted(spark, sf001):
     assert log.count() == before + len(ids)
     assert log.select("log_id").distinct().count() == log.count()
     assert len(wh.snapshot()["data_processing_log"]) == 1
+
+
+def _two_file_warehouse(spark):
+    """A warehouse whose orders stand in two files, o1 to o4 and o5 to o8."""
+    wh = Warehouse.open_or_create(spark, fresh_dir(spark, "wh test"))
+    halves = [spark.range(a, b).selectExpr("concat('o', id) AS order_id", "'c1' AS customer_id",
+                                           "timestamp'2024-01-01' AS order_date", "'Xland' AS country",
+                                           "id AS total_amount").coalesce(1) for a, b in ((1, 5), (5, 9))]
+    wh.commit({"orders": [wh.stage("orders", half) for half in halves]}, wh.version())
+    return wh, halves[0]
+
+
+def test_change_leaves_files_without_its_keys(spark):
+    wh, half = _two_file_warehouse(spark)
+    second = wh.snapshot()["orders"][1]
+    resent = half.where("order_id = 'o2'").withColumn("total_amount", F.lit(90))
+    after = load.apply_change(wh, "orders", resent)
+    assert {r.order_id: int(r.total_amount) for r in after.collect()} == {
+        "o1": 1, "o2": 90, "o3": 3, "o4": 4, "o5": 5, "o6": 6, "o7": 7, "o8": 8}
+    assert [path.startswith(second + "/") for path in wh.snapshot()["orders"]] == [True, False]
+    load.apply_change(wh, "orders", resent.withColumn("order_id", F.lit("o9")))
+    assert wh.table("orders").count() == 9
+    assert len(wh.unused_folders(1)) == 1 and wh.unused_folders(10) == []
+    load.compact_table(wh, "orders")
+    assert wh.table("orders").count() == 9 and len(wh.unused_folders(1)) == 4
+
+
+def test_views_show_rows_of_later_loads(spark):
+    from tillroll.plans.views import follow_warehouse
+    wh, half = _two_file_warehouse(spark)
+    follow_warehouse(wh, "2024-01-02")
+    assert spark.table("vw_country_sales").count() == 1
+    load.apply_change(wh, "orders", half.where("order_id = 'o1'").withColumn("country", F.lit("Yland")))
+    assert {r.country for r in spark.table("vw_country_sales").collect()} == {"Xland", "Yland"}
+
+
+def test_failed_write_is_logged(spark, sf001, monkeypatch):
+    import pytest
+    wh = from_table_folder(spark, fresh_dir(spark, "wh-test"), sf001)
+    before, stage = wh.table("data_processing_log").count(), wh.stage
+
+    def broken(name, df):
+        if name == "orders":
+            raise OSError("made up for the test")
+        return stage(name, df)
+
+    monkeypatch.setattr(wh, "stage", broken)
+    with pytest.raises(OSError):
+        load.load_batch(wh, _valid_batch(spark, sf001))
+    log = wh.table("data_processing_log")
+    assert log.count() == before + 1
+    assert log.orderBy(F.desc("log_id")).first().status == "FAILED"

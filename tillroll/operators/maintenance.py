@@ -1,9 +1,10 @@
 """Keyed maintenance of warehouse tables: upserts, item replacement, batch validation.
 
-Parquet tables cannot be updated in place, so each operation computes the
-whole merged table as a DataFrame: the stored rows whose key is not in the
-batch (an anti-join), plus the batch rows. The caller writes the result to a
-new location and publishes it with a warehouse commit.
+Parquet tables cannot be updated in place, so each operation merges as a
+DataFrame: the stored rows whose key is not in the batch (an anti-join), plus
+the batch rows. The stored rows may be a whole table or only those of the files
+that hold a key of the batch. The caller writes the result to a new location
+and publishes it with a warehouse commit.
 """
 
 from __future__ import annotations
@@ -41,18 +42,20 @@ def upsert_orders(target: DataFrame, batch: DataFrame) -> DataFrame:
     return upsert(conform(target, ORDERS), conform(batch, ORDERS), "order_id")
 
 
-def replace_order_items(target: DataFrame, batch_orders: DataFrame, batch_items: DataFrame) -> DataFrame:
+def replace_order_items(target: DataFrame, batch_orders: DataFrame, batch_items: DataFrame,
+                        last_id: int | None = None) -> DataFrame:
     """Replace the stored items of every batch order by the batch's items.
 
     Items of other orders keep their rows and ids. New items get ids above
-    the largest stored id: ``monotonically_increasing_id`` is unique per row
+    ``last_id`` (default: the largest id in ``target``): ``monotonically_increasing_id`` is unique per row
     and, over a materialized input, stable across task retries. Pass a
     checkpointed or written ``batch_items``.
     """
     target = conform(target, ORDER_ITEMS)
     kept = target.join(batch_orders.select("order_id").filter(F.col("order_id").isNotNull()).distinct(),
                        "order_id", "left_anti")
-    base = F.coalesce(target.agg(F.max("order_item_id")).scalar(), F.lit(0).cast("long"))
+    largest = target.agg(F.max("order_item_id")).scalar() if last_id is None else F.lit(last_id)
+    base = F.coalesce(largest, F.lit(0)).cast("long")
     new = batch_items.withColumn("order_item_id", base + F.monotonically_increasing_id() + 1)
     return conform(kept, ORDER_ITEMS).unionByName(conform(new, ORDER_ITEMS))
 

@@ -21,13 +21,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import catalog, cleaning, entities, maintenance, quality, reports, rfm
+from tillroll.operators import catalog, cleaning, entities, quality, reports, rfm
 from tillroll import parallel
 from tillroll.plans import load as loading
 from tillroll.plans import views
 from tillroll.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SEGMENTS
 from tillroll.session import fresh_dir
 from tillroll.sources import csv_files
+from tillroll.sources.staging import stage_table
 from tillroll.sources.tables import read_lines
 from tillroll.sources.warehouse import Warehouse, from_table_folder
 
@@ -188,7 +189,7 @@ def run_all_steps(warehouse: Warehouse, raw: DataFrame, out_dir: str, steps=STEP
     for seq, step in enumerate(asked, start=1):
         if step == "setup":
             tables = warehouse.tables()
-            views.publish_views(spark, tables, as_of)
+            views.follow_warehouse(warehouse, as_of)
             loading.append_run_marker(warehouse)
             counts = quality.table_counts({t: tables[t] for t in ("customers", "products", "orders")})
             populated = bool(counts.select("populated").first()[0])
@@ -256,36 +257,24 @@ def refresh_segments_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.table("customer_segments", version)
 
 
-def _merged_written(spark: SparkSession, name: str, merged: DataFrame) -> DataFrame:
-    """Write a merged table to a new location and read it back."""
-    path = f"{fresh_dir(spark, 'merged')}/{name}"
-    merged.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def upsert_customers_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _fresh_warehouse(spark, folder)
-    merged = maintenance.upsert_customers(wh.table("customers"), entities.build_customers(_lines(spark, folder)))
-    return _merged_written(spark, "customers", merged)
+    customers = stage_table(entities.build_customers(_lines(spark, folder)), "customers")
+    return loading.apply_change(_fresh_warehouse(spark, folder), "customers", customers)
 
 
 def upsert_products_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _fresh_warehouse(spark, folder)
-    merged = maintenance.upsert_products(wh.table("products"), entities.build_products(_lines(spark, folder)))
-    return _merged_written(spark, "products", merged)
+    products = stage_table(entities.build_products(_lines(spark, folder)), "products")
+    return loading.apply_change(_fresh_warehouse(spark, folder), "products", products)
 
 
 def upsert_orders_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _fresh_warehouse(spark, folder)
-    merged = maintenance.upsert_orders(wh.table("orders"), entities.build_orders(_lines(spark, folder), "last"))
-    return _merged_written(spark, "orders", merged)
+    orders = stage_table(entities.build_orders(_lines(spark, folder), "last"), "orders")
+    return loading.apply_change(_fresh_warehouse(spark, folder), "orders", orders)
 
 
 def replace_order_items_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _fresh_warehouse(spark, folder)
     with loading.cached_batch(_lines(spark, folder)) as (batch, _):
-        merged = maintenance.replace_order_items(wh.table("order_items"), batch.orders, batch.order_items)
-        return _merged_written(spark, "order_items", merged)
+        return loading.apply_change(_fresh_warehouse(spark, folder), "order_items", batch.order_items, batch.orders)
 
 
 def export_entities_from_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,7 +295,7 @@ def export_reports_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_views_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return views.publish_views(spark, _fresh_warehouse(spark, folder).tables(), AS_OF)
+    return views.follow_warehouse(_fresh_warehouse(spark, folder), AS_OF)
 
 
 # Parameters of the scheduled country extract: one country's orders over the

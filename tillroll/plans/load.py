@@ -1,10 +1,10 @@
 """Loading a batch into the warehouse, all or nothing, with an audit row.
 
-The batch entities are materialized first, then the merged tables are
-computed, validated, written to new folders and published by a single
-warehouse commit. A batch with any violating row changes nothing. Every
-attempt appends one row to the data_processing_log table, failed ones
-included, in a commit of its own.
+The batch entities are materialized first and validated against the merged
+tables. Then the stored files that hold a key of the batch are rewritten with
+its rows, and one warehouse commit publishes them beside the untouched files. A
+batch with any violating row changes nothing. Every attempt appends one row to
+the data_processing_log table, failed ones included, in a commit of its own.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ from tillroll.schemas import LOAD_LOG
 from tillroll.sources.staging import stage_table
 from tillroll.sources.warehouse import CommitConflict, Warehouse
 
-LOADED_TABLES = ("customers", "products", "orders", "order_items")
+# Loaded table -> the key by which a batch replaces its rows.
+REPLACED_BY = {"customers": "customer_id", "products": "product_id", "orders": "order_id", "order_items": "order_id"}
+LOADED_TABLES = tuple(REPLACED_BY)
 
 
 @dataclass(frozen=True)
@@ -99,6 +101,43 @@ def merged_tables(warehouse: Warehouse, batch: Batch, base: int) -> dict[str, Da
     }
 
 
+def stage_change(warehouse: Warehouse, name: str, batch: DataFrame, base: int,
+                 batch_orders: DataFrame | None = None) -> list[str]:
+    """Write table ``name`` of version ``base`` with ``batch`` applied; return its files, not yet published.
+
+    Only files that hold a key of the batch are written anew, so a load of new
+    orders adds files and leaves the stored ones alone. Order items are
+    replaced for all of ``batch_orders``.
+    """
+    key = REPLACED_BY[name]
+    touched, kept = warehouse.split_files(name, (batch if batch_orders is None else batch_orders).select(key), base)
+    rows = warehouse.read(name, touched)
+    if name == "order_items":
+        last_id = warehouse.table(name, base).agg(F.max("order_item_id")).first()[0] or 0
+        merged = maintenance.replace_order_items(rows, batch_orders, batch, last_id)
+    else:
+        merged = getattr(maintenance, f"upsert_{name}")(rows, batch)
+    return [*kept, warehouse.stage(name, merged)]
+
+
+def apply_change(warehouse: Warehouse, name: str, batch: DataFrame, batch_orders: DataFrame | None = None) -> DataFrame:
+    """Apply ``batch`` to one table in a commit of its own, without validation; return the table."""
+    base = warehouse.version()
+    version = warehouse.commit({name: stage_change(warehouse, name, batch, base, batch_orders)}, base, name)
+    return warehouse.table(name, version)
+
+
+def compact_table(warehouse: Warehouse, name: str) -> int:
+    """Rewrite a loaded table in the order of its key; returns the new version.
+
+    Loads add files. Joined and sorted, few of them hold the keys of a later
+    batch.
+    """
+    base = warehouse.version()
+    ordered = warehouse.table(name, base).orderBy(REPLACED_BY[name])
+    return warehouse.commit({name: [warehouse.stage(name, ordered)]}, base, "compact")
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now().replace(tzinfo=None)
 
@@ -151,8 +190,10 @@ def load_batch(warehouse: Warehouse, batch: Batch, process_name: str = "data_loa
     version = base
     if violations == 0:
         try:
-            staged = parallel.run_all({name: (lambda name=name: [warehouse.stage(name, merged[name])])
-                                         for name in LOADED_TABLES})
+            entities = batch.as_dict()
+            staged = parallel.run_all({name: (lambda name=name: stage_change(
+                warehouse, name, entities[name], base, batch.orders if name == "order_items" else None))
+                for name in LOADED_TABLES})
             version = warehouse.commit(staged, base, "load")
         except CommitConflict as exc:
             error = str(exc)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import reports
+from tillroll.sources.warehouse import Warehouse
 
 # View name -> the report it shows.
 VIEW_NAMES = (
@@ -68,6 +69,24 @@ def publish_views(spark: SparkSession, tables: dict[str, DataFrame], as_of: dt.d
     return out
 
 
+def follow_warehouse(warehouse: Warehouse, as_of: dt.date | str | None = None, scope: str = "session") -> DataFrame:
+    """Publish the report views and renew them after each commit made through ``warehouse``.
+
+    So a view queried after a load shows the new rows. After commits of another
+    application, call this again. Without a date, views measure from the day of
+    the last change. Returns (view_name, num_rows) as of now.
+    """
+    def publish() -> DataFrame:
+        return publish_views(warehouse.spark, warehouse.tables(), as_of or dt.date.today(), scope)
+
+    def renew(changed: set[str]) -> None:
+        if changed != {"data_processing_log"}:
+            publish()
+
+    warehouse.after_commit[:] = [renew]
+    return publish()
+
+
 def sql_query(spark: SparkSession, text: str, params: dict | None = None) -> DataFrame:
     """Run SQL with named parameters (``:name``) bound as values, never pasted into the text."""
     return spark.sql(text, args=params or {})

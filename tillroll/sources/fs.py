@@ -7,6 +7,9 @@ metadata files go through here; data is always written by Spark.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -60,3 +63,8 @@ def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified form of ``path`` (with its scheme)."""
     fs, p = _fs_and_path(spark, path)
     return str(fs.makeQualified(p).toString())
+
+
+def plain_path(uri: str) -> str:
+    """A file's path as ``qualify`` writes it, from the escaped form in which Spark reports input files."""
+    return re.sub(r"^(\w+:)//(?=/)", r"\1", unquote(uri))

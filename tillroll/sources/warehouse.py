@@ -9,15 +9,21 @@ folders behind, and rerunning it starts from the last commit. Commit files
 are created only if absent, so on a file system with atomic exclusive
 create (HDFS) only one of two concurrent writers can publish a given
 version; elsewhere, keep one writer per warehouse. Nothing is ever
-overwritten or deleted.
+overwritten or deleted; ``unused_folders`` lists what may go.
+
+A commit may name single files, so a change rewrites only the files that hold
+a changed key and keeps the others where they are.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.schemas import WAREHOUSE, conform
 from tillroll.sources import fs
@@ -35,8 +41,9 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, schemas: dict | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = fs.qualify(spark, root.rstrip("/"))
         self.schemas = schemas or WAREHOUSE
+        self.after_commit: list[Callable[[set[str]], None]] = []  # called with the names of the changed tables
 
     # Reading.
     def versions(self) -> list[int]:
@@ -63,11 +70,33 @@ class Warehouse:
         return json.loads(fs.read_text(self.spark, self._commit_path(v)))
 
     def table(self, name: str, version: int | None = None) -> DataFrame:
+        return self.read(name, self.snapshot(version).get(name, []))
+
+    def read(self, name: str, paths: list[str]) -> DataFrame:
+        """Rows of table ``name`` that stand in ``paths``."""
         schema = self.schemas[name][0]
-        paths = self.snapshot(version).get(name, [])
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return conform(self.spark.read.parquet(*paths), schema)
+        parts = [conform(part, schema) for part in self._parts(paths)]
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], schema)
+
+    def _parts(self, paths: list[str]) -> list[DataFrame]:
+        """Files written here and files taken over from elsewhere, whose column types may differ."""
+        own = [p for p in paths if p.startswith(f"{self.root}/")]
+        return [self.spark.read.parquet(*part) for part in (own, [p for p in paths if p not in set(own)]) if part]
+
+    def split_files(self, name: str, keys: DataFrame, version: int) -> tuple[list[str], list[str]]:
+        """Files of table ``name`` with and without any key of ``keys`` (one column, named as in the table).
+
+        Only the key column is read. The lists are as long as the table has
+        files, like those that Spark itself keeps to plan a scan.
+        """
+        key = keys.columns[0]
+        touched, files = set(), set()
+        for part in self._parts(self.snapshot(version).get(name, [])):
+            files.update(map(fs.plain_path, part.inputFiles()))
+            placed = part.select(key, F.col("_metadata.file_path").alias("file"))
+            touched.update(fs.plain_path(r["file"]) for r in placed.join(keys, key, "left_semi")
+                           .select("file").distinct().collect())
+        return sorted(touched), sorted(files - touched)
 
     def tables(self, version: int | None = None) -> dict[str, DataFrame]:
         v = self.version() if version is None else version
@@ -90,8 +119,25 @@ class Warehouse:
                            "meta": meta or {}}, indent=1)
         if not fs.create_new(self.spark, self._commit_path(new), body):
             raise CommitConflict(f"warehouse version {new} at {self.root} was published by another writer")
+        for listener in self.after_commit:
+            listener(set(changes))
         return new
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """Data folders that none of the last ``keep_versions`` versions reads.
+
+        They can be deleted while no load is running; a running load's new
+        folders are listed too, as no version names them yet.
+        """
+        if keep_versions < 1:
+            raise ValueError("keep_versions must be at least 1")
+        used = {path for v in self.versions()[-keep_versions:] for paths in self.snapshot(v).values() for path in paths}
+        depth = self.root.count("/") + 4  # root/data/table/folder
+        used_folders = {"/".join(path.split("/")[:depth]) for path in used}
+        folders = [f"{self.root}/data/{name}/{folder}" for name in self.schemas
+                   for folder in fs.list_names(self.spark, f"{self.root}/data/{name}")]
+        return sorted(set(folders) - used_folders)
+
     def _commit_path(self, v: int) -> str:
         return f"{self.root}/{_COMMITS}/{v:020d}.json"
 
@@ -101,7 +147,8 @@ class Warehouse:
         """Open the warehouse at ``root``; create version 0 from ``initial`` locations if none.
 
         Tables missing from ``initial`` start empty. The initial locations are
-        only read, never written.
+        only read, never written; their files must hold all columns, so none
+        may be partitioned by folder.
         """
         wh = cls(spark, root, schemas)
         if wh.version() is None:
