@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import catalog, cleaning, entities, lifetime, maintenance, quality, reports, rfm
+from tillroll.operators import (baskets, cancellations, catalog, cleaning, entities, lifetime, maintenance, quality,
+                                reports, rfm)
 from tillroll.sources.staging import stage_table
 from tillroll.sources.tables import read_lines, read_stored
 
@@ -294,3 +295,11 @@ def refresh_lifetime_totals(spark: SparkSession, folder: str) -> DataFrame:
     customers = maintenance.upsert_customers(read_stored(spark, folder, "customers"), entities.build_customers(lines))
     orders = maintenance.upsert_orders(read_stored(spark, folder, "orders"), entities.build_orders(lines, "last"))
     return lifetime.lifetime_totals(customers, orders)
+
+
+def match_cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    return cancellations.match_cancellations(_typed(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.products_bought_together(read_stored(spark, folder, "order_items"))
