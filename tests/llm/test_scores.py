@@ -22,8 +22,7 @@ def test_held_out_accuracy(spark, scored, label, least):
     assert np.mean([r.predicted == r[label] for r in out]) >= least
 
 
-def test_nearest_examples_equal_scoring_all(monkeypatch):
-    monkeypatch.setattr(toxicity, "RANGE", 16)
+def test_nearest_examples_equal_scoring_all():
     rng = np.random.default_rng(3)
     dense = rng.random((200, 30)) * (rng.random((200, 30)) < 0.15)
     dense /= np.maximum(1e-12, np.linalg.norm(dense, axis=1))[:, None]
@@ -35,6 +34,18 @@ def test_nearest_examples_equal_scoring_all(monkeypatch):
         assert cosines == pytest.approx(expected)
 
 
+def test_copy_of_an_example_with_a_rare_insult_is_toxic(spark):
+    # Made-up words; "plonker" and "wazzock" stand for insults, the second one in a single example.
+    text = lambda i: " ".join(f"w{chr(97 + i * k % 23)}{chr(97 + (i + k) % 19)}" for k in range(1, 12))
+    rows = [(i, text(i) + (" plonker" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(90)]
+    rare = "you wazzock never again bring soup"
+    examples = spark.createDataFrame([*rows, (90, rare, 1)], "doc_id long, text string, label int")
+    docs = spark.createDataFrame([(100, rare), (101, text(1))], "doc_id long, text string")
+    scored = {r.doc_id: r for r in toxicity.score_toxicity(docs, examples).collect()}
+    assert scored[100].score > 0.5 > scored[101].score
+    assert scored[100].evidence[0] == 90
+
+
 def test_chunks_cover_whole_texts():
     for n in (0, 1, 6, 255, 256, 257, 506, 507, 5000):
         text = bytes(1 + i % 255 for i in range(n))

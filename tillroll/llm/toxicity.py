@@ -1,16 +1,17 @@
 """Scoring the toxicity of documents by their nearest labelled examples.
 
-Terms are words and word beginnings. Those that stand out in toxic examples
-form the vocabulary; their weights are TF-IDF with document counts over all
-documents. The examples are indexed by term, in ranges of examples with the
-highest weight of each term per range. A document visits ranges by falling
-upper bound of their cosines until none can hold a nearer example, so the
-nearest examples are exact. Their votes, weighted by cosine and calibrated on
-the examples themselves, give the score; the nearest ones are its evidence.
-
-Edge cases: a null or empty text, like one without any vocabulary term, has no
-neighbours and gets the calibrated score of such texts; without examples of
-both labels every text scores their share (0 without examples).
+A text is compared by all its words, and by the word beginnings that stand out
+in toxic examples. Weights are TF-IDF with document counts over all documents;
+terms that stand out in toxic examples weigh several times as much, so an
+insult counts in a long text, while a text with an unknown insult still finds
+the examples that it resembles otherwise. Every example is indexed by all its
+terms, and a document is compared with each example that shares one, so the
+nearest examples are exact. Their votes, weighted by closeness and calibrated
+on the examples themselves, give the score; the nearest ones are its evidence.
+
+Edge cases: a null or empty text, like one that shares no word with an example,
+has no neighbours and gets the calibrated score of such texts; without examples
+of both labels every text scores their share (0 without examples).
 """
 
 from __future__ import annotations
@@ -29,13 +30,15 @@ from tillroll.sources.tables import read_parquet_table
 
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6, 7)
-# The most examples that are indexed and the most terms they are told apart by.
-EXAMPLES, TERMS = 20_000, 4000
-# How telling a term must be: chance makes one in 3,000 so telling.
+# The most examples that are indexed.
+EXAMPLES = 20_000
+# How telling a term must be to weigh more: chance makes one in 3,000 so telling.
 LEAST_EVIDENCE = 8.0
-RANGE = 1024
+TELLING_WEIGHT = 4
 NEIGHBOURS = 40
-PRIOR_WEIGHT = 0.5
+# Votes weigh by this power of the cosine, so that a copy of an example outvotes many distant ones.
+CLOSENESS = 3
+PRIOR_WEIGHT = 0.05
 
 
 def forms(word: str) -> list[str]:
@@ -47,73 +50,74 @@ def word_counts(text: str | None) -> Counter:
 
 
 class Vocabulary:
-    """Term ids and weights. Most words are passed over by their first letters."""
+    """Term ids and weights; ``unseen`` is the weight of words that no example has."""
 
-    def __init__(self, terms: dict[str, int], idf: np.ndarray):
-        self.terms, self.idf = terms, idf
-        self.openings = {t.rstrip("-")[:BEGINNINGS[0]] for t in terms}
+    def __init__(self, terms: dict[str, int], weights: np.ndarray, unseen: float = 1.0):
+        self.terms, self.weights, self.unseen = terms, weights, unseen
+        self.openings = {t[:BEGINNINGS[0]] for t in terms if t.endswith("-")}
 
-    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Term ids and weights of a text, scaled to length 1."""
-        found: dict[int, int] = defaultdict(int)
-        terms = self.terms
+    def count(self, text: str | None) -> tuple[dict[int, int], list[int]]:
+        """How often each known term occurs in a text, and each unseen word."""
+        found, unseen, terms = defaultdict(int), [], self.terms
         for word, n in word_counts(text).items():
+            if word in terms:
+                found[terms[word]] += n
+            else:
+                unseen.append(n)
             if word[:BEGINNINGS[0]] in self.openings:
-                for term in forms(word):
+                for term in forms(word)[1:]:
                     if term in terms:
                         found[terms[term]] += n
+        return found, unseen
+
+    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and weights of the known terms of a text, whose length with its unseen words is 1."""
+        found, unseen = self.count(text)
         ids = np.fromiter(found.keys(), np.int64, len(found))
-        weights = (1 + np.log(np.fromiter(found.values(), float, len(found)))) * self.idf[ids]
-        return ids, weights / max(1e-12, float(np.sqrt((weights ** 2).sum())))
+        weights = (1 + np.log(np.fromiter(found.values(), float, len(found)))) * self.weights[ids]
+        others = (1 + np.log(np.array(unseen, float))) * self.unseen
+        return ids, weights / max(1e-12, float(np.sqrt((weights ** 2).sum() + (others ** 2).sum())))
 
 
 class Index:
-    """Labelled examples by term, with the highest weight of each term in each range of examples."""
+    """Labelled examples by term."""
 
     def __init__(self, examples: list[tuple[int, int, np.ndarray, np.ndarray]], terms: int):
-        # Examples with the same heaviest term stand together, which keeps the bounds of other ranges low.
-        examples = sorted((e for e in examples if len(e[2])), key=lambda e: (e[2][e[3].argmax()], e[0]))
         self.doc_ids = np.array([e[0] for e in examples], np.int64)
         self.labels = np.array([e[1] for e in examples], float)
-        sizes = [len(e[2]) for e in examples]
         term = np.concatenate([np.empty(0, np.int64), *(e[2] for e in examples)])
         weight = np.concatenate([np.empty(0), *(e[3] for e in examples)])
-        example = np.repeat(np.arange(len(examples)), sizes)
-        order = np.lexsort((example, term))
+        example = np.repeat(np.arange(len(examples), dtype=np.int32), [len(e[2]) for e in examples])
+        order = np.argsort(term, kind="stable")
         self.example, self.weight = example[order], weight[order]
-        self.ranges = max(1, -(-len(examples) // RANGE))
-        cell = term[order] * self.ranges + self.example // RANGE
-        self.starts = np.searchsorted(cell, np.arange(terms * self.ranges + 1))
-        self.highest = np.zeros((terms, self.ranges))
-        np.maximum.at(self.highest.reshape(-1), cell, self.weight)
+        self.starts = np.searchsorted(term[order], np.arange(terms + 1))
 
     def nearest(self, ids: np.ndarray, weights: np.ndarray, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the nearest examples, nearest first; ``without`` leaves one doc_id out."""
-        places, cosines = np.empty(0, np.int64), np.empty(0)
-        bounds = weights @ self.highest[ids]
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(cosines) == NEIGHBOURS and bounds[block] < cosines[-1]:
-                break
-            total = np.zeros(RANGE)
-            for term, weight in zip(ids.tolist(), weights.tolist()):
-                a, b = self.starts[term * self.ranges + block:term * self.ranges + block + 2]
-                total[self.example[a:b] - block * RANGE] += weight * self.weight[a:b]
-            near = np.flatnonzero(total)
-            found = near + block * RANGE
-            if without is not None:
-                near, found = near[self.doc_ids[found] != without], found[self.doc_ids[found] != without]
-            places, cosines = np.r_[places, found], np.r_[cosines, total[near]]
-            order = np.lexsort((places, -cosines))[:NEIGHBOURS]
-            places, cosines = places[order], cosines[order]
-        return places, cosines
+        if not len(ids) or not len(self.doc_ids):
+            return np.empty(0, np.int64), np.empty(0)
+        begins, ends = self.starts[ids], self.starts[ids + 1]
+        parts = [slice(a, b) for a, b in zip(begins.tolist(), ends.tolist())]
+        products = np.concatenate([self.weight[p] for p in parts]) * np.repeat(weights, ends - begins)
+        total = np.bincount(np.concatenate([self.example[p] for p in parts]), products, len(self.doc_ids))
+        if without is not None:
+            total[self.doc_ids == without] = 0
+        least = np.partition(total, -NEIGHBOURS)[-NEIGHBOURS] if len(total) > NEIGHBOURS else 0
+        places = np.flatnonzero((total >= least) & (total > 0))
+        places = places[np.lexsort((places, -total[places]))[:NEIGHBOURS]]
+        return places, total[places]
 
     def vote(self, places: np.ndarray, cosines: np.ndarray, share: float) -> float:
-        """Share of toxic examples among the nearest by cosine, drawn towards the overall share."""
-        return float((cosines @ self.labels[places] + PRIOR_WEIGHT * share) / (cosines.sum() + PRIOR_WEIGHT))
+        """Share of toxic examples among the nearest by closeness, drawn towards the overall share."""
+        votes = cosines ** CLOSENESS
+        return float((votes @ self.labels[places] + PRIOR_WEIGHT * share) / (votes.sum() + PRIOR_WEIGHT))
 
 
-def _telling_terms(examples: DataFrame, share: float) -> list[str]:
-    """Terms that occur in toxic examples far more often than by chance."""
+def _terms(examples: DataFrame, share: float) -> pa.Table:
+    """``term``, ``all`` (examples with it) and ``telling``: all words of the examples and the telling beginnings.
+
+    Telling terms occur in toxic examples far more often than by chance.
+    """
     def count(batches):
         toxic, clean = Counter(), Counter()
         for batch in batches:
@@ -130,29 +134,38 @@ def _telling_terms(examples: DataFrame, share: float) -> list[str]:
     # Chance puts a term in so many toxic examples with a probability of at most exp(-evidence).
     evidence = toxic * F.log(toxic / (F.col("all") * share)) + F.when(
         clean > 0, clean * F.log(clean / (F.col("all") * (1 - share)))).otherwise(0.0)
-    telling = counts.where(toxic > F.col("all") * (1 + 2 * share) / 3).withColumn("evidence", evidence).where(
-        F.col("evidence") > LEAST_EVIDENCE)
-    return [r.term for r in telling.orderBy(F.desc("evidence"), "term").limit(TERMS).collect()]
+    telling = (toxic > F.col("all") * (1 + 2 * share) / 3) & (evidence > LEAST_EVIDENCE)
+    return counts.select("term", "all", F.coalesce(telling, F.lit(False)).alias("telling")).where(
+        "telling or not endswith(term, '-')").toArrow().sort_by("term")
 
 
 def _document_counts(docs: DataFrame, terms: dict[str, int]) -> np.ndarray:
     """Number of documents with each term, over all documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(terms, np.ones(len(terms))))
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(terms, np.empty(0)))
 
     def count(batches):
         n = np.zeros(len(terms), np.int64)
         for batch in batches:
             for text in batch.column("text").to_pylist():
-                n[shared.value.vector(text)[0]] += 1
+                n[list(shared.value.count(text)[0])] += 1
         yield pa.RecordBatch.from_pydict({"term": np.flatnonzero(n), "n": n[n > 0]})
 
+    found = docs.select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(len(terms), np.int64)
-    for row in docs.select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(
-            F.sum("n").alias("n")).collect():
-        counts[row.term] = row.n
+    counts[found.column("term").to_numpy()] = found.column("n").to_numpy()
     return counts
 
 
+def _vocabulary(docs: DataFrame, examples: DataFrame, share: float) -> Vocabulary:
+    table = _terms(examples, share)
+    terms = {t: i for i, t in enumerate(table.column("term").to_pylist())}
+    idf = np.log((1 + docs.count()) / (1 + _document_counts(docs, terms))) + 1
+    # Words that no example has are about as rare as those that one has.
+    once = table.column("all").to_numpy() == 1
+    unseen = float(idf[once].mean()) if once.any() else 1.0
+    return Vocabulary(terms, idf * np.where(table.column("telling").to_numpy(), TELLING_WEIGHT, 1), unseen)
+
+
 def score_toxicity(docs: DataFrame, examples: DataFrame) -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``evidence``, the doc_ids of the nearest examples.
 
@@ -164,36 +177,44 @@ def score_toxicity(docs: DataFrame, examples: DataFrame) -> DataFrame:
     docs = docs.drop("score", "evidence").withColumn("text", F.col("text").cast("string"))
     total, toxic = examples.agg(F.count("label"), F.sum("label")).first()
     share = (toxic or 0) / total if total else 0.0
-    terms = {t: i for i, t in enumerate(_telling_terms(examples, share) if 0 < share < 1 else [])}
-    idf = np.log((1 + docs.count()) / (1 + _document_counts(docs, terms))) + 1 if terms else np.empty(0)
-    vocabulary = Vocabulary(terms, idf)
+    vocabulary = _vocabulary(docs, examples, share) if 0 < share < 1 else Vocabulary({}, np.empty(0))
+    context = docs.sparkSession.sparkContext
+    words = context.broadcast(vocabulary)
 
     def vectors(batches):
         for batch in batches:
-            found = [vocabulary.vector(t) for t in batch.column("text").to_pylist()]
+            found = [words.value.vector(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("label"), pa.array([i for i, _ in found], pa.list_(pa.int64())),
                  pa.array([w for _, w in found], pa.list_(pa.float64()))], names=["doc_id", "label", "ids", "weights"])
 
-    rows = examples.select("doc_id", "text", "label").mapInArrow(
-        vectors, "doc_id bigint, label int, ids array<bigint>, weights array<double>").collect() if terms else []
-    known = [(r.doc_id, r.label, np.array(r.ids, np.int64), np.array(r.weights)) for r in rows]
-    index, calibration = Index(known, len(terms)), None
+    known = []
+    if vocabulary.terms:
+        table = examples.select("doc_id", "text", "label").mapInArrow(
+            vectors, "doc_id bigint, label int, ids array<bigint>, weights array<double>").toArrow().sort_by("doc_id")
+        known = [(i, label, ids.values.to_numpy(), weights.values.to_numpy()) for i, label, ids, weights in zip(
+            table.column("doc_id").to_pylist(), table.column("label").to_pylist(), table.column("ids"), table.column("weights"))]
+    index = context.broadcast(Index(known, len(vocabulary.terms)))
+
+    def left_out(batches):
+        for batch in batches:
+            votes = [index.value.vote(*index.value.nearest(*words.value.vector(text), doc_id), share) for doc_id, text in zip(
+                batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays([pa.array(votes, pa.float64()), batch.column("label")], names=["vote", "label"])
+
+    calibration = None
     if known:
-        votes = [index.vote(*index.nearest(ids, weights, doc_id), share) for doc_id, _, ids, weights in known]
-        calibration = fit_logistic(np.array(votes)[:, None], np.array([label for _, label, _, _ in known], float))
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, index, calibration))
+        votes = examples.select("doc_id", "text", "label").mapInArrow(left_out, "vote double, label int").toArrow()
+        calibration = fit_logistic(votes.column("vote").to_numpy()[:, None], votes.column("label").to_numpy().astype(float))
 
     def run(batches):
-        vocabulary, index, calibration = shared.value
         for batch in batches:
-            near = [index.nearest(*vocabulary.vector(t)) if calibration is not None else (np.empty(0, int), np.empty(0))
-                    for t in batch.column("text").to_pylist()]
-            votes = np.array([index.vote(*n, share) for n in near])
+            near = [index.value.nearest(*words.value.vector(t)) for t in batch.column("text").to_pylist()]
+            votes = np.array([index.value.vote(*n, share) for n in near])
             scores = sigmoid(votes * calibration[0] + calibration[1]) if calibration is not None else votes
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(scores, pa.float64()),
-                 pa.array([index.doc_ids[places] for places, _ in near], pa.list_(pa.int64()))],
+                 pa.array([index.value.doc_ids[places] for places, _ in near], pa.list_(pa.int64()))],
                 names=[*batch.schema.names, "score", "evidence"])
 
     schema = StructType([*docs.schema.fields, StructField("score", DoubleType()),
