@@ -45,3 +45,9 @@ def test_equals_brute_force(spark, window, per_shard):
 
 def test_empty_table(spark):
     assert rp.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_shorter_than_a_window(spark):
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, "a few short words")], "doc_id long, text string")
+    out = rp.remove_repeated_passages(docs, window=35).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in out} == {1: (0, 0, ""), 2: (0, 0, ""), 3: (4, 0, "a few short words")}

@@ -82,8 +82,10 @@ class Shard:
 
     def anchor_places(self) -> np.ndarray:
         """The anchor at each place that is the anchor of a window."""
+        if not self.whole.any():
+            return self.phrases[:0]
         named = np.pad(np.where(self.whole, self.anchors, np.uint64(0)), self.span - 1)
-        return self.phrases[sliding(np.maximum, named, self.span) == self.phrases] if len(named) else self.phrases[:0]
+        return self.phrases[sliding(np.maximum, named, self.span) == self.phrases]
 
     def windows(self) -> np.ndarray:
         return combined(self.codes, self.size)
