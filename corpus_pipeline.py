@@ -29,8 +29,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that repeat a run of an earlier document."""
-    kept = line_runs.delete_repeated_lines(docs)
+    """Documents without the lines that repeat a run or a long line of an earlier document."""
+    kept = line_runs.delete_repeated_lines(docs, min_words=line_runs.LONG_LINE_WORDS)
     return kept.withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
 
 

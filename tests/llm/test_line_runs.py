@@ -48,3 +48,13 @@ def test_repeated_rows_and_empty_table(spark):
     out = line_runs.delete_repeated_lines(spark.createDataFrame([(1, "a\nb\nc"), (1, "a\nb\nc"), (2, "a\nb")], schema))
     assert sorted((r.doc_id, r.text) for r in out.collect()) == [(1, "a\nb\nc"), (1, "a\nb\nc"), (2, "")]
     assert line_runs.delete_repeated_lines(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_long_lines_and_documents_of_one_line_are_deleted_alone(spark):
+    long = " ".join(f"w{i}" for i in range(50))
+    texts = {1: f"a\n{long}\nb", 2: f"c\n{long}\nd", 3: "one line", 4: "one line", 5: "e\none line\nf", 6: "", 7: "",
+             8: "g\nshort\nh", 9: "i\nshort\nj"}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    out = line_runs.delete_repeated_lines(docs, min_words=50).collect()
+    assert {r.doc_id: r.text for r in out} == texts | {2: "c\nd", 4: ""}
+    assert {r.doc_id: (r.n_removed, r.copy_of) for r in out if r.n_removed} == {2: (1, 1), 4: (1, 3)}

@@ -6,7 +6,10 @@ the ranks by 2**k lines, the ranks at a place and 2**k lines later give those
 by 2**(k+1) lines. A place whose lines no other place shares is settled and
 leaves, so each doubling sorts what still has a common prefix. The places that
 share a rank are an interval with that common prefix: its first place in order
-of documents keeps the run, and all later copies are deleted.
+of documents keeps the run, and all later copies are deleted. Short lines that
+many documents have stay unless a neighbour repeats with them; a long line, or
+the only line of a document that is the only line of an earlier one too, is
+deleted by itself.
 
 Everything runs as DataFrame operations. Each doubling is written to the shared
 folder, so a lost executor costs one doubling. Lines are told apart by 64-bit
@@ -29,6 +32,8 @@ from tillroll.sources.staging import stage_table
 from tillroll.sources.tables import read_parquet_table
 
 PLACE = ["doc_id", "version", "line"]
+# A repeated line of so many words is a passage of its own.
+LONG_LINE_WORDS = 50
 
 
 def _ranked(places: DataFrame, *by: str) -> DataFrame:
@@ -76,16 +81,38 @@ def deleted_lines(runs: DataFrame) -> DataFrame:
         (-F.max("longest")["nearest"]).alias("copy_of"))
 
 
-def delete_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def _single_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Later copies of long lines and of whole documents of one line, like ``repeated_runs``.
+
+    An empty text is no copy of another.
+    """
+    lines = F.split("text", "\n")
+    single = docs.where("text is not null").select(
+        F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("version"), (F.size(lines) == 1).alias("whole"),
+        F.posexplode(lines).alias("line", "words"))
+    long = F.size(F.split(F.trim("words"), r"\s+")) >= min_words
+    single = single.withColumn("long", long).where("long or (whole and words != '')").select(
+        *PLACE, F.xxhash64("words").alias("id")).distinct()
+    firsts = single.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*PLACE)).alias("first")).where("n > 1")
+    return single.join(firsts, "id").where(F.struct(*PLACE) > F.col("first")).select(*PLACE, F.lit(1).alias("lines"), "first")
+
+
+def delete_repeated_lines(docs: DataFrame, min_lines: int = 2, min_words: int | None = None) -> DataFrame:
     """``docs`` without later copies of runs of at least ``min_lines`` lines (a power of two).
 
+    With ``min_words``, later copies of single lines of at least so many words,
+    and of whole documents of one line, are deleted too.
+
     Adds ``n_lines``, ``n_removed`` and ``copy_of``, the document with the
     first copy of the longest run removed (null: none); they replace columns
     of those names.
     """
     if min_lines < 1 or min_lines & (min_lines - 1):
         raise ValueError("min_lines must be a power of two")
-    gone = deleted_lines(repeated_runs(docs).where(F.col("lines") >= min_lines)).select(
+    runs = repeated_runs(docs).where(F.col("lines") >= min_lines)
+    if min_words is not None:
+        runs = runs.union(_single_lines(docs, min_words))
+    gone = deleted_lines(runs).select(
         F.col("doc_id").alias("gone_id"), F.col("version").alias("gone_version"), "gone", "copy_of")
     docs = docs.drop("gone_id", "gone_version", "gone", "copy_of")
     joined = docs.join(gone, (docs.doc_id == gone.gone_id) & (F.xxhash64(docs.text) == gone.gone_version), "left")
@@ -102,6 +129,7 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines deleted per document because they repeat a run of two or more, with a digest of what stays."""
-    kept = delete_repeated_lines(read_parquet_table(spark, folder, "documents").select("doc_id", "text"))
+    """Lines deleted per document because they repeat a run or a long line, with a digest of what stays."""
+    docs = read_parquet_table(spark, folder, "documents").select("doc_id", "text")
+    kept = delete_repeated_lines(docs, min_words=LONG_LINE_WORDS)
     return kept.select("doc_id", "n_lines", "n_removed", "copy_of", F.sha2("text", 256).alias("kept_sha256"))
