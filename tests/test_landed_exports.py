@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import os
 import zipfile
 
@@ -12,7 +13,8 @@ from conftest import table_dir
 from tillroll.operators import cleaning
 from tillroll.schemas import RAW_COLUMNS
 from tillroll.session import fresh_dir
-from tillroll.sources.landing import scan_landing_files
+from tillroll.sources.landing import scan_exports, scan_landing_files
+from tillroll.sources.xlsx import plain_number, read_first_sheet
 from tillroll.streaming import lines as streams
 
 LINE = {"InvoiceNo": "5001", "StockCode": "7", "Description": 'A "big", cup', "Quantity": "3",
@@ -49,7 +51,63 @@ def test_workbook_with_shared_strings_and_no_line_numbers(spark):
         z.writestr("xl/sharedStrings.xml", f"<sst {main}>" + "".join(f"<si><t>{t}</t></si>" for t in texts) + "</sst>")
         z.writestr("xl/worksheets/s.xml", f"<worksheet {main}><sheetData><row>{cells[0]}</row><row>{cells[1]}</row></sheetData></worksheet>")
     (row,) = scan_landing_files(spark, folder).collect()
-    assert (row.InvoiceNo, row.CustomerID, row.Quantity, row.row_seq) == ("5001", None, 3, 0)
+    assert (row.InvoiceNo, row.CustomerID, row.Quantity, row.row_seq) == ("5001", None, 3, 1)
+
+
+def _csv(folder: str, name: str, header: list[str], rows: list[dict]) -> None:
+    with open(os.path.join(folder, name), "w", newline="") as f:
+        csv.writer(f, quoting=csv.QUOTE_ALL).writerows([header, *([row.get(c, "") for c in header] for row in rows)])
+
+
+def test_no_line_is_taken_for_a_header(spark):
+    folder = _landing(spark)
+    _csv(folder, "a.csv", list(LINE), [LINE, {**LINE, "InvoiceNo": "InvoiceNo", "StockCode": "StockCode"}, {}, LINE])
+    lines = scan_exports(spark, folder).orderBy("line_no").collect()
+    assert [(r.line_no, r.InvoiceNo) for r in lines] == [(1, "5001"), (2, "InvoiceNo"), (3, None), (4, "5001")]
+
+
+def test_columns_beyond_many_others(spark):
+    folder = _landing(spark)
+    _csv(folder, "wide.csv", [*(f"other {i}" for i in range(600)), *LINE], [LINE])
+    _csv(folder, "narrow.csv", [*LINE], [LINE])
+    assert [(r.InvoiceNo, r.Country) for r in scan_exports(spark, folder).collect()] == [("5001", "France")] * 2
+
+
+def test_lines_of_all_files_have_numbers_of_their_own(spark):
+    folder = _landing(spark)
+    _csv(folder, "a.csv", ["row_seq", *LINE], [{**LINE, "row_seq": str(i)} for i in range(4)])
+    _csv(folder, "b.csv", [*LINE], [LINE] * 8)
+    lines = scan_exports(spark, folder).orderBy("row_seq").collect()
+    assert [(r.row_seq, r.source_file, r.line_no) for r in lines] == [
+        *((i, "a.csv", i) for i in range(1, 5)), *((i + 4, "b.csv", i) for i in range(1, 9))]
+    _csv(folder, "b.csv", ["row_seq", *LINE], [{**LINE, "row_seq": str(i)} for i in (9, 7)])
+    assert {r.row_seq for r in scan_exports(spark, folder).collect()} == {0, 1, 2, 3, 7, 9}
+
+
+def test_parts_of_one_file_are_numbered_through(spark):
+    folder = _landing(spark)
+    _csv(folder, "a.csv", [*LINE], [{**LINE, "InvoiceNo": str(i), "Description": 'a "b", c'} for i in range(1, 3001)])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        lines = scan_exports(spark, folder, multiline=False).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted((r.line_no, r.InvoiceNo, r.Description) for r in lines) == [(i, str(i), 'a "b", c') for i in range(1, 3001)]
+
+
+def test_number_cells_and_left_out_rows(tmp_path):
+    assert [plain_number(v) for v in ("17850", "17850.0", "1.785E4", "0.1", "1E-3", "1.25E+1")] == [
+        "17850", "17850", "17850", "0.1", "0.001", "12.5"]
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    with zipfile.ZipFile(tmp_path / "a.xlsx", "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="{rel}"><sheets><sheet name="x" r:id="r1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/'
+                   'relationships"><Relationship Id="r1" Target="worksheets/s.xml"/></Relationships>')
+        z.writestr("xl/worksheets/s.xml", f'<worksheet {main}><sheetData>' + "".join(
+            f'<row r="{r}"><c r="A{r}"><v>{r}</v></c></row>' for r in (2, 3, 6)) + "</sheetData></worksheet>")
+    assert read_first_sheet((tmp_path / "a.xlsx").read_bytes()) == (["2"], [["3"], [], [], ["6"]])
 
 
 @pytest.mark.parametrize("price", [0.1, 0.7, 1.1, 2.55])

@@ -1,28 +1,33 @@
 """Reading landed export files (CSV and workbooks) into typed raw lines.
 
 Every file under a landing folder whose name ends in .csv or .xlsx (any
-letter case) is read with one declared set of columns: ``row_seq`` (file
-order) and the eight raw invoice columns, all as text, then cast to the raw
-line types. A value that does not fit its type becomes NULL and the row
-stays; an empty field is NULL. ``source_file`` is the file's path relative
-to the landing folder.
-
-Fields may hold line breaks, so a CSV file is parsed by one task. Workbooks are
-zip archives, and each one is decoded whole inside a task (``binaryFile`` +
-``mapInPandas``); parallelism is one task per file for both.
+letter case) is read as text and cast to the raw line types. A value that does
+not fit its type becomes NULL and the row stays; an empty field is NULL.
+``source_file`` is the file's path relative to the landing folder.
+
+The first record of a file is its header. Columns are found by the names there,
+in any order and among any number of others. ``line_no`` is a line's place below
+the header of its file, and ``row_seq`` its place among the lines of all files:
+as numbered by the exports if every line has a number, else by file and line.
+
+Files are decoded once, into a table in the shared folder. Fields may hold line
+breaks, so a CSV file is parsed by one task unless ``multiline=False`` says that
+none does: Spark then splits large files over many tasks. Workbooks are zip
+archives, and each is decoded by one task.
 """
 
 from __future__ import annotations
 
 import re
 import sys
+from functools import reduce
 from urllib.parse import unquote, urlparse
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillroll.functions.dates import parse_invoice_date
 from tillroll.functions.money import RAW_PRICE
@@ -30,6 +35,7 @@ from tillroll.schemas import RAW_COLUMNS
 from tillroll.sources import fs
 from tillroll.sources import xlsx
 from tillroll.sources.csv_files import READ_OPTIONS
+from tillroll.sources.staging import stage_table
 
 # The workbook decoder runs in Python workers. Pickling this module and the
 # decoder by value ships their code with each task, so workers need no
@@ -38,9 +44,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(xlsx)
 
 FILE_COLUMNS = ("row_seq",) + RAW_COLUMNS
-TEXT_SCHEMA = StructType([StructField(c, StringType()) for c in FILE_COLUMNS])
-# The most fields of a CSV record that are looked at.
-MAX_FIELDS = 64
+TEXT_SCHEMA = StructType([StructField("path", StringType()), StructField("line_no", LongType()),
+                          *[StructField(c, StringType()) for c in FILE_COLUMNS]])
 CSV_GLOB = "*.[cC][sS][vV]"
 ROWS_AT_ONCE = 10_000
 XLSX_GLOB = "*.[xX][lL][sS][xX]"
@@ -58,73 +63,113 @@ def _whole_number(text: Column) -> Column:
 
 
 def typed_from_text(text: DataFrame) -> DataFrame:
-    """Cast text columns of landed lines to the raw line types."""
-    return text.select(
-        F.col("row_seq").try_cast("decimal(20,0)").cast("long").alias("row_seq"),
-        F.col("source_file"),
-        F.col("InvoiceNo"), F.col("StockCode"), F.col("Description"),
-        _whole_number(F.col("Quantity")).alias("Quantity"),
-        parse_invoice_date(F.col("InvoiceDate")).alias("InvoiceDate"),
-        F.col("UnitPrice").try_cast(RAW_PRICE).alias("UnitPrice"),
-        F.col("CustomerID"), F.col("Country"),
-    )
-
-
-def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed lines of every CSV export (with a header row) under ``folder``.
-
-    Each file's columns are found by the names in its own header, in any
-    order. Without a ``row_seq`` column, lines are numbered in file order.
-    """
-    fields = [f"_c{i}" for i in range(MAX_FIELDS)]
-    records = (spark.read.options(**READ_OPTIONS | {"header": "false"}).option("recursiveFileLookup", "true")
-               .option("pathGlobFilter", CSV_GLOB).schema(", ".join(f"{f} string" for f in fields)).csv(folder)
-               .select(F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("path"),
-                       F.monotonically_increasing_id().alias("place")))
-    is_header = F.array_contains("fields", "InvoiceNo") & F.array_contains("fields", "StockCode")
-    headers = records.where(F.coalesce(is_header, F.lit(False))).groupBy("path").agg(F.min("fields").alias("header"))
-    lines = records.where(~F.coalesce(is_header, F.lit(False))).join(headers, "path", "left")
+    """Cast text columns of landed lines to the raw line types; other columns stay."""
+    return text.withColumns({
+        "Quantity": _whole_number(F.col("Quantity")), "InvoiceDate": parse_invoice_date(F.col("InvoiceDate")),
+        "UnitPrice": F.col("UnitPrice").try_cast(RAW_PRICE)})
+
+
+def _most_fields(spark: SparkSession, folder: str) -> int:
+    """The number of fields of the widest header among the CSV files; 0 without a file."""
+    first = (spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=CSV_GLOB)
+             .where("_metadata.file_block_start = 0")
+             .select("value", F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("place"))
+             .groupBy("path").agg(F.min_by("value", "place").alias("header")))
+    quotes, commas = (F.length("header") - F.length(F.replace("header", F.lit(c))) for c in '",')
+    widest, broken = first.agg(F.max(commas), F.bool_or(quotes % 2 != 0)).first()
+    if broken:
+        raise ValueError(f"a header under {folder} has a line break inside a name")
+    return 0 if widest is None else widest + 1
+
+
+def _csv_lines(spark: SparkSession, folder: str, multiline: bool) -> DataFrame | None:
+    """Path, line_no and the text columns of every CSV line; None without a file."""
+    fields = [f"_c{i}" for i in range(_most_fields(spark, folder))]
+    if not fields:
+        return None
+    options = READ_OPTIONS | {"header": "false", "multiLine": str(multiline).lower(), "recursiveFileLookup": "true",
+                              "pathGlobFilter": CSV_GLOB, "maxColumns": str(len(fields) + 1)}
+    # Written before it is counted: another scan might split the files elsewhere.
+    records = stage_table(spark.read.options(**options).schema(", ".join(f"{f} string" for f in fields)).csv(folder).select(
+        F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place")), "csv-records")
+    # One row per file and split: its first record, and how many records the file has before it.
+    earlier = Window.partitionBy("path").orderBy("block")
+    blocks = (records.groupBy("path", "block")
+              .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"), F.min_by("fields", "place").alias("header"))
+              .select("path", "block", "first", F.first("header").over(earlier).alias("header"),
+                      (F.sum("n").over(earlier) - F.col("n")).alias("before")))
+    lines = records.join(blocks, ["path", "block"]).withColumn("line_no", F.col("place") - F.col("first") + F.col("before"))
 
     def named(column: str) -> Column:
         at = F.coalesce(F.array_position("header", column), F.lit(0))
-        return F.nullif(F.get("fields", (at - 1).cast("int")), F.lit(""))
+        return F.when(at > 0, F.get("fields", (at - 1).cast("int")))
 
-    text = lines.select(
-        F.when(F.col("header").isNull(), F.raise_error(F.concat(F.lit("no header with invoice columns in "), "path")))
-        .otherwise(F.coalesce(named("row_seq"), F.col("place").cast("string"))).alias("row_seq"),
-        *[named(c).alias(c) for c in RAW_COLUMNS], _relative(F.col("path"), folder, spark).alias("source_file"))
-    return typed_from_text(text)
+    known = F.array_contains("header", "InvoiceNo") & F.array_contains("header", "StockCode")
+    path = F.when(known, F.col("path")).otherwise(F.raise_error(F.concat(F.lit("no header with invoice columns in "), "path")))
+    return lines.where("line_no > 0").select(path.alias("path"), "line_no", *[named(c).alias(c) for c in FILE_COLUMNS])
 
 
 def _decode_workbooks(batches):
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            out = []
             header, rows = xlsx.read_first_sheet(bytes(content), frozenset({"InvoiceDate"}))
-            index = {name: i for i, name in enumerate(header)}
-            for row in rows:
-                rec = {"path": path}
-                for col in FILE_COLUMNS:
-                    i = index.get(col)
-                    rec[col] = row[i] if i is not None and i < len(row) else None
-                out.append(rec)
-                if len(out) == ROWS_AT_ONCE:
-                    yield pd.DataFrame(out, columns=["path", *FILE_COLUMNS])
-                    out = []
-            yield pd.DataFrame(out, columns=["path", *FILE_COLUMNS])
+            at = [header.index(c) if c in header else None for c in FILE_COLUMNS]
+            for start in range(0, len(rows), ROWS_AT_ONCE):
+                yield pd.DataFrame([(path, line_no, *(row[i] if i is not None and i < len(row) else None for i in at))
+                                    for line_no, row in enumerate(rows[start:start + ROWS_AT_ONCE], start + 1)],
+                                   columns=TEXT_SCHEMA.names)
 
 
-def scan_xlsx(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed lines of the first sheet of every workbook export under ``folder``."""
+def _workbook_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Path, line_no and the text columns of every line in the first sheets of the workbooks."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", XLSX_GLOB).load(folder).select("path", "content"))
-    schema = StructType([StructField("path", StringType())] + list(TEXT_SCHEMA.fields))
-    text = files.mapInPandas(_decode_workbooks, schema)
-    # Without a row_seq column, lines are numbered in the order of their file.
-    text = text.withColumn("row_seq", F.coalesce("row_seq", F.monotonically_increasing_id().cast("string")))
-    text = text.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in RAW_COLUMNS})
-    text = text.withColumn("source_file", _relative(F.col("path"), folder, spark)).drop("path")
-    return typed_from_text(text)
+    return stage_table(files.mapInPandas(_decode_workbooks, TEXT_SCHEMA), "workbook-lines")
+
+
+def _in_order(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``row_seq`` as a number that no other line of any file has."""
+    lines = lines.withColumn("row_seq", F.col("row_seq").try_cast("decimal(20,0)").cast("long"))
+    if lines.where("row_seq IS NULL").isEmpty():
+        return lines
+    # One row per file.
+    earlier = Window.orderBy("source_file")
+    files = (lines.groupBy("source_file").agg(F.max("line_no").alias("n"))
+             .select("source_file", (F.sum("n").over(earlier) - F.col("n")).alias("before")))
+    return lines.join(files, "source_file").withColumn("row_seq", F.col("before") + F.col("line_no"))
+
+
+def scan_exports(spark: SparkSession, folder: str, kinds: tuple[str, ...] = ("csv", "xlsx"),
+                 multiline: bool = True) -> DataFrame:
+    """Typed lines of every export under ``folder`` with ``row_seq``, ``source_file`` and ``line_no``.
+
+    ``multiline=False`` reads CSV files in parallel parts. It is right only if no
+    field holds a line break; quotes and commas inside fields are fine.
+    """
+    read = {"csv": lambda: _csv_lines(spark, folder, multiline), "xlsx": lambda: _workbook_lines(spark, folder)}
+    parts = [part for kind in kinds if _has_files(spark, folder, f".{kind}") and (part := read[kind]()) is not None]
+    if not parts:
+        raise FileNotFoundError(f"no {' or '.join(f'.{k}' for k in kinds)} export files under {folder}")
+    lines = reduce(DataFrame.unionByName, parts).select(
+        _relative(F.col("path"), folder, spark).alias("source_file"), "line_no",
+        *[F.nullif(F.col(c), F.lit("")).alias(c) for c in FILE_COLUMNS])
+    return typed_from_text(_in_order(lines)).select("row_seq", "source_file", "line_no", *RAW_COLUMNS)
+
+
+def scan_csv(spark: SparkSession, folder: str, multiline: bool = True) -> DataFrame:
+    """Typed lines of every CSV export under ``folder`` (see ``scan_exports``)."""
+    return scan_exports(spark, folder, ("csv",), multiline).drop("line_no")
+
+
+def scan_xlsx(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed lines of the first sheet of every workbook export under ``folder``."""
+    return scan_exports(spark, folder, ("xlsx",)).drop("line_no")
+
+
+def scan_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed lines of every .csv and .xlsx export under ``folder``; error if there is none."""
+    return scan_exports(spark, folder).drop("line_no")
 
 
 def _has_files(spark: SparkSession, folder: str, suffix: str) -> bool:
@@ -138,20 +183,3 @@ def _has_files(spark: SparkSession, folder: str, suffix: str) -> bool:
         if it.next().getPath().getName().lower().endswith(suffix):
             return True
     return False
-
-
-def scan_landing_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed lines of every .csv and .xlsx export under ``folder``; error if there is none."""
-    has_csv = _has_files(spark, folder, ".csv")
-    has_xlsx = _has_files(spark, folder, ".xlsx")
-    if not (has_csv or has_xlsx):
-        raise FileNotFoundError(f"no .csv or .xlsx export files under {folder}")
-    parts = []
-    if has_csv:
-        parts.append(scan_csv(spark, folder))
-    if has_xlsx:
-        parts.append(scan_xlsx(spark, folder))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -3,12 +3,14 @@
 A workbook is a zip of XML parts. Only the standard library is used: the
 sheet is streamed with ``iterparse``, shared and inline strings are resolved,
 sparse cells are placed by their reference, and numeric date-time cells of
-chosen columns are rendered as 'yyyy-MM-dd HH:mm:ss' text.
+chosen columns are rendered as 'yyyy-MM-dd HH:mm:ss' text. Rows that a sheet
+leaves out because they are empty come back as empty rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import io
 import re
 import zipfile
@@ -65,6 +67,14 @@ def serial_to_text(value: str) -> str | None:
     return moment.strftime("%Y-%m-%d %H:%M:%S")
 
 
+def plain_number(value: str) -> str:
+    """A number cell as plain digits: '17850' for '17850', '17850.0' and '1.785E4'."""
+    if not re.search(r"[eE]|\.0+$", value):
+        return value
+    number = decimal.Decimal(value)
+    return format(number.quantize(1) if number == number.to_integral_value() else number, "f")
+
+
 def read_first_sheet(content: bytes, date_columns: frozenset[str] = frozenset()) -> tuple[list[str], list[list]]:
     """(header, rows) of the first sheet; cells are text or None for empty cells.
 
@@ -75,6 +85,7 @@ def read_first_sheet(content: bytes, date_columns: frozenset[str] = frozenset())
         strings = _shared_strings(zf)
         sheet = zf.read(_first_sheet_path(zf))
     header: list[str] | None = None
+    header_row = 0
     rows: list[list] = []
     current: dict[int, str | None] = {}
     numeric: set[int] = set()
@@ -94,14 +105,17 @@ def read_first_sheet(content: bytes, date_columns: frozenset[str] = frozenset())
                 value = v.text if v is not None else None
                 if kind == "n" and value is not None:
                     numeric.add(col)
+                    value = plain_number(value)
             current[col] = value
             node.clear()
         elif node.tag == f"{_M}row":
+            number = int(node.get("r") or header_row + len(rows) + 1)
             width = max(current) + 1 if current else 0
             values = [current.get(i) for i in range(width)]
             if header is None:
-                header = [v or "" for v in values]
+                header, header_row = [v or "" for v in values], number
             else:
+                rows.extend([] for _ in range(number - header_row - 1 - len(rows)))
                 for i in numeric:
                     if i < len(header) and header[i] in date_columns and values[i] is not None:
                         values[i] = serial_to_text(values[i])
