@@ -9,7 +9,9 @@ and publishes it with a warehouse commit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.entities import Batch
@@ -78,34 +80,48 @@ def _missing(df: DataFrame, column: str, parents: DataFrame, parent_key: str, fl
             .withColumn(flag, F.col(column).isNotNull() & F.col(flag).isNull()))
 
 
-def batch_violations(batch: Batch, merged_customers: DataFrame, merged_products: DataFrame,
-                     merged_orders: DataFrame) -> DataFrame:
-    """One row: the number of batch rows breaking at least one load rule.
+def _reasons(rules: list[tuple[Column, str]]) -> Column:
+    """The reason of the first rule that holds, NULL if none does."""
+    return reduce(lambda rest, rule: F.when(rule[0], F.lit(rule[1])).otherwise(rest), reversed(rules),
+                  F.lit(None).cast("string"))
+
+
+def judged_batch(batch: Batch, merged_customers: DataFrame, merged_products: DataFrame,
+                 merged_orders: DataFrame) -> Batch:
+    """The batch with a ``reason`` for each row that breaks a load rule, NULL for all others.
 
     Rules: a NULL or repeated key within its batch entity; a NULL required
     column; an item whose order or product is missing from the merged
     tables; an order whose non-NULL customer is missing from merged customers.
     Stored rows are not judged.
     """
-    c = _repeated_or_null(batch.customers, ["customer_id"])
-    c_bad = F.count_if(F.col("_bad_key"))
-    p = _repeated_or_null(batch.products, ["product_id"])
-    p_bad = F.count_if(F.col("_bad_key") | F.col("unit_price").isNull() | F.col("stock_code").isNull())
-    o = _missing(_repeated_or_null(batch.orders, ["order_id"]), "customer_id", merged_customers,
-                 "customer_id", "_no_customer")
-    o_bad = F.count_if(F.col("_bad_key") | F.col("order_date").isNull() | F.col("_no_customer"))
-    i = _repeated_or_null(batch.order_items, ["order_id", "order_item_id"])
-    i = _missing(i, "order_id", merged_orders, "order_id", "_no_order")
-    i = _missing(i, "product_id", merged_products, "product_id", "_no_product")
-    required = F.lit(False)
-    for col in ("order_id", "product_id", "quantity", "unit_price", "total_price"):
-        required = required | F.col(col).isNull()
-    i_bad = F.count_if(F.col("_bad_key") | required | F.col("_no_order") | F.col("_no_product"))
-    counts = [c.agg(c_bad.alias("n")), p.agg(p_bad.alias("n")), o.agg(o_bad.alias("n")), i.agg(i_bad.alias("n"))]
-    total = counts[0]
-    for part in counts[1:]:
-        total = total.unionByName(part)
-    return total.agg(F.sum("n").cast("long").alias("violations"))
+    bad_key = (F.col("_bad_key"), "missing or repeated key")
+
+    def required(*columns: str) -> list[tuple[Column, str]]:
+        return [(F.col(c).isNull(), f"missing {c}") for c in columns]
+
+    items = _repeated_or_null(batch.order_items, ["order_id", "order_item_id"])
+    items = _missing(items, "order_id", merged_orders, "order_id", "_no_order")
+    items = _missing(items, "product_id", merged_products, "product_id", "_no_product")
+    judged = {
+        "customers": (_repeated_or_null(batch.customers, ["customer_id"]), [bad_key]),
+        "products": (_repeated_or_null(batch.products, ["product_id"]), [bad_key, *required("unit_price", "stock_code")]),
+        "orders": (_missing(_repeated_or_null(batch.orders, ["order_id"]), "customer_id", merged_customers, "customer_id",
+                            "_no_customer"),
+                   [bad_key, *required("order_date"), (F.col("_no_customer"), "unknown customer")]),
+        "order_items": (items, [bad_key, *required("product_id", "quantity", "unit_price", "total_price"),
+                                (F.col("_no_order"), "unknown order"), (F.col("_no_product"), "unknown product")]),
+    }
+    return Batch(**{name: rows.select(*getattr(batch, name).columns, _reasons(rules).alias("reason"))
+                    for name, (rows, rules) in judged.items()})
+
+
+def batch_violations(batch: Batch, merged_customers: DataFrame, merged_products: DataFrame,
+                     merged_orders: DataFrame) -> DataFrame:
+    """One row: the number of batch rows breaking at least one load rule (see ``judged_batch``)."""
+    judged = judged_batch(batch, merged_customers, merged_products, merged_orders)
+    counts = [rows.agg(F.count("reason").alias("n")) for rows in judged.as_dict().values()]
+    return reduce(DataFrame.unionByName, counts).agg(F.sum("n").cast("long").alias("violations"))
 
 
 def _upsert_sql(table: str, key: str, batch_sql: str, columns: str) -> str:

@@ -142,27 +142,46 @@ def _now() -> dt.datetime:
     return dt.datetime.now().replace(tzinfo=None)
 
 
+def stage_audit(warehouse: Warehouse, row: dict, base: int) -> tuple[dict, list[str]]:
+    """Write one data_processing_log row with the next free id; return it and the table's files, not yet published."""
+    next_id = (warehouse.table("data_processing_log", base).agg(F.max("log_id")).first()[0] or 0) + 1
+    row = dict(row, log_id=next_id)
+    new = warehouse.stage("data_processing_log", warehouse.spark.createDataFrame([row], LOAD_LOG))
+    return row, [*warehouse.snapshot(base)["data_processing_log"], new]
+
+
 def append_audit(warehouse: Warehouse, row: dict) -> int:
     """Append one data_processing_log row in its own commit, retrying on a concurrent commit.
 
     Each append adds one small file; ``compact_audit`` joins them.
     """
-    spark = warehouse.spark
     while True:
         base = warehouse.version()
-        log = warehouse.table("data_processing_log", base)
-        next_id = log.agg(F.max("log_id")).first()[0]
-        row = dict(row, log_id=(next_id or 0) + 1)
-        new_row = spark.createDataFrame([row], LOAD_LOG)
-        old_paths = list(warehouse.snapshot(base)["data_processing_log"])
-        paths = old_paths + [warehouse.stage("data_processing_log", new_row)]
+        staged, paths = stage_audit(warehouse, row, base)
         try:
             warehouse.commit({"data_processing_log": paths}, base, "audit")
-            return row["log_id"]
+            return staged["log_id"]
         except CommitConflict:
             continue
 
 
+def audit_row(process_name: str, start: dt.datetime, records: int | None = None, error: str | None = None) -> dict:
+    """The log row of a load that ends now: COMPLETED with its number of records, or FAILED with an error."""
+    return {"log_id": 0, "process_name": process_name, "start_time": start, "end_time": _now(),
+            "records_processed": records if error is None else None,
+            "status": "COMPLETED" if error is None else "FAILED", "error_message": error and error[:2000]}
+
+
+@contextmanager
+def failures_logged(warehouse: Warehouse, process_name: str, start: dt.datetime):
+    """Append a FAILED row for any error inside, and raise it again."""
+    try:
+        yield
+    except Exception as exc:
+        append_audit(warehouse, audit_row(process_name, start, error=str(exc) or type(exc).__name__))
+        raise
+
+
 def compact_audit(warehouse: Warehouse) -> int:
     """Rewrite the data_processing_log table in one folder; returns the new version."""
     base = warehouse.version()
@@ -179,36 +198,33 @@ def load_batch(warehouse: Warehouse, batch: Batch, process_name: str = "data_loa
     ``materialize``) so the raw lines are not cleaned again each time.
     """
     start = _now()
-    if counts is None:
-        counts = {name: df.count() for name, df in batch.as_dict().items()}
-    records = int(sum(counts.values()))
-    base = warehouse.version()
-    merged = merged_tables(warehouse, batch, base)
-    violations = maintenance.batch_violations(batch, merged["customers"], merged["products"],
-                                              merged["orders"]).first()["violations"] or 0
     error = None
-    version = base
-    if violations == 0:
-        try:
+    changed: set[str] = set()
+    with failures_logged(warehouse, process_name, start):
+        if counts is None:
+            counts = {name: df.count() for name, df in batch.as_dict().items()}
+        records = int(sum(counts.values()))
+        version = base = warehouse.version()
+        merged = merged_tables(warehouse, batch, base)
+        violations = maintenance.batch_violations(batch, merged["customers"], merged["products"],
+                                                  merged["orders"]).first()["violations"] or 0
+        if violations:
+            error = f"{violations} batch row(s) break key, required-column or link rules; nothing was loaded"
+        else:
             entities = batch.as_dict()
             staged = parallel.run_all({name: (lambda name=name: stage_change(
                 warehouse, name, entities[name], base, batch.orders if name == "order_items" else None))
                 for name in LOADED_TABLES})
-            version = warehouse.commit(staged, base, "load")
-        except CommitConflict as exc:
-            error = str(exc)
-        except Exception as exc:
-            append_audit(warehouse, {"log_id": 0, "process_name": process_name, "start_time": start, "end_time": None,
-                                     "records_processed": None, "status": "FAILED", "error_message": str(exc)[:2000]})
-            raise
-    else:
-        error = f"{violations} batch row(s) break key, required-column or link rules; nothing was loaded"
-    status = "COMPLETED" if error is None else "FAILED"
-    audit = {"log_id": 0, "process_name": process_name, "start_time": start, "end_time": _now(),
-             "records_processed": records if status == "COMPLETED" else None,
-             "status": status, "error_message": error}
+            try:
+                version = warehouse.commit(staged, base, "load", notify=False)
+                changed = set(staged)
+            except CommitConflict as exc:
+                error = str(exc)
+    audit = audit_row(process_name, start, records, error)
     audit["log_id"] = append_audit(warehouse, audit)
-    return LoadResult(status, records, int(violations), version, audit)
+    if changed:  # the load is published and recorded, whatever its listeners do
+        warehouse.notify(changed)
+    return LoadResult(audit["status"], records, int(violations), version, audit)
 
 
 def append_run_marker(warehouse: Warehouse, process_name: str = "pipeline_execution") -> int:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ VIEW_NAMES = (
     "vw_customer_product_affinity", "vw_time_analysis", "vw_segment_performance",
 )
 
+# Where views are published -> the prefix of their names.
+SCOPES = {"session": "", "global": "global_temp."}
+
 
 def register_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     """Register warehouse tables as temporary views under their own names."""
@@ -51,22 +55,21 @@ def publish_views(spark: SparkSession, tables: dict[str, DataFrame], as_of: dt.d
     the application-wide ``global_temp`` database, where every session of
     the application (for example a SQL endpoint) can query them.
     """
-    frames = report_frames(tables, as_of)
-    prefix = ""
-    for name, df in frames.items():
+    if scope not in SCOPES:
+        raise ValueError(f"scope must be 'session' or 'global', not {scope!r}")
+    for name, df in report_frames(tables, as_of).items():
         if scope == "global":
             df.createOrReplaceGlobalTempView(name)
-            prefix = "global_temp."
-        elif scope == "session":
-            df.createOrReplaceTempView(name)
         else:
-            raise ValueError(f"scope must be 'session' or 'global', not {scope!r}")
-    counts = [spark.table(prefix + name).agg(F.lit(name).alias("view_name"), F.count(F.lit(1)).alias("num_rows"))
+            df.createOrReplaceTempView(name)
+    return count_views(spark, scope)
+
+
+def count_views(spark: SparkSession, scope: str = "session") -> DataFrame:
+    """(view_name, num_rows) of the published report views, as they are now."""
+    counts = [spark.table(SCOPES[scope] + name).agg(F.lit(name).alias("view_name"), F.count(F.lit(1)).alias("num_rows"))
               for name in VIEW_NAMES]
-    out = counts[0]
-    for part in counts[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, counts)
 
 
 def follow_warehouse(warehouse: Warehouse, as_of: dt.date | str | None = None, scope: str = "session") -> DataFrame:

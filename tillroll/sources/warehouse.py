@@ -110,8 +110,12 @@ class Warehouse:
         return path
 
     def commit(self, changes: dict[str, list[str]], base: int | None, note: str = "",
-               meta: dict | None = None) -> int:
-        """Publish ``changes`` on top of version ``base`` as version ``base + 1``."""
+               meta: dict | None = None, notify: bool = True) -> int:
+        """Publish ``changes`` on top of version ``base`` as version ``base + 1``.
+
+        Without ``notify``, the caller calls ``notify`` itself once it has
+        recorded that the data is published.
+        """
         tables = dict(self.snapshot(base)) if base is not None else {t: [] for t in self.schemas}
         tables.update(changes)
         new = 0 if base is None else base + 1
@@ -119,10 +123,15 @@ class Warehouse:
                            "meta": meta or {}}, indent=1)
         if not fs.create_new(self.spark, self._commit_path(new), body):
             raise CommitConflict(f"warehouse version {new} at {self.root} was published by another writer")
-        for listener in self.after_commit:
-            listener(set(changes))
+        if notify:
+            self.notify(set(changes))
         return new
 
+    def notify(self, changed: set[str]) -> None:
+        """Tell all listeners which tables a commit has changed."""
+        for listener in self.after_commit:
+            listener(changed)
+
     def unused_folders(self, keep_versions: int) -> list[str]:
         """Data folders that none of the last ``keep_versions`` versions reads.
 
