@@ -58,6 +58,7 @@ CASES = [
     (runs.category_month_sales, reports.CATEGORY_MONTH_SALES_SQL),
     (runs.basket_size_distribution, reports.BASKET_SIZE_DISTRIBUTION_SQL),
     (runs.customer_lifetime_value, lifetime.CUSTOMER_LIFETIME_VALUE_SQL),
+    (runs.segment_migration, lifetime.SEGMENT_MIGRATION_SQL),
     (runs.refresh_lifetime_totals, lifetime.REFRESH_LIFETIME_TOTALS_SQL),
     (runs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (jobs.upsert_customers_from_folder, maintenance.UPSERT_CUSTOMERS_SQL),

@@ -6,7 +6,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
-from tillroll.operators.cancellations import match_cancellations
+from tillroll.operators.cancellations import OpenSales, match_cancellations, restate_revenue
 from tillroll.operators.cleaning import typed_lines
 
 LINES = ("row_seq long, InvoiceNo string, StockCode string, Description string, Quantity int, InvoiceDate string, "
@@ -51,3 +51,46 @@ def test_each_cancellation_uses_up_the_last_sale_with_enough_units(spark):
 
 def test_no_lines_give_no_matches(spark):
     assert match_cancellations(typed_lines(spark.createDataFrame([], LINES))).count() == 0
+    assert restate_revenue(typed_lines(spark.createDataFrame([], LINES))).count() == 0
+
+
+def test_revenue_is_taken_off_in_the_month_of_the_sale(spark):
+    # Every other line moves to February, so that cancellations cross months.
+    lines = [(*r[:5], r[5].replace("-01-", "-02-") if r[0] % 2 else r[5], *r[6:]) for r in made_up_lines()]
+    months = {f"2023-{m:02}": [0, 0, {}, 0] for m in (1, 2)}
+    by_id = {r[0]: r for r in lines}
+    for r in lines:
+        if r[1][0] != "C" and r[4] > 0 and r[6] > 0 and r[7] and r[5] != "TBC":
+            months[r[5][:7]][0] += r[4] * r[6]
+            months[r[5][:7]][2][r[1]] = [r[4], 0]  # every sale has an invoice of its own here
+    for i, (sale, _, amount) in searched(lines).items():
+        if sale is not None:
+            month = months[by_id[sale][5][:7]]
+            month[1] += amount
+            month[2][by_id[sale][1]][1] -= by_id[i][4]
+        elif by_id[i][5] != "TBC":
+            months[by_id[i][5][:7]][3] += 1
+    wanted = {m: (float(gross), float(off), float(gross - off), len(orders), sum(c > 0 for _, c in orders.values()),
+                  sum(q == c for q, c in orders.values()), unmatched) for m, (gross, off, orders, unmatched) in months.items()}
+    got = {str(r.month)[:7]: tuple(r)[1:] for r in restate_revenue(typed_lines(spark.createDataFrame(lines, LINES))).collect()}
+    assert got == wanted and wanted["2023-01"][5] > 0
+
+
+def test_many_open_sales_of_one_pair():
+    sales, plain = OpenSales(), []
+    draw = random.Random(1)
+    for i in range(3000):
+        if draw.random() < 0.6:
+            units = draw.randint(1, 9)
+            sales.add(units, i)
+            plain.append([units, i])
+        else:
+            units = draw.randint(1, 9)
+            fit = next((s for s in reversed(plain) if s[0] >= units), None)
+            assert sales.take(units) == (fit and fit[1])
+            if fit:
+                fit[0] -= units
+    for i in range(100_000):
+        sales.add(1, i)
+    assert [sales.take(1) for _ in range(100_000)] == [*range(100_000)][::-1]
+    assert sales.take(50) is None

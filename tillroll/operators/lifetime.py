@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import days_between
 from tillroll.functions.money import as_double, to_cents, to_money
 from tillroll.operators import maintenance, rfm
 from tillroll.operators.numbering import rank_from_highest
-from tillroll.parallel import run_all
 from tillroll.sources.staging import stage_table
 
 HORIZON_DAYS = 365
@@ -55,38 +53,28 @@ def customer_lifetime_value(customers: DataFrame, as_of: dt.date | str, horizon:
 def segment_migration(orders: DataFrame) -> DataFrame:
     """Customers per month, previous segment and new segment, scored anew at each month's end.
 
-    ``from_segment`` is NULL for customers whose first order falls in the
-    month. Orders are summed per customer and month once; each month with
-    orders then costs one scoring of the customers known by its end.
+    ``from_segment`` is NULL for customers whose first order falls in the month.
+    Orders are summed per customer and month once. A customer's running totals
+    stand for every month with orders up to the next own one, and all months are
+    scored together.
     """
     day = F.to_date("order_date")
     monthly = stage_table(
         orders.filter(F.col("customer_id").isNotNull()).groupBy("customer_id", F.trunc(day, "month").alias("month"))
         .agg(F.max(day).alias("last_day"), F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("spent")),
         "monthly-orders")
-    months = sorted(r.month for r in monthly.select("month").distinct().collect())
-
-    def segments_after(month: dt.date) -> DataFrame:
-        known = (monthly.filter(F.col("month") <= F.lit(month)).groupBy("customer_id")
-                 .agg(F.max("last_day").alias("last_purchase_date"), F.sum("n").cast("int").alias("total_purchases"),
-                      to_money(F.coalesce(F.sum("spent"), F.lit(0))).alias("total_spent")))
-        next_month = (month + dt.timedelta(days=31)).replace(day=1)
-        return rfm.rfm_segments(known, next_month).select("customer_id", F.col("segment").alias("to_segment"))
-
-    scored = run_all({str(month): partial(segments_after, month) for month in months})
-    moves, before = [], None
-    for month in months:
-        now = scored[str(month)]
-        earlier = (before.withColumnRenamed("to_segment", "from_segment") if before is not None
-                   else now.select("customer_id", F.lit(None).cast("string").alias("from_segment")))
-        moves.append(now.join(earlier, "customer_id", "left").groupBy("from_segment", "to_segment")
-                     .agg(F.count(F.lit(1)).alias("num_customers"))
-                     .select(F.lit(month).alias("month"), "from_segment", "to_segment", "num_customers"))
-        before = now
-    if not moves:
-        return orders.sparkSession.createDataFrame(
-            [], "month date, from_segment string, to_segment string, num_customers bigint")
-    return reduce(DataFrame.unionByName, moves)
+    months = monthly.agg(F.array_sort(F.collect_set("month"))).scalar()
+    own = Window.partitionBy("customer_id").orderBy("month")
+    totals = monthly.select(
+        "customer_id", "month", F.lead("month").over(own).alias("next"), F.col("last_day").alias("last_purchase_date"),
+        F.sum("n").over(own).cast("int").alias("total_purchases"),
+        to_money(F.coalesce(F.sum("spent").over(own), F.lit(0))).alias("total_spent"))
+    lasting = F.filter("months", lambda m: (m >= F.col("month")) & (F.col("next").isNull() | (m < F.col("next"))))
+    snapshots = totals.withColumn("months", months).select(
+        F.explode(lasting).alias("month"), "customer_id", "last_purchase_date", "total_purchases", "total_spent")
+    scored = rfm.rfm_segments_by(snapshots, ("month",), F.add_months("month", 1))
+    moves = scored.select("month", F.lag("segment").over(own).alias("from_segment"), F.col("segment").alias("to_segment"))
+    return moves.groupBy("month", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("num_customers"))
 
 
 CUSTOMER_LIFETIME_VALUE_SQL = """
@@ -111,3 +99,17 @@ SELECT c.customer_id, any_value(c.country) AS country, min(o.order_date)::DATE A
        coalesce(sum(o.total_amount), 0)::DECIMAL(18,2) AS total_spent
 FROM c LEFT JOIN o ON o.customer_id = c.customer_id GROUP BY c.customer_id
 """
+
+_SNAPSHOTS_SQL = """
+SELECT month, customer_id, max(order_date)::DATE AS last_purchase_date, count(*)::INT AS total_purchases,
+       coalesce(sum(total_amount), 0)::DECIMAL(18,2) AS total_spent
+FROM (SELECT DISTINCT date_trunc('month', order_date)::DATE AS month FROM stored_orders WHERE customer_id IS NOT NULL)
+JOIN stored_orders ON order_date < month + INTERVAL 1 MONTH AND customer_id IS NOT NULL
+GROUP BY month, customer_id
+"""
+SEGMENT_MIGRATION_SQL = f"""
+SELECT month, from_segment, to_segment, count(*) AS num_customers FROM (
+  SELECT month, lag(segment) OVER (PARTITION BY customer_id ORDER BY month) AS from_segment, segment AS to_segment
+  FROM ({rfm.rfm_sql(_SNAPSHOTS_SQL, "(month + INTERVAL 1 MONTH)::DATE", "month")}))
+GROUP BY month, from_segment, to_segment
+"""

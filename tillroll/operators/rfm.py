@@ -12,22 +12,22 @@ interpolated edge is an integer too; comparing ``5 * value`` with it is
 exact, with no float noise at the bin boundaries.
 
 Exact edges need the measure values at a dozen ranks. They are found
-without sorting all customers in one task: distributed histograms narrow
-the value range holding each wanted rank until it is small enough to be
-counted value by value. The edges (six numbers per
-measure) then score every customer in one projection with literal edges.
+without sorting all customers in one task: a histogram tells which narrow
+ranges of values hold these ranks, and only values there are counted one by
+one. Many groups of customers, such as the snapshots of a history, are scored
+by the edges of their own in the same jobs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import to_cents
 from tillroll.functions.segments import segment_of
-from tillroll.parallel import run_all
 from tillroll.sources.staging import stage_table
 
 MEASURES = ("recency", "frequency", "monetary")
@@ -44,22 +44,22 @@ _UNIT = {"recency": 1, "frequency": 1, "monetary": 100}
 
 
 
-def rfm_measures(customers: DataFrame, as_of: dt.date | str) -> DataFrame:
+def rfm_measures(customers: DataFrame, as_of: dt.date | str | Column, groups: tuple[str, ...] = ()) -> DataFrame:
     """customer_id with recency (days), frequency (floored at 1) and monetary (cents, floored at 1)."""
     as_of_col = F.lit(as_of).cast("date")
     freq = F.col("total_purchases").cast("long")
     cents = to_cents(F.col("total_spent"))
     return customers.select(
-        "customer_id",
+        *groups, "customer_id",
         F.datediff(as_of_col, F.col("last_purchase_date")).cast("long").alias("recency"),
         F.when(freq < 1, F.lit(1).cast("long")).otherwise(freq).alias("frequency"),
         F.when(cents < 1, F.lit(1).cast("long")).otherwise(cents).alias("monetary"),
     )
 
 
-def _long_measures(measures: DataFrame) -> DataFrame:
-    return (measures.unpivot("customer_id", list(MEASURES), "measure", "v")
-            .filter(F.col("v").isNotNull()).select("measure", "v"))
+def _long_measures(measures: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
+    return (measures.select(*groups, *MEASURES).unpivot(list(groups), list(MEASURES), "measure", "v")
+            .filter(F.col("v").isNotNull()))
 
 
 # Histogram resolution: buckets per doubling of a value's magnitude. A bucket
@@ -73,118 +73,42 @@ def _bucket(v: Column) -> Column:
     return F.when(v < 0, -magnitude - 1).otherwise(magnitude)
 
 
-def _positions(n: int) -> list[tuple[int, int, int]]:
-    """(low rank, high rank, weight k of 5) of the six interpolated quintile positions."""
-    out = []
-    for j in range(6):
-        pos5 = (n - 1) * j
-        lo, k = divmod(pos5, 5)
-        out.append((lo, lo + (1 if k else 0), k))
-    return out
+def exact_edges_by(measures: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
+    """``edges`` of each group and measure: its six exact quintile edges times five.
 
-
-# A value range at most this wide (in integer units) is counted value by
-# value; a wider one is first split into this many sub-ranges.
-EXACT_WIDTH = 4096
-SUBRANGES = 4096
-
-
-def _locate(rows: list[tuple[int, int, int]], ranks: list[int], before: int = 0) -> dict[int, tuple[int, int, int]]:
-    """For each rank, the (lo, hi, count below lo) of the sorted (lo, hi, count) range holding it."""
-    out, acc = {}, before
-    for lo, hi, c in sorted(rows):
-        for r in ranks:
-            if acc <= r < acc + c:
-                out[r] = (lo, hi, acc)
-        acc += c
-    return out
-
-
-def exact_edges(measures: DataFrame) -> dict[str, list[int] | None]:
-    """Per measure, its six exact quintile edges times five, or None without values.
-
-    A distributed selection: a histogram over log-scale buckets locates the
-    value range holding each wanted rank; ranges wider than ``EXACT_WIDTH``
-    are split into ``SUBRANGES`` sub-ranges by further histograms, and
-    narrow ranges are counted value by value. Every job is a distributed
-    aggregate whose result is bounded by the number of buckets or by
-    ``EXACT_WIDTH`` per wanted rank, whatever the number of customers.
+    A histogram of log-scale buckets locates the wanted ranks; the values of
+    their buckets are then counted one by one. A task sees the bucket counts of
+    one measure, or the different values of one bucket, whatever the number of
+    customers.
     """
-    long = _long_measures(measures)
-    first = (long.groupBy("measure", _bucket(F.col("v")).alias("b"))
-             .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect())
-    sizes: dict[str, int] = {}
-    buckets: dict[str, list[tuple[int, int, int]]] = {}
-    for row in first:
-        buckets.setdefault(row["measure"], []).append((row["lo"], row["hi"], row["c"]))
-        sizes[row["measure"]] = sizes.get(row["measure"], 0) + row["c"]
-    # (measure, rank) -> (lo, hi, number of values below lo)
-    targets: dict[tuple[str, int], tuple[int, int, int]] = {}
-    for m, rows in buckets.items():
-        ranks = sorted({r for lo, hi, _ in _positions(sizes[m]) for r in (lo, hi)})
-        for r, found in _locate(rows, ranks).items():
-            targets[(m, r)] = found
-    values: dict[tuple[str, int], int] = {}
-    while targets:
-        narrow = {k: t for k, t in targets.items() if t[1] - t[0] < EXACT_WIDTH}
-        wide = {k: t for k, t in targets.items() if t[1] - t[0] >= EXACT_WIDTH}
-        narrow_ranges = sorted({(m, lo, hi) for (m, _), (lo, hi, _) in narrow.items()})
-        wide_ranges = sorted({(m, lo, hi) for (m, _), (lo, hi, _) in wide.items()})
-        # The two jobs of a round are independent and are submitted together.
-        jobs = {}
-        if narrow_ranges:
-            jobs["narrow"] = lambda: _range_rows(long, narrow_ranges, None)
-        if wide_ranges:
-            jobs["wide"] = lambda: _range_rows(long, wide_ranges, SUBRANGES)
-        results = run_all(jobs)
-        if narrow:
-            counts = results["narrow"]
-            for (m, r), (lo, hi, before) in narrow.items():
-                acc = before
-                for v, c in sorted(counts[(m, lo, hi)]):
-                    if acc <= r < acc + c:
-                        values[(m, r)] = v
-                        break
-                    acc += c
-        refined = {}
-        if wide:
-            subs = results["wide"]
-            for (m, r), (lo, hi, before) in wide.items():
-                refined[(m, r)] = _locate(subs[(m, lo, hi)], [r], before)[r]
-        targets = refined
-    edges: dict[str, list[int] | None] = {m: None for m in MEASURES}
-    for m, n in sizes.items():
-        edges[m] = [5 * values[(m, lo)] + k * (values[(m, hi)] - values[(m, lo)]) for lo, hi, k in _positions(n)]
-    return edges
+    by = [*groups, "measure"]
+    long = _long_measures(measures, groups).withColumn("bucket", _bucket(F.col("v")))
+    # Edge j lies at (n - 1) * j / 5, between the values at that rank rounded down and up.
+    low = [F.expr(f"(total - 1) * {j} div 5") for j in range(6)]
+    share = [(F.col("total") - 1) * j % 5 for j in range(6)]
+    ranks = [*low, *(a + F.when(k > 0, 1).otherwise(0) for a, k in zip(low, share))]
+
+    def holds(rank: Column) -> Column:
+        return (F.col("before") <= rank) & (rank < F.col("before") + F.col("n"))
+
+    in_order = Window.partitionBy(*by).orderBy("bucket")
+    buckets = (long.groupBy(*by, "bucket").agg(F.count(F.lit(1)).alias("n"))
+               .select(*by, "bucket", "n", (F.sum("n").over(in_order) - F.col("n")).alias("before"),
+                       F.sum("n").over(Window.partitionBy(*by)).alias("total"))
+               .where(reduce(Column.__or__, map(holds, ranks))).select(*by, "bucket", F.col("before").alias("below"), "total"))
+    # At most twelve buckets of each group and measure are left, so every task can hold them all.
+    inside = Window.partitionBy(*by, "bucket").orderBy("v")
+    values = (long.join(F.broadcast(buckets), [*by, "bucket"]).groupBy(*by, "bucket", "below", "total", "v")
+              .agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("before", F.col("below") + F.sum("n").over(inside) - F.col("n")))
+    found = values.groupBy(*by, "total").agg(*[F.max(F.when(holds(r), F.col("v"))).alias(f"v{i}") for i, r in enumerate(ranks)])
+    return found.select(*by, F.array(*[F.col(f"v{j}") * 5 + share[j] * (F.col(f"v{j + 6}") - F.col(f"v{j}"))
+                                       for j in range(6)]).alias("edges"))
 
 
-def _range_rows(long: DataFrame, ranges: list[tuple[str, int, int]], parts: int | None) -> dict:
-    """Counts inside each (measure, lo, hi) range: per value, or per sub-range when ``parts`` is set.
-
-    Returns {(measure, lo, hi): [(value, count)]} or {(measure, lo, hi): [(sub_lo, sub_hi, count)]}.
-    """
-    which = F.lit(None).cast("int")
-    for i, (m, lo, hi) in reversed(list(enumerate(ranges))):
-        inside = (F.col("measure") == m) & F.col("v").between(lo, hi)
-        which = F.when(inside, F.lit(i)).otherwise(which)
-    tagged = long.select(which.alias("range_id"), "v").filter(F.col("range_id").isNotNull())
-    out: dict = {r: [] for r in ranges}
-    if parts is None:
-        for row in tagged.groupBy("range_id", "v").agg(F.count(F.lit(1)).alias("c")).collect():
-            out[ranges[row["range_id"]]].append((row["v"], row["c"]))
-        return out
-    step = F.lit(None).cast("long")
-    low = F.lit(None).cast("long")
-    for i, (m, lo, hi) in enumerate(ranges):
-        width = -(-(hi - lo + 1) // parts)
-        step = F.when(F.col("range_id") == i, F.lit(width)).otherwise(step)
-        low = F.when(F.col("range_id") == i, F.lit(lo)).otherwise(low)
-    sub = F.floor((F.col("v") - low) / step)
-    rows = (tagged.groupBy("range_id", sub.alias("s"))
-            .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect())
-    for row in rows:
-        out[ranges[row["range_id"]]].append((row["lo"], row["hi"], row["c"]))
-    return out
+def exact_edges(measures: DataFrame) -> dict[str, list[int] | None]:
+    """Per measure, its six exact quintile edges times five, or None without values."""
+    return dict.fromkeys(MEASURES) | {r["measure"]: r["edges"] for r in exact_edges_by(measures).collect()}
 
 
 def approx_edges(measures: DataFrame, accuracy: int = 10000) -> dict[str, list[int] | None]:
@@ -210,32 +134,36 @@ def approx_edges(measures: DataFrame, accuracy: int = 10000) -> dict[str, list[i
     return edges
 
 
-def _bin(value: Column, edges5: list[int] | None, fixed: tuple[int, ...], unit: int) -> Column:
-    distinct = edges5 is not None and all(a < b for a, b in zip(edges5, edges5[1:]))
-    score = F.lit(1)
-    for i, edge in enumerate(fixed, start=1):
-        if distinct:
-            score = score + F.when(value * 5 > F.lit(edges5[i]), 1).otherwise(0)
-        else:
-            score = score + F.when(value > F.lit(edge * unit), 1).otherwise(0)
-    return F.when(value.isNull(), F.lit(None).cast("int")).otherwise(score).cast("int")
-
-
-def score_measures(measures: DataFrame, edges: dict[str, list[int] | None],
-                   fixed_edges: dict[str, tuple[int, ...]] = FIXED_EDGES) -> DataFrame:
-    """Scores, rfm_score and segment for measured customers, given their edges."""
-    r_bin = _bin(F.col("recency"), edges.get("recency"), fixed_edges["recency"], _UNIT["recency"])
-    f_bin = _bin(F.col("frequency"), edges.get("frequency"), fixed_edges["frequency"], _UNIT["frequency"])
-    m_bin = _bin(F.col("monetary"), edges.get("monetary"), fixed_edges["monetary"], _UNIT["monetary"])
-    scored = measures.select("customer_id",
+def _bin(value: Column, edges5: Column, fixed: tuple[int, ...], unit: int) -> Column:
+    def above(edges: list[Column], value: Column) -> Column:
+        return reduce(Column.__add__, [F.when(value > edge, 1).otherwise(0) for edge in edges], F.lit(1))
+
+    distinct = reduce(Column.__and__, [F.get(edges5, F.lit(i)) < F.get(edges5, F.lit(i + 1)) for i in range(5)])
+    score = F.when(distinct, above([F.get(edges5, F.lit(i)) for i in range(1, 5)], value * 5)).otherwise(
+        above([F.lit(edge * unit) for edge in fixed], value))
+    return F.when(value.isNotNull(), score).cast("int")
+
+
+def score_measures(measures: DataFrame, edges: dict[str, list[int] | None] | None = None,
+                   fixed_edges: dict[str, tuple[int, ...]] = FIXED_EDGES, groups: tuple[str, ...] = ()) -> DataFrame:
+    """Scores, rfm_score and segment for measured customers, given their edges.
+
+    Without ``edges``, they stand in the columns ``<measure>_edges``.
+    """
+    def bin_of(measure: str) -> Column:
+        own = F.col(f"{measure}_edges") if edges is None else F.lit(edges.get(measure)).cast("array<bigint>")
+        return _bin(F.col(measure), own, fixed_edges[measure], _UNIT[measure])
+
+    r_bin, f_bin, m_bin = map(bin_of, MEASURES)
+    scored = measures.select(*groups, "customer_id",
                              (F.lit(6) - r_bin).cast("int").alias("recency_score"),
                              f_bin.alias("frequency_score"),
                              m_bin.alias("monetary_score"))
     scores = ("recency_score", "frequency_score", "monetary_score")
     missing = F.greatest(*[F.col(c).isNull() for c in scores])  # a missing measure leaves no score at all
-    scored = scored.select("customer_id", *[F.when(~missing, F.col(c)).alias(c) for c in scores])
+    scored = scored.select(*groups, "customer_id", *[F.when(~missing, F.col(c)).alias(c) for c in scores])
     r, f, m = F.col("recency_score"), F.col("frequency_score"), F.col("monetary_score")
-    return scored.select("customer_id", "recency_score", "frequency_score", "monetary_score",
+    return scored.select(*groups, "customer_id", "recency_score", "frequency_score", "monetary_score",
                          (r + f + m).cast("int").alias("rfm_score"),
                          segment_of(r, f, m).alias("segment"))
 
@@ -265,6 +193,18 @@ def rfm_segments(customers: DataFrame, as_of: dt.date | str, method: str = "exac
     return score_measures(measures, edges, fixed_edges)
 
 
+def rfm_segments_by(customers: DataFrame, groups: tuple[str, ...], as_of: Column) -> DataFrame:
+    """``rfm_segments`` of many groups of customers at once, each scored among its own customers.
+
+    ``as_of`` is the date of a row's group. The number of jobs doesn't depend on
+    the number of groups.
+    """
+    measures = stage_table(rfm_measures(customers, as_of, groups), "rfm-measures")
+    edges = exact_edges_by(measures, groups).groupBy(*groups).agg(
+        *[F.max(F.when(F.col("measure") == m, F.col("edges"))).alias(f"{m}_edges") for m in MEASURES])
+    return score_measures(measures.join(edges, list(groups)), groups=groups)
+
+
 def segment_distribution(segments: DataFrame) -> DataFrame:
     """Customers per segment, largest first (NULL segment is its own group)."""
     return (segments.groupBy("segment").agg(F.count(F.lit(1)).alias("num_customers"))
@@ -283,8 +223,9 @@ def score_distribution(segments: DataFrame) -> DataFrame:
             .orderBy("dimension", "score"))
 
 
-def _rfm_sql(customers_sql: str, as_of: str) -> str:
-    """DuckDB reference statement scoring the rows of ``customers_sql``."""
+def rfm_sql(customers_sql: str, as_of: str, group: str = "") -> str:
+    """DuckDB reference statement scoring the rows of ``customers_sql``, each ``group`` among its own."""
+    key = f"{group}, " if group else ""
     def bins(col: str, unit: int, fixed: tuple[int, ...]) -> str:
         q = " + ".join(f"({col} > {col}_q[{i + 1}])::INT" for i in range(1, 5))
         fx = " + ".join(f"({col} > {e * unit})::INT" for e in fixed)
@@ -296,25 +237,25 @@ def _rfm_sql(customers_sql: str, as_of: str) -> str:
     return f"""
 WITH c AS ({customers_sql}),
 m AS (
-  SELECT customer_id,
-         (DATE '{as_of}' - last_purchase_date)::BIGINT AS recency,
+  SELECT {key}customer_id,
+         ({as_of} - last_purchase_date)::BIGINT AS recency,
          CASE WHEN total_purchases < 1 THEN 1 ELSE total_purchases END::BIGINT AS frequency,
          CASE WHEN (total_spent * 100)::BIGINT < 1 THEN 1 ELSE (total_spent * 100)::BIGINT END AS monetary
   FROM c),
 e AS (
-  SELECT quantile_cont(recency, {qs}) AS recency_q, quantile_cont(frequency, {qs}) AS frequency_q,
+  SELECT {key}quantile_cont(recency, {qs}) AS recency_q, quantile_cont(frequency, {qs}) AS frequency_q,
          quantile_cont(monetary, {qs}) AS monetary_q
-  FROM m),
+  FROM m {f"GROUP BY {group}" if group else ""}),
 scored AS (
-  SELECT customer_id,
+  SELECT {key}customer_id,
          6 - ({bins('recency', 1, FIXED_EDGES['recency'])}) AS recency_score,
          {bins('frequency', 1, FIXED_EDGES['frequency'])} AS frequency_score,
          {bins('monetary', 100, FIXED_EDGES['monetary'])} AS monetary_score
-  FROM m, e WHERE recency IS NOT NULL AND frequency IS NOT NULL AND monetary IS NOT NULL
+  FROM m {f"JOIN e USING ({group})" if group else ", e"} WHERE recency IS NOT NULL AND frequency IS NOT NULL AND monetary IS NOT NULL
   UNION ALL
-  SELECT customer_id, NULL, NULL, NULL FROM m
+  SELECT {key}customer_id, NULL, NULL, NULL FROM m
   WHERE recency IS NULL OR frequency IS NULL OR monetary IS NULL)
-SELECT customer_id, recency_score::INT AS recency_score, frequency_score::INT AS frequency_score,
+SELECT {key}customer_id, recency_score::INT AS recency_score, frequency_score::INT AS frequency_score,
        monetary_score::INT AS monetary_score,
        (recency_score + frequency_score + monetary_score)::INT AS rfm_score,
        CASE WHEN recency_score IS NULL OR frequency_score IS NULL OR monetary_score IS NULL THEN NULL
@@ -341,10 +282,10 @@ def _customers_from_lines_sql(where: str = "") -> str:
     return CLEAN_LINES_SQL + body
 
 
-RFM_SEGMENTS_SQL = _rfm_sql(_customers_from_lines_sql(), "2024-01-01")
-RFM_FALLBACK_SCORES_SQL = _rfm_sql(
-    _customers_from_lines_sql("InvoiceDate::DATE BETWEEN DATE '2023-12-01' AND DATE '2023-12-07'"), "2024-01-01")
-RFM_JOB_SQL = _rfm_sql("SELECT * FROM stored_customers", "2024-01-01")
+RFM_SEGMENTS_SQL = rfm_sql(_customers_from_lines_sql(), "DATE '2024-01-01'")
+RFM_FALLBACK_SCORES_SQL = rfm_sql(
+    _customers_from_lines_sql("InvoiceDate::DATE BETWEEN DATE '2023-12-01' AND DATE '2023-12-07'"), "DATE '2024-01-01'")
+RFM_JOB_SQL = rfm_sql("SELECT * FROM stored_customers", "DATE '2024-01-01'")
 BATCH_SEGMENT_PERFORMANCE_SQL = f"""
 WITH c AS ({_customers_from_lines_sql()}),
 s AS ({RFM_SEGMENTS_SQL})

@@ -301,5 +301,10 @@ def match_cancellations(spark: SparkSession, folder: str) -> DataFrame:
     return cancellations.match_cancellations(_typed(spark, folder))
 
 
+def restate_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue of the landed lines, net of cancellations in the month of their sale."""
+    return cancellations.restate_revenue(_typed(spark, folder))
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.products_bought_together(read_stored(spark, folder, "order_items"))
