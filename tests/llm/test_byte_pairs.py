@@ -50,3 +50,8 @@ def test_partial_characters_and_unknown_ids_decode(spark, library):
     out = {r.doc_id: r.text for r in byte_pairs.decode(
         spark.createDataFrame(rows, "doc_id long, ids array<int>"), byte_pairs.default_tokenizer()).collect()}
     assert out == {1: library.decode(ids[:1], skip_special_tokens=False), 2: "", 3: ""}
+
+
+def test_empty_table(spark):
+    path = byte_pairs.default_tokenizer()
+    assert byte_pairs.decode(byte_pairs.encode(spark.createDataFrame([], "doc_id long, text string"), path), path).count() == 0

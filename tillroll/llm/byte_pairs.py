@@ -22,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # Encoded words that a task keeps from one batch to the next.
 KEPT_WORDS = 300_000
 # Documents whose new words are encoded together.
-DOCS_AT_ONCE = 1000
+DOCS_AT_ONCE = 250
 
 
 def byte_letters() -> dict[str, int]:
@@ -56,6 +57,8 @@ class Vocabulary:
         for letter, b in letters.items():
             self.byte_ids[b] = vocab[letter]
         self.size = max(self.token_bytes) + 1
+        # Bytes by id; the last entry stands for ids outside the vocabulary.
+        self.bytes_by_id = pa.array([self.token_bytes.get(i, b"") for i in range(self.size + 1)], pa.large_binary())
         merges = [m if isinstance(m, list) else m.split(" ") for m in parsed["model"]["merges"]]
         self.left = np.array([vocab[a] for a, _ in merges], np.int64)
         self.right = np.array([vocab[b] for _, b in merges], np.int64)
@@ -132,6 +135,15 @@ class Vocabulary:
         packed = ids[keep].astype(np.int32).tobytes()
         return [packed[a:b] for a, b in zip(cuts, cuts[1:])]
 
+    def decode(self, lists: pa.ListArray) -> list[str]:
+        """The text of each list of token ids, all taken from the vocabulary at once."""
+        ids = pc.fill_null(lists.flatten(), -1).to_numpy(zero_copy_only=False)
+        taken = self.bytes_by_id.take(pa.array(np.where((ids < 0) | (ids > self.size), self.size, ids)))
+        _, offsets, data = taken.buffers()
+        cuts = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))])
+        ends = np.frombuffer(offsets, np.int64)[:len(taken) + 1][cuts].tolist()
+        return [str(data[a:b], "utf-8", "replace") if a < b else "" for a, b in zip(ends, ends[1:])]
+
     def split(self, text: str) -> list[str]:
         """Words of ``text``; special tokens stand as words of their own."""
         if self.special_pattern is None or not any(s in text for s in self.special):
@@ -186,13 +198,11 @@ def decode(coded: DataFrame, tokenizer_file: str) -> DataFrame:
     shared = _definition(coded.sparkSession, tokenizer_file)
 
     def run(batches):
-        token_bytes = _vocabulary(shared.value).token_bytes
+        vocabulary = _vocabulary(shared.value)
         for batch in batches:
             for part in (batch.slice(i, DOCS_AT_ONCE) for i in range(0, batch.num_rows, DOCS_AT_ONCE)):
                 ids = part.column("ids")
-                texts = [b"".join(filter(None, map(token_bytes.get, row.as_py() or ()))).decode("utf-8", "replace")
-                         for row in ids]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, pa.array(texts, pa.string())],
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, pa.array(vocabulary.decode(ids), pa.string())],
                                                  names=["doc_id", "ids", "text"])
 
     return coded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, text string")
