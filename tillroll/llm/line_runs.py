@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.sources.staging import stage_table
@@ -36,30 +36,45 @@ PLACE = ["doc_id", "version", "line"]
 LONG_LINE_WORDS = 50
 
 
-def _ranked(places: DataFrame, *by: str) -> DataFrame:
+def _ranked(places: DataFrame, *by: str, also: tuple[str, ...] = ()) -> DataFrame:
     """Places that share ``by`` with another place, with their rank in its order and the first such place."""
     shared = places.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*PLACE)).alias("first")).where("n > 1")
     ranks = shared.orderBy(*by).select(*by, "first", F.monotonically_increasing_id().alias("new_rank"))
-    return places.join(ranks, list(by)).select(*PLACE, F.col("new_rank").alias("rank"), "first")
+    return places.join(ranks, list(by)).select(*PLACE, F.col("new_rank").alias("rank"), "first", *also)
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_words: int | None = None) -> DataFrame:
     """Later copies of runs of lines: ``doc_id``, ``version`` (the text's hash), ``line``, ``lines`` and ``first``.
 
     A place is listed once for each power of two of lines that it shares with
     an earlier place; ``first`` is the earliest place with the same lines.
+    With ``min_words``, later copies of lines of so many words and of whole
+    documents of one line are listed with ``alone`` besides; an empty text is no
+    copy of another.
     """
+    def hashed(line: Column) -> Column:
+        # Most lines are too short for so many words, whatever these are.
+        long = F.lit(False) if min_words is None else (
+            (F.char_length(line) >= 2 * min_words - 1) & (F.size(F.split(F.trim(line), r"\s+")) >= min_words))
+        return F.struct(F.xxhash64(line).alias("id"), long.alias("long"))
+
+    whole = F.lit(min_words is not None) & (F.instr("text", "\n") == 0) & (F.col("text") != "")
     lines = docs.where("text is not null").select(
         F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("version"),
-        F.posexplode(F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))).alias("line", "id"))
-    tied, length, found = stage_table(_ranked(lines, "id").distinct(), "lines"), 1, []
+        whole.alias("whole"), F.posexplode(F.transform(F.split("text", "\n"), hashed)).alias("line", "hashed"))
+    lines = lines.select(*PLACE, "hashed.id", (F.col("whole") | F.col("hashed.long")).alias("alone"))
+    tied, length = stage_table(_ranked(lines, "id", also=("alone",)).distinct(), "lines"), 1
+    alone = tied.where("alone").drop("first")
+    firsts = alone.groupBy("rank").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*PLACE)).alias("first")).where("n > 1")
+    found = [alone.join(firsts, "rank").where(F.struct(*PLACE) > F.col("first")).select(
+        *PLACE, F.lit(1).alias("lines"), "first", "alone")]
     while not tied.isEmpty():
         later = F.struct(*PLACE) > F.col("first")
-        found.append(tied.where(later).select(*PLACE, F.lit(length).alias("lines"), "first"))
+        found.append(tied.where(later).select(*PLACE, F.lit(length).alias("lines"), "first", F.lit(False).alias("alone")))
         further = tied.select("doc_id", "version", (F.col("line") - length).alias("line"), F.col("rank").alias("then"))
         pairs = tied.select(*PLACE, "rank").join(further, PLACE)
         tied, length = stage_table(_ranked(pairs, "rank", "then"), "lines"), 2 * length
-    return reduce(DataFrame.union, found) if found else tied.select(*PLACE, F.lit(1).alias("lines"), "first")
+    return reduce(DataFrame.union, found)
 
 
 def deleted_lines(runs: DataFrame) -> DataFrame:
@@ -81,22 +96,6 @@ def deleted_lines(runs: DataFrame) -> DataFrame:
         (-F.max("longest")["nearest"]).alias("copy_of"))
 
 
-def _single_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Later copies of long lines and of whole documents of one line, like ``repeated_runs``.
-
-    An empty text is no copy of another.
-    """
-    lines = F.split("text", "\n")
-    single = docs.where("text is not null").select(
-        F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("version"), (F.size(lines) == 1).alias("whole"),
-        F.posexplode(lines).alias("line", "words"))
-    long = F.size(F.split(F.trim("words"), r"\s+")) >= min_words
-    single = single.withColumn("long", long).where("long or (whole and words != '')").select(
-        *PLACE, F.xxhash64("words").alias("id")).distinct()
-    firsts = single.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*PLACE)).alias("first")).where("n > 1")
-    return single.join(firsts, "id").where(F.struct(*PLACE) > F.col("first")).select(*PLACE, F.lit(1).alias("lines"), "first")
-
-
 def delete_repeated_lines(docs: DataFrame, min_lines: int = 2, min_words: int | None = None) -> DataFrame:
     """``docs`` without later copies of runs of at least ``min_lines`` lines (a power of two).
 
@@ -109,9 +108,7 @@ def delete_repeated_lines(docs: DataFrame, min_lines: int = 2, min_words: int |
     """
     if min_lines < 1 or min_lines & (min_lines - 1):
         raise ValueError("min_lines must be a power of two")
-    runs = repeated_runs(docs).where(F.col("lines") >= min_lines)
-    if min_words is not None:
-        runs = runs.union(_single_lines(docs, min_words))
+    runs = repeated_runs(docs, min_words).where((F.col("lines") >= min_lines) | F.col("alone"))
     gone = deleted_lines(runs).select(
         F.col("doc_id").alias("gone_id"), F.col("version").alias("gone_version"), "gone", "copy_of")
     docs = docs.drop("gone_id", "gone_version", "gone", "copy_of")
