@@ -5,8 +5,9 @@ in toxic examples. Weights are TF-IDF with document counts over all documents;
 terms that stand out in toxic examples weigh several times as much, so an
 insult counts in a long text, while a text with an unknown insult still finds
 the examples that it resembles otherwise. Every example is indexed by all its
-terms, and a document is compared with each example that shares one, so the
-nearest examples are exact. Their votes, weighted by closeness and calibrated
+terms, in blocks of examples with the highest weight of each term there. These
+bound the cosines of a block, and blocks that can't hold one of the nearest
+examples are skipped, so the nearest examples are exact. Their votes, weighted by closeness and calibrated
 on the examples themselves, give the score; the nearest ones are its evidence.
 
 Edge cases: a null or empty text, like one that shares no word with an example,
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +33,22 @@ from tillroll.sources.tables import read_parquet_table
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6, 7)
 # The most examples that are indexed.
-EXAMPLES = 20_000
+EXAMPLES = 3_000
+# Documents that a task holds as words at once.
+DOCS_AT_ONCE = 500
+# Examples in one block of the index.
+BLOCK = 32
 # How telling a term must be to weigh more: chance makes one in 3,000 so telling.
 LEAST_EVIDENCE = 8.0
 TELLING_WEIGHT = 4
 NEIGHBOURS = 40
 # Votes weigh by this power of the cosine, so that a copy of an example outvotes many distant ones.
-CLOSENESS = 3
-PRIOR_WEIGHT = 0.05
+CLOSENESS = 4
+PRIOR_WEIGHT = 0.2
+
+
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(i, DOCS_AT_ONCE) for batch in batches for i in range(0, batch.num_rows, DOCS_AT_ONCE))
 
 
 def forms(word: str) -> list[str]:
@@ -79,32 +89,66 @@ class Vocabulary:
         return ids, weights / max(1e-12, float(np.sqrt((weights ** 2).sum() + (others ** 2).sum())))
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All whole numbers of the ranges from ``starts`` to below ``ends``, one range after another."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 class Index:
-    """Labelled examples by term."""
+    """Labelled examples by term and block.
+
+    An entry stands for a term in a block: the highest weight there and the range
+    of its postings, which hold the examples with their weights.
+    """
 
     def __init__(self, examples: list[tuple[int, int, np.ndarray, np.ndarray]], terms: int):
+        # Examples with the same commonest word, mostly of one language, lie together.
+        examples = sorted(examples, key=lambda e: (int(e[2][np.argmin(e[3])]) if len(e[2]) else -1, e[0]))
         self.doc_ids = np.array([e[0] for e in examples], np.int64)
         self.labels = np.array([e[1] for e in examples], float)
+        self.blocks = -(-len(examples) // BLOCK)
         term = np.concatenate([np.empty(0, np.int64), *(e[2] for e in examples)])
         weight = np.concatenate([np.empty(0), *(e[3] for e in examples)])
-        example = np.repeat(np.arange(len(examples), dtype=np.int32), [len(e[2]) for e in examples])
-        order = np.argsort(term, kind="stable")
+        example = np.repeat(np.arange(len(examples)), [len(e[2]) for e in examples])
+        order = np.lexsort((example, term))
         self.example, self.weight = example[order], weight[order]
-        self.starts = np.searchsorted(term[order], np.arange(terms + 1))
+        entry = term[order] * max(1, self.blocks) + self.example // BLOCK
+        first = np.flatnonzero(np.r_[True, entry[1:] != entry[:-1]][:len(entry)])
+        self.postings = np.r_[first, len(entry)]
+        self.block = entry[first] % max(1, self.blocks)
+        self.highest = np.maximum.reduceat(self.weight, first) if len(first) else np.empty(0)
+        self.starts = np.searchsorted(term[order][first], np.arange(terms + 1))
 
     def nearest(self, ids: np.ndarray, weights: np.ndarray, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the nearest examples, nearest first; ``without`` leaves one doc_id out."""
         if not len(ids) or not len(self.doc_ids):
             return np.empty(0, np.int64), np.empty(0)
         begins, ends = self.starts[ids], self.starts[ids + 1]
-        parts = [slice(a, b) for a, b in zip(begins.tolist(), ends.tolist())]
-        products = np.concatenate([self.weight[p] for p in parts]) * np.repeat(weights, ends - begins)
-        total = np.bincount(np.concatenate([self.example[p] for p in parts]), products, len(self.doc_ids))
-        if without is not None:
-            total[self.doc_ids == without] = 0
+        entries, weights = _ranges(begins, ends), np.repeat(weights, ends - begins)
+        blocks = self.block[entries]
+        bounds = np.bincount(blocks, self.highest[entries] * weights, self.blocks)
+
+        def cosines(chosen: np.ndarray) -> np.ndarray:
+            inside = chosen[blocks]
+            begins, ends = self.postings[entries[inside]], self.postings[entries[inside] + 1]
+            at = _ranges(begins, ends)
+            found = np.bincount(self.example[at], self.weight[at] * np.repeat(weights[inside], ends - begins), len(self.doc_ids))
+            if without is not None:
+                found[self.doc_ids == without] = 0
+            return found
+
+        # The most promising blocks first; others only if their bound reaches what these give.
+        few = min(self.blocks, 1 + 2 * NEIGHBOURS // BLOCK)
+        chosen = bounds >= np.partition(bounds, -few)[-few]
+        total = cosines(chosen)
         least = np.partition(total, -NEIGHBOURS)[-NEIGHBOURS] if len(total) > NEIGHBOURS else 0
+        more = ~chosen & (bounds > 0) & (bounds >= least - 1e-9)
+        if more.any():
+            total += cosines(more)
+            least = np.partition(total, -NEIGHBOURS)[-NEIGHBOURS] if len(total) > NEIGHBOURS else 0
         places = np.flatnonzero((total >= least) & (total > 0))
-        places = places[np.lexsort((places, -total[places]))[:NEIGHBOURS]]
+        places = places[np.lexsort((self.doc_ids[places], -total[places]))[:NEIGHBOURS]]
         return places, total[places]
 
     def vote(self, places: np.ndarray, cosines: np.ndarray, share: float) -> float:
@@ -120,7 +164,7 @@ def _terms(examples: DataFrame, share: float) -> pa.Table:
     """
     def count(batches):
         toxic, clean = Counter(), Counter()
-        for batch in batches:
+        for batch in _parts(batches):
             for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
                 (toxic if label else clean).update({f for w in word_counts(text) for f in forms(w)})
         terms = [*{*toxic, *clean}]
@@ -145,7 +189,7 @@ def _document_counts(docs: DataFrame, terms: dict[str, int]) -> np.ndarray:
 
     def count(batches):
         n = np.zeros(len(terms), np.int64)
-        for batch in batches:
+        for batch in _parts(batches):
             for text in batch.column("text").to_pylist():
                 n[list(shared.value.count(text)[0])] += 1
         yield pa.RecordBatch.from_pydict({"term": np.flatnonzero(n), "n": n[n > 0]})
@@ -182,7 +226,7 @@ def score_toxicity(docs: DataFrame, examples: DataFrame) -> DataFrame:
     words = context.broadcast(vocabulary)
 
     def vectors(batches):
-        for batch in batches:
+        for batch in _parts(batches):
             found = [words.value.vector(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("label"), pa.array([i for i, _ in found], pa.list_(pa.int64())),
@@ -197,7 +241,7 @@ def score_toxicity(docs: DataFrame, examples: DataFrame) -> DataFrame:
     index = context.broadcast(Index(known, len(vocabulary.terms)))
 
     def left_out(batches):
-        for batch in batches:
+        for batch in _parts(batches):
             votes = [index.value.vote(*index.value.nearest(*words.value.vector(text), doc_id), share) for doc_id, text in zip(
                 batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array(votes, pa.float64()), batch.column("label")], names=["vote", "label"])
@@ -208,7 +252,7 @@ def score_toxicity(docs: DataFrame, examples: DataFrame) -> DataFrame:
         calibration = fit_logistic(votes.column("vote").to_numpy()[:, None], votes.column("label").to_numpy().astype(float))
 
     def run(batches):
-        for batch in batches:
+        for batch in _parts(batches):
             near = [index.value.nearest(*words.value.vector(t)) for t in batch.column("text").to_pylist()]
             votes = np.array([index.value.vote(*n, share) for n in near])
             scores = sigmoid(votes * calibration[0] + calibration[1]) if calibration is not None else votes
