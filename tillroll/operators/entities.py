@@ -105,19 +105,20 @@ def split_invoice_loss(clean: DataFrame) -> DataFrame:
                     to_money(F.col("lines_amount") - F.col("kept")).alias("lost_amount")))
 
 
-def build_order_items(clean: DataFrame) -> DataFrame:
+def build_order_items(clean: DataFrame, numbered: bool = True) -> DataFrame:
     """One item per clean line, numbered 1.. within its invoice in file order.
 
     Repeated lines are kept; lines whose invoice has no order are kept too.
     The numbering splits a very large invoice over many tasks (see
-    ``tillroll.operators.numbering``).
+    ``tillroll.operators.numbering``). Without ``numbered``, items have no
+    order_item_id and are not shuffled; counts and sums need no more.
     """
     require_columns(clean, ("row_seq", "InvoiceNo", "StockCode", "Quantity", "UnitPrice", "TotalPrice"),
                     "clean lines")
-    numbered = number_within(clean, "InvoiceNo", "row_seq", "order_item_id")
-    return numbered.select(
+    lines = number_within(clean, "InvoiceNo", "row_seq", "order_item_id") if numbered else clean
+    return lines.select(
         F.col("InvoiceNo").alias("order_id"),
-        F.col("order_item_id"),
+        *(["order_item_id"] if numbered else []),
         F.concat(F.lit("P"), F.col("StockCode")).alias("product_id"),
         F.col("Quantity").alias("quantity"),
         to_money(F.col("UnitPrice")).alias("unit_price"),
@@ -138,22 +139,22 @@ class Batch:
                 "orders": self.orders, "order_items": self.order_items}
 
 
-def build_batch(lines: DataFrame, split_invoices: str = "last") -> Batch:
+def build_batch(lines: DataFrame, split_invoices: str = "last", numbered: bool = True) -> Batch:
     """The four entities of categorized clean lines, each its own plan over ``lines``."""
     return Batch(customers=build_customers(lines),
                  products=build_products(lines),
                  orders=build_orders(lines, split_invoices),
-                 order_items=build_order_items(lines))
+                 order_items=build_order_items(lines, numbered))
 
 
-def normalize(categorized: DataFrame, split_invoices: str = "last") -> Batch:
-    """Split categorized clean lines into the four entities.
+def normalize(categorized: DataFrame, split_invoices: str = "last", numbered: bool = True) -> Batch:
+    """Split categorized clean lines into the four entities; items get numbers only if ``numbered``.
 
     Each entity is its own plan and pre-aggregates on its own key. A job
     that needs all four computes them over cached or staged lines (see
     ``tillroll.plans.load.cached_batch``) so the lines are cleaned once.
     """
-    return build_batch(categorized, split_invoices)
+    return build_batch(categorized, split_invoices, numbered)
 
 
 def batch_summary(batch: Batch) -> DataFrame:

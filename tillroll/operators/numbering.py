@@ -21,19 +21,19 @@ CHUNK_SHIFT = 20
 
 
 def number_within(df: DataFrame, group: str, order: str, name: str, shift: int = CHUNK_SHIFT) -> DataFrame:
-    """``df`` with ``name`` = 1-based position of each row within ``group`` by the integer ``order``."""
-    tagged = df.withColumn("_chunk", F.shiftright(F.col(order).cast("long"), shift))
-    keys = [group, "_chunk"]
+    """``df`` with ``name`` = 1-based position of each row within ``group`` by the integer ``order``.
+
+    The rows are shuffled once: the offsets, one per chunk, come to where they are.
+    """
+    # Structs are equal even if they hold NULL, so rows without a group are numbered as one.
+    tagged = df.withColumns({"_group": F.struct(group), "_chunk": F.shiftright(F.col(order).cast("long"), shift)})
+    keys = ["_group", "_chunk"]
     counts = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(F.col(group).alias("_g"), F.col("_chunk").alias("_c"),
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    earlier = Window.partitionBy("_group").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     numbered = tagged.withColumn("_local", F.row_number().over(Window.partitionBy(*keys).orderBy(order)))
-    # Null-safe equality, so a NULL group is numbered as one group too.
-    cond = F.col(group).eqNullSafe(F.col("_g")) & (F.col("_chunk") == F.col("_c"))
-    return (numbered.join(offsets, cond)
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_chunk", "_local", "_offset", "_g", "_c"))
+    return (numbered.join(offsets, keys).withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
+            .select(*df.columns, name))
 
 
 def rank_from_highest(df: DataFrame, value: str, name: str) -> DataFrame:

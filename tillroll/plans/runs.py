@@ -89,7 +89,7 @@ def build_order_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize(spark: SparkSession, folder: str) -> DataFrame:
-    return entities.batch_summary(entities.normalize(_staged_lines(spark, folder)))
+    return entities.batch_summary(entities.normalize(_staged_lines(spark, folder), numbered=False))
 
 
 def split_invoice_loss(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,12 +149,12 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_columns(spark: SparkSession, folder: str) -> DataFrame:
-    batch = entities.normalize(_staged_lines(spark, folder))
+    batch = entities.normalize(_staged_lines(spark, folder), numbered=False)
     return quality.check_columns(batch.as_dict())
 
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
-    batch = entities.normalize(_staged_lines(spark, folder))
+    batch = entities.normalize(_staged_lines(spark, folder), numbered=False)
     return quality.check_unique_keys({
         "customers": (read_stored(spark, folder, "customers"), "customer_id"),
         "products": (read_stored(spark, folder, "products"), "product_id"),
