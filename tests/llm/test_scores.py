@@ -22,13 +22,15 @@ def test_held_out_accuracy(spark, scored, label, least):
     assert np.mean([r.predicted == r[label] for r in out]) >= least
 
 
-def test_nearest_examples_equal_scoring_all():
+@pytest.mark.parametrize("common", [0, 5, 256])
+def test_nearest_examples_equal_scoring_all(monkeypatch, common):
+    monkeypatch.setattr(toxicity, "COMMON_TERMS", common)
     rng = np.random.default_rng(3)
-    dense = rng.random((200, 30)) * (rng.random((200, 30)) < 0.15)
+    dense = rng.random((500, 60)) * (rng.random((500, 60)) < 0.1)
     dense /= np.maximum(1e-12, np.linalg.norm(dense, axis=1))[:, None]
-    index = toxicity.Index([(i, i % 2, np.flatnonzero(v), v[v > 0]) for i, v in enumerate(dense)], 30)
-    for i, v in enumerate(dense):
-        _, cosines = index.nearest(np.flatnonzero(v), v[v > 0], without=i)
+    vectors = [(np.flatnonzero(v), v[v > 0]) for v in dense]
+    index = toxicity.Index([(i, i % 2, *v) for i, v in enumerate(vectors)], 60)
+    for i, (v, (_, cosines)) in enumerate(zip(dense, index.nearest(vectors, [*range(500)]))):
         every = np.delete(dense @ v, i)
         expected = np.sort(every[every > 0])[::-1][:toxicity.NEIGHBOURS]
         assert cosines == pytest.approx(expected)

@@ -5,7 +5,8 @@ in toxic examples. Weights are TF-IDF with document counts over all documents;
 terms that stand out in toxic examples weigh several times as much, so an
 insult counts in a long text, while a text with an unknown insult still finds
 the examples that it resembles otherwise. Every example is indexed by all its
-terms, in blocks of examples with the highest weight of each term there. These
+terms. The few terms that most examples have are compared as a matrix; all others
+are listed in blocks of examples, with the highest weight of each term there. These
 bound the cosines of a block, and blocks that can't hold one of the nearest
 examples are skipped, so the nearest examples are exact. Their votes, weighted by closeness and calibrated
 on the examples themselves, give the score; the nearest ones are its evidence.
@@ -36,6 +37,8 @@ BEGINNINGS = (4, 5, 6, 7)
 EXAMPLES = 3_000
 # Documents that a task holds as words at once.
 DOCS_AT_ONCE = 500
+# Terms with so many examples that a matrix is faster than lists.
+COMMON_TERMS = 512
 # Examples in one block of the index.
 BLOCK = 32
 # How telling a term must be to weigh more: chance makes one in 3,000 so telling.
@@ -111,6 +114,13 @@ class Index:
         term = np.concatenate([np.empty(0, np.int64), *(e[2] for e in examples)])
         weight = np.concatenate([np.empty(0), *(e[3] for e in examples)])
         example = np.repeat(np.arange(len(examples)), [len(e[2]) for e in examples])
+        common = np.argsort(-np.bincount(term, minlength=terms), kind="stable")[:COMMON_TERMS]
+        self.row = np.full(terms, -1)
+        self.row[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), len(examples)), np.float32)
+        row = self.row[term]
+        self.common[row[row >= 0], example[row >= 0]] = weight[row >= 0]
+        term, weight, example = term[row < 0], weight[row < 0], example[row < 0]
         order = np.lexsort((example, term))
         self.example, self.weight = example[order], weight[order]
         entry = term[order] * max(1, self.blocks) + self.example // BLOCK
@@ -120,34 +130,42 @@ class Index:
         self.highest = np.maximum.reduceat(self.weight, first) if len(first) else np.empty(0)
         self.starts = np.searchsorted(term[order][first], np.arange(terms + 1))
 
-    def nearest(self, ids: np.ndarray, weights: np.ndarray, without: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the nearest examples, nearest first; ``without`` leaves one doc_id out."""
-        if not len(ids) or not len(self.doc_ids):
-            return np.empty(0, np.int64), np.empty(0)
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]],
+                without: list[int] | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Places and cosines of the examples nearest to each vector, nearest first.
+
+        ``without`` leaves out one doc_id for each vector.
+        """
+        if not len(self.doc_ids) or not vectors:
+            return [(np.empty(0, np.int64), np.empty(0))] * len(vectors)
+        wanted = np.zeros((len(vectors), len(self.common)), np.float32)
+        rare = []
+        for i, (ids, weights) in enumerate(vectors):
+            row = self.row[ids]
+            wanted[i, row[row >= 0]] = weights[row >= 0]
+            rare.append((ids[row < 0], weights[row < 0]))
+        totals = (wanted @ self.common).astype(float)
+        if without is not None:
+            totals[np.array(without)[:, None] == self.doc_ids] = -np.inf
+        return [self._nearest(total, *terms) for total, terms in zip(totals, rare)]
+
+    def _nearest(self, total: np.ndarray, ids: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples, given their cosines over common terms and the rare terms to add."""
+        def least() -> float:
+            return np.partition(total, -NEIGHBOURS)[-NEIGHBOURS] if len(total) > NEIGHBOURS else 0.0
+
         begins, ends = self.starts[ids], self.starts[ids + 1]
         entries, weights = _ranges(begins, ends), np.repeat(weights, ends - begins)
-        blocks = self.block[entries]
-        bounds = np.bincount(blocks, self.highest[entries] * weights, self.blocks)
-
-        def cosines(chosen: np.ndarray) -> np.ndarray:
-            inside = chosen[blocks]
+        if len(entries):
+            blocks = self.block[entries]
+            bounds = np.bincount(blocks, self.highest[entries] * weights, self.blocks)
+            bounds += np.maximum.reduceat(total, np.arange(0, len(total), BLOCK))
+            # More terms only add to a cosine, so a block below what is reached already can't matter.
+            inside = (bounds >= least() - 1e-9)[blocks]
             begins, ends = self.postings[entries[inside]], self.postings[entries[inside] + 1]
             at = _ranges(begins, ends)
-            found = np.bincount(self.example[at], self.weight[at] * np.repeat(weights[inside], ends - begins), len(self.doc_ids))
-            if without is not None:
-                found[self.doc_ids == without] = 0
-            return found
-
-        # The most promising blocks first; others only if their bound reaches what these give.
-        few = min(self.blocks, 1 + 2 * NEIGHBOURS // BLOCK)
-        chosen = bounds >= np.partition(bounds, -few)[-few]
-        total = cosines(chosen)
-        least = np.partition(total, -NEIGHBOURS)[-NEIGHBOURS] if len(total) > NEIGHBOURS else 0
-        more = ~chosen & (bounds > 0) & (bounds >= least - 1e-9)
-        if more.any():
-            total += cosines(more)
-            least = np.partition(total, -NEIGHBOURS)[-NEIGHBOURS] if len(total) > NEIGHBOURS else 0
-        places = np.flatnonzero((total >= least) & (total > 0))
+            total = total + np.bincount(self.example[at], self.weight[at] * np.repeat(weights[inside], ends - begins), len(total))
+        places = np.flatnonzero((total >= least()) & (total > 0))
         places = places[np.lexsort((self.doc_ids[places], -total[places]))[:NEIGHBOURS]]
         return places, total[places]
 
@@ -242,8 +260,9 @@ def score_toxicity(docs: DataFrame, examples: DataFrame) -> DataFrame:
 
     def left_out(batches):
         for batch in _parts(batches):
-            votes = [index.value.vote(*index.value.nearest(*words.value.vector(text), doc_id), share) for doc_id, text in zip(
-                batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())]
+            near = index.value.nearest([words.value.vector(t) for t in batch.column("text").to_pylist()],
+                                       batch.column("doc_id").to_pylist())
+            votes = [index.value.vote(*n, share) for n in near]
             yield pa.RecordBatch.from_arrays([pa.array(votes, pa.float64()), batch.column("label")], names=["vote", "label"])
 
     calibration = None
@@ -253,7 +272,7 @@ def score_toxicity(docs: DataFrame, examples: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in _parts(batches):
-            near = [index.value.nearest(*words.value.vector(t)) for t in batch.column("text").to_pylist()]
+            near = index.value.nearest([words.value.vector(t) for t in batch.column("text").to_pylist()])
             votes = np.array([index.value.vote(*n, share) for n in near])
             scores = sigmoid(votes * calibration[0] + calibration[1]) if calibration is not None else votes
             yield pa.RecordBatch.from_arrays(
