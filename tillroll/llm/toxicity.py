@@ -19,7 +19,7 @@ of both labels every text scores their share (0 without examples).
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -68,19 +68,21 @@ class Vocabulary:
     def __init__(self, terms: dict[str, int], weights: np.ndarray, unseen: float = 1.0):
         self.terms, self.weights, self.unseen = terms, weights, unseen
         self.openings = {t[:BEGINNINGS[0]] for t in terms if t.endswith("-")}
+        # Words that count for no word beginning, most of all.
+        self.plain = {t: i for t, i in terms.items() if t[:BEGINNINGS[0]] not in self.openings}
 
     def count(self, text: str | None) -> tuple[dict[int, int], list[int]]:
         """How often each known term occurs in a text, and each unseen word."""
-        found, unseen, terms = defaultdict(int), [], self.terms
-        for word, n in word_counts(text).items():
-            if word in terms:
-                found[terms[word]] += n
-            else:
-                unseen.append(n)
-            if word[:BEGINNINGS[0]] in self.openings:
-                for term in forms(word)[1:]:
+        counts, terms = word_counts(text), self.terms
+        ids = [*map(self.plain.get, counts)]
+        found, unseen = dict(zip(ids, counts.values())), []
+        if found.pop(None, 0):
+            for word, n in [(word, n) for (word, n), i in zip(counts.items(), ids) if i is None]:
+                if word not in terms:
+                    unseen.append(n)
+                for term in [word, *(forms(word)[1:] if word[:BEGINNINGS[0]] in self.openings else ())]:
                     if term in terms:
-                        found[terms[term]] += n
+                        found[terms[term]] = found.get(terms[term], 0) + n
         return found, unseen
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
