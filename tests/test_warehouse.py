@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import entities
 from tillroll.plans import jobs, load
 from tillroll.session import fresh_dir
+from tillroll.sources import buckets
 from tillroll.sources.tables import read_lines, read_stored
 from tillroll.sources.warehouse import Warehouse, from_table_folder
 
@@ -99,51 +100,81 @@ def test_audit_log_is_compacted(spark, sf001):
     assert len(wh.snapshot()["data_processing_log"]) == 1
 
 
-def _two_file_warehouse(spark):
-    """A warehouse whose orders stand in two files, o1 to o4 and o5 to o8."""
+def _orders(spark, first, last):
+    return spark.range(first, last).selectExpr("concat('o', id) AS order_id", "'c1' AS customer_id",
+                                               "timestamp'2024-01-01' AS order_date", "'Xland' AS country",
+                                               "id AS total_amount")
+
+
+def _order_warehouse(spark):
+    """A warehouse with the orders o1 to o8."""
     wh = Warehouse.open_or_create(spark, fresh_dir(spark, "wh test"))
-    halves = [spark.range(a, b).selectExpr("concat('o', id) AS order_id", "'c1' AS customer_id",
-                                           "timestamp'2024-01-01' AS order_date", "'Xland' AS country",
-                                           "id AS total_amount").coalesce(1) for a, b in ((1, 5), (5, 9))]
-    wh.commit({"orders": [wh.stage("orders", half) for half in halves]}, wh.version())
-    return wh, halves[0]
-
-
-def test_change_leaves_files_without_its_keys(spark):
-    wh, half = _two_file_warehouse(spark)
-    second = wh.snapshot()["orders"][1]
-    resent = half.where("order_id = 'o2'").withColumn("total_amount", F.lit(90))
-    after = load.apply_change(wh, "orders", resent)
-    assert {r.order_id: int(r.total_amount) for r in after.collect()} == {
-        "o1": 1, "o2": 90, "o3": 3, "o4": 4, "o5": 5, "o6": 6, "o7": 7, "o8": 8}
-    assert [path.startswith(second + "/") for path in wh.snapshot()["orders"]] == [True, False]
-    load.apply_change(wh, "orders", resent.withColumn("order_id", F.lit("o9")))
-    assert wh.table("orders").count() == 9
-    assert len(wh.unused_folders(1)) == 1 and wh.unused_folders(10) == []
+    wh.commit({"orders": [wh.stage("orders", _orders(spark, 1, 9))]}, wh.version())
+    return wh
+
+
+def _amounts(orders):
+    return {r.order_id: int(r.total_amount) for r in orders.collect()}
+
+
+def test_change_rewrites_only_buckets_with_its_keys(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 300)
+    wh = _order_warehouse(spark)
+    expected = {f"o{i}": i for i in range(1, 9)}
+    assert _amounts(load.apply_change(wh, "orders", _orders(spark, 2, 3))) == expected  # the whole table is put in buckets
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 2**20)
+    before = wh.snapshot()["orders"]
+    assert len(before) > 2
+
+    resent = _orders(spark, 2, 3).withColumn("total_amount", F.lit(90))
+    assert _amounts(load.apply_change(wh, "orders", resent)) == expected | {"o2": 90}
+    after = wh.snapshot()["orders"]
+    assert len(after) == len(before) and len(set(before) - set(after)) == 1
+
+    assert _amounts(load.apply_change(wh, "orders", _orders(spark, 20, 60))) == (
+        expected | {"o2": 90} | {f"o{i}": i for i in range(20, 60)})
+    assert set(after) < set(wh.snapshot()["orders"])  # new keys leave all stored folders alone
+    near = load.keyed_table(wh, "orders", wh.version()).rows_near(_orders(spark, 30, 31).select("order_id"))
+    assert "o30" in _amounts(near) and near.count() < 48
+
     load.compact_table(wh, "orders")
-    assert wh.table("orders").count() == 9 and len(wh.unused_folders(1)) == 4
+    assert wh.table("orders").count() == 48
+    folders = [path.rsplit("/", 1)[1] for path in wh.snapshot()["orders"]]
+    assert len(folders) == len(set(folders))
+    assert len(wh.unused_folders(1)) == 4 and wh.unused_folders(10) == []
+
+
+def test_buckets_grow_with_their_table(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 4000)
+    wh = _order_warehouse(spark)
+    load.apply_change(wh, "orders", _orders(spark, 1, 2))
+    first = load.keyed_table(wh, "orders", wh.version()).buckets
+    load.apply_change(wh, "orders", _orders(spark, 9, 20_000))
+    after = load.apply_change(wh, "orders", _orders(spark, 1, 2))
+    assert load.keyed_table(wh, "orders", wh.version()).buckets > first
+    assert after.count() == after.select("order_id").distinct().count() == 19_999
 
 
 def test_views_show_rows_of_later_loads(spark):
     from tillroll.plans.views import follow_warehouse
-    wh, half = _two_file_warehouse(spark)
+    wh = _order_warehouse(spark)
     follow_warehouse(wh, "2024-01-02")
     assert spark.table("vw_country_sales").count() == 1
-    load.apply_change(wh, "orders", half.where("order_id = 'o1'").withColumn("country", F.lit("Yland")))
+    load.apply_change(wh, "orders", _orders(spark, 1, 2).withColumn("country", F.lit("Yland")))
     assert {r.country for r in spark.table("vw_country_sales").collect()} == {"Xland", "Yland"}
 
 
 def test_failed_write_is_logged(spark, sf001, monkeypatch):
     import pytest
     wh = from_table_folder(spark, fresh_dir(spark, "wh-test"), sf001)
-    before, stage = wh.table("data_processing_log").count(), wh.stage
+    before, stage = wh.table("data_processing_log").count(), buckets.BucketChange.stage
 
-    def broken(name, df):
-        if name == "orders":
+    def broken(change, rows):
+        if change.table.name == "orders":
             raise OSError("made up for the test")
-        return stage(name, df)
+        return stage(change, rows)
 
-    monkeypatch.setattr(wh, "stage", broken)
+    monkeypatch.setattr(buckets.BucketChange, "stage", broken)
     with pytest.raises(OSError):
         load.load_batch(wh, _valid_batch(spark, sf001))
     log = wh.table("data_processing_log")

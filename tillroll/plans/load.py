@@ -1,8 +1,8 @@
 """Loading a batch into the warehouse, all or nothing, with an audit row.
 
 The batch entities are materialized first and validated against the merged
-tables. Then the stored files that hold a key of the batch are rewritten with
-its rows, and one warehouse commit publishes them beside the untouched files. A
+tables. Then the buckets that hold a key of the batch are written anew with its
+rows, and one warehouse commit publishes them beside the untouched buckets. A
 batch with any violating row changes nothing. Every attempt appends one row to
 the data_processing_log table, failed ones included, in a commit of its own.
 """
@@ -20,6 +20,7 @@ from tillroll.operators import maintenance
 from tillroll import parallel
 from tillroll.operators.entities import Batch
 from tillroll.schemas import LOAD_LOG
+from tillroll.sources.buckets import BucketedTable
 from tillroll.sources.staging import stage_table
 from tillroll.sources.warehouse import CommitConflict, Warehouse
 
@@ -101,23 +102,37 @@ def merged_tables(warehouse: Warehouse, batch: Batch, base: int) -> dict[str, Da
     }
 
 
+def known_parents(warehouse: Warehouse, batch: Batch, base: int) -> dict[str, DataFrame]:
+    """Customers, products and orders that rows of ``batch`` may refer to once it is applied to version ``base``.
+
+    Of the stored tables, only the buckets that those references fall in are read.
+    """
+    references = {"customers": batch.orders.select("customer_id"), "products": batch.order_items.select("product_id"),
+                  "orders": batch.order_items.select("order_id")}
+    stored = parallel.run_all({name: (lambda name=name, keys=keys: keyed_table(warehouse, name, base).rows_near(keys))
+                               for name, keys in references.items()})
+    return {name: getattr(maintenance, f"upsert_{name}")(rows, getattr(batch, name)) for name, rows in stored.items()}
+
+
+def keyed_table(warehouse: Warehouse, name: str, base: int) -> BucketedTable:
+    """A loaded table in buckets of the key by which batches replace its rows."""
+    return BucketedTable(warehouse, name, REPLACED_BY[name], base)
+
+
 def stage_change(warehouse: Warehouse, name: str, batch: DataFrame, base: int,
                  batch_orders: DataFrame | None = None) -> list[str]:
-    """Write table ``name`` of version ``base`` with ``batch`` applied; return its files, not yet published.
+    """Write table ``name`` of version ``base`` with ``batch`` applied; return its folders, not yet published.
 
-    Only files that hold a key of the batch are written anew, so a load of new
-    orders adds files and leaves the stored ones alone. Order items are
-    replaced for all of ``batch_orders``.
+    Order items are replaced for all of ``batch_orders``.
     """
-    key = REPLACED_BY[name]
-    touched, kept = warehouse.split_files(name, (batch if batch_orders is None else batch_orders).select(key), base)
-    rows = warehouse.read(name, touched)
+    keys = (batch if batch_orders is None else batch_orders).select(REPLACED_BY[name])
+    change = keyed_table(warehouse, name, base).change(keys)
     if name == "order_items":
         last_id = warehouse.table(name, base).agg(F.max("order_item_id")).first()[0] or 0
-        merged = maintenance.replace_order_items(rows, batch_orders, batch, last_id)
+        merged = maintenance.replace_order_items(change.rows, batch_orders, batch, last_id)
     else:
-        merged = getattr(maintenance, f"upsert_{name}")(rows, batch)
-    return [*kept, warehouse.stage(name, merged)]
+        merged = getattr(maintenance, f"upsert_{name}")(change.rows, batch)
+    return [*change.kept, *change.stage(merged)]
 
 
 def apply_change(warehouse: Warehouse, name: str, batch: DataFrame, batch_orders: DataFrame | None = None) -> DataFrame:
@@ -128,14 +143,13 @@ def apply_change(warehouse: Warehouse, name: str, batch: DataFrame, batch_orders
 
 
 def compact_table(warehouse: Warehouse, name: str) -> int:
-    """Rewrite a loaded table in the order of its key; returns the new version.
+    """Write each bucket of a loaded table as one folder again; returns the new version.
 
-    Loads add files. Joined and sorted, few of them hold the keys of a later
-    batch.
+    Loads of new keys add folders to the buckets.
     """
     base = warehouse.version()
-    ordered = warehouse.table(name, base).orderBy(REPLACED_BY[name])
-    return warehouse.commit({name: [warehouse.stage(name, ordered)]}, base, "compact")
+    change = keyed_table(warehouse, name, base).change()
+    return warehouse.commit({name: change.stage(change.rows)}, base, "compact")
 
 
 def _now() -> dt.datetime:
@@ -205,9 +219,9 @@ def load_batch(warehouse: Warehouse, batch: Batch, process_name: str = "data_loa
             counts = {name: df.count() for name, df in batch.as_dict().items()}
         records = int(sum(counts.values()))
         version = base = warehouse.version()
-        merged = merged_tables(warehouse, batch, base)
-        violations = maintenance.batch_violations(batch, merged["customers"], merged["products"],
-                                                  merged["orders"]).first()["violations"] or 0
+        parents = known_parents(warehouse, batch, base)
+        violations = maintenance.batch_violations(batch, parents["customers"], parents["products"],
+                                                  parents["orders"]).first()["violations"] or 0
         if violations:
             error = f"{violations} batch row(s) break key, required-column or link rules; nothing was loaded"
         else:

@@ -35,7 +35,7 @@ def set_aside(judged: Batch, quarantine: str, when: dt.datetime) -> None:
 
 
 def stage_refresh(warehouse: Warehouse, good: Batch, base: int, as_of: dt.date | str) -> dict[str, list[str]]:
-    """Write the five data tables as they are after ``good`` is merged; return their files, not yet published."""
+    """Write the five data tables as they are after ``good`` is merged; return their folders, not yet published."""
     # Items may belong to an order that was set aside; they replace its stored items all the same.
     replaced = good.orders.select("order_id").union(good.order_items.select("order_id")).distinct()
     staged = parallel.run_all({
@@ -45,7 +45,7 @@ def stage_refresh(warehouse: Warehouse, good: Batch, base: int, as_of: dt.date |
     })
     customers = maintenance.upsert_customers(warehouse.table("customers", base), good.customers)
     totals = lifetime.lifetime_totals(customers, warehouse.read("orders", staged["orders"]))
-    staged["customers"] = [warehouse.stage("customers", totals)]
+    staged["customers"] = load.keyed_table(warehouse, "customers", base).change().stage(totals)
     segments = rfm.rfm_segments(warehouse.read("customers", staged["customers"]), as_of, stage=False)
     staged["customer_segments"] = [warehouse.stage("customer_segments", segments)]
     return staged
@@ -63,8 +63,8 @@ def nightly_refresh(raw: DataFrame, warehouse: Warehouse, quarantine: str, as_of
     with load.failures_logged(warehouse, PROCESS_NAME, start):
         batch = staged_batch_from_lines(raw)
         base = warehouse.version()
-        merged = load.merged_tables(warehouse, batch, base)
-        judged = maintenance.judged_batch(batch, merged["customers"], merged["products"], merged["orders"])
+        parents = load.known_parents(warehouse, batch, base)
+        judged = maintenance.judged_batch(batch, parents["customers"], parents["products"], parents["orders"])
         judged = Batch(**parallel.run_all({name: (lambda name=name, rows=rows: stage_table(rows, f"judged-{name}"))
                                            for name, rows in judged.as_dict().items()}))
         set_aside(judged, quarantine, start)

@@ -7,9 +7,6 @@ metadata files go through here; data is always written by Spark.
 
 from __future__ import annotations
 
-import re
-from urllib.parse import unquote
-
 from pyspark.sql import SparkSession
 
 
@@ -65,6 +62,7 @@ def qualify(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(p).toString())
 
 
-def plain_path(uri: str) -> str:
-    """A file's path as ``qualify`` writes it, from the escaped form in which Spark reports input files."""
-    return re.sub(r"^(\w+:)//(?=/)", r"\1", unquote(uri))
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of a file, or of all files below a folder."""
+    fs, p = _fs_and_path(spark, path)
+    return fs.getContentSummary(p).getLength()

@@ -11,8 +11,8 @@ create (HDFS) only one of two concurrent writers can publish a given
 version; elsewhere, keep one writer per warehouse. Nothing is ever
 overwritten or deleted; ``unused_folders`` lists what may go.
 
-A commit may name single files, so a change rewrites only the files that hold
-a changed key and keeps the others where they are.
+A commit names all folders of a table, so a change may write some of them anew
+and keep the others where they are (see ``tillroll.sources.buckets``).
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.schemas import WAREHOUSE, conform
 from tillroll.sources import fs
@@ -83,21 +82,6 @@ class Warehouse:
         own = [p for p in paths if p.startswith(f"{self.root}/")]
         return [self.spark.read.parquet(*part) for part in (own, [p for p in paths if p not in set(own)]) if part]
 
-    def split_files(self, name: str, keys: DataFrame, version: int) -> tuple[list[str], list[str]]:
-        """Files of table ``name`` with and without any key of ``keys`` (one column, named as in the table).
-
-        Only the key column is read. The lists are as long as the table has
-        files, like those that Spark itself keeps to plan a scan.
-        """
-        key = keys.columns[0]
-        touched, files = set(), set()
-        for part in self._parts(self.snapshot(version).get(name, [])):
-            files.update(map(fs.plain_path, part.inputFiles()))
-            placed = part.select(key, F.col("_metadata.file_path").alias("file"))
-            touched.update(fs.plain_path(r["file"]) for r in placed.join(keys, key, "left_semi")
-                           .select("file").distinct().collect())
-        return sorted(touched), sorted(files - touched)
-
     def tables(self, version: int | None = None) -> dict[str, DataFrame]:
         v = self.version() if version is None else version
         return {name: self.table(name, v) for name in self.schemas}

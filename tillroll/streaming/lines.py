@@ -14,25 +14,26 @@
 
 The upserts keep an intermediate table at (day, invoice, customer) or
 (customer, invoice) grain, so distinct counts stay exact without holding a
-set per day or per customer in one place. Every keyed table is stored as
-hash buckets of its key, one folder per bucket, and a micro-batch rewrites
-only the buckets its keys fall in; the commit swaps just those folders.
+set per day or per customer in one place. Every keyed table is kept in hash
+buckets of its key (see ``tillroll.sources.buckets``), and a micro-batch
+rewrites only the buckets that hold one of its days or customers.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
 from tillroll.functions.money import to_money
 from tillroll.operators import catalog, cleaning
-from tillroll.schemas import CUSTOMERS, LANDED_LINES, conform
+from tillroll.operators.maintenance import upsert
+from tillroll.schemas import CUSTOMERS, LANDED_LINES
 from tillroll.sources import fs
+from tillroll.sources.buckets import BucketedTable
 from tillroll.sources.warehouse import CommitConflict, Warehouse
 
 CLEAN_STREAM_COLUMNS = cleaning.CLEAN_COLUMNS + ("Category",)
@@ -130,79 +131,34 @@ def _merge(old: DataFrame, new: DataFrame, keys: list[str], aggs: list) -> DataF
     return untouched.unionByName(merged_rows.select(*old.columns))
 
 
-# Keyed tables are stored as this many hash buckets of their key, one folder
-# per bucket, so a micro-batch rewrites only the buckets its keys fall in.
-BUCKETS = 64
-
-
-def _bucket_of(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
-
-
-def _bucket_paths(paths: list[str]) -> dict[int, str]:
-    return {int(p.rstrip("/").rsplit("bucket=", 1)[1]): p for p in paths}
-
-
-def _read_buckets(store: Warehouse, name: str, base: int, buckets: set[int], key: str) -> DataFrame:
-    """Rows of the touched buckets of table ``name`` as of ``base``, with their bucket column."""
-    schema = store.schemas[name][0]
-    paths = [p for b, p in _bucket_paths(store.snapshot(base).get(name, [])).items() if b in buckets]
-    df = store.spark.read.schema(schema).parquet(*paths) if paths else store.spark.createDataFrame([], schema)
-    return conform(df, schema).withColumn("bucket", _bucket_of(F.col(key)))
-
-
-def _replace_buckets(store: Warehouse, name: str, base: int, rows: DataFrame, buckets: set[int]) -> list[str]:
-    """Write the touched buckets' new rows and return the table's bucket folders after the change."""
-    schema = store.schemas[name][0]
-    out = f"{store.root}/data/{name}/{uuid.uuid4().hex}"
-    # Rebalancing on the bucket gives few files per bucket; adaptive
-    # execution still splits a bucket that holds a very hot key.
-    (rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], "bucket")
-     .hint("rebalance", "bucket").write.partitionBy("bucket").parquet(out))
-    written = {int(n.split("=", 1)[1]): f"{out}/{n}" for n in fs.list_names(store.spark, out)
-               if n.startswith("bucket=")}
-    current = {b: p for b, p in _bucket_paths(store.snapshot(base).get(name, [])).items() if b not in buckets}
-    current.update(written)
-    return [current[b] for b in sorted(current)]
-
-
-def _touched(df: DataFrame) -> set[int]:
-    """Bucket numbers present in ``df`` (at most ``BUCKETS`` values reach the driver)."""
-    return {r[0] for r in df.select("bucket").distinct().collect()}
-
-
 def daily_sales_batch(store: Warehouse, lines: DataFrame, batch_id: int, checkpoint: str = "") -> None:
-    """Apply one micro-batch of clean lines to the daily totals (touched day buckets only)."""
+    """Apply one micro-batch of clean lines to the totals of its days."""
     def work(base: int) -> dict[str, list[str]]:
         keys = ["sale_date", "InvoiceNo", "CustomerID"]
         partial = (lines.filter(F.col("InvoiceDate").isNotNull())
                    .groupBy(F.to_date("InvoiceDate").alias("sale_date"), "InvoiceNo", "CustomerID")
-                   .agg(F.sum("TotalPrice").cast("decimal(38,4)").alias("revenue"))
-                   .withColumn("bucket", _bucket_of(F.col("sale_date"))))
-        partial = partial.persist()
+                   .agg(F.sum("TotalPrice").cast("decimal(38,4)").alias("revenue"))).persist()
         try:
-            buckets = _touched(partial)
-            if not buckets:
+            if partial.isEmpty():
                 return {}
-            old = _read_buckets(store, "day_invoices", base, buckets, "sale_date")
-            state = _merge(old, partial, keys + ["bucket"], [F.sum("revenue").cast("decimal(38,4)").alias("revenue")])
-            state_paths = _replace_buckets(store, "day_invoices", base, state, buckets)
+            days = partial.select("sale_date").distinct()
+            invoices = BucketedTable(store, "day_invoices", "sale_date", base).change(days)
+            written = invoices.stage(_merge(invoices.rows, partial, keys,
+                                            [F.sum("revenue").cast("decimal(38,4)").alias("revenue")]))
+            daily = (store.read("day_invoices", written).join(days, "sale_date", "left_semi").groupBy("sale_date")
+                     .agg(F.count_distinct("InvoiceNo").alias("num_invoices"),
+                          F.count_distinct("CustomerID").alias("num_customers"),
+                          F.sum("revenue").cast("decimal(38,4)").alias("revenue")))
+            totals = BucketedTable(store, "daily_sales", "sale_date", base).change(days)
+            return {"day_invoices": [*invoices.kept, *written],
+                    "daily_sales": [*totals.kept, *totals.stage(upsert(totals.rows, daily, "sale_date"))]}
         finally:
             partial.unpersist()
-        state = (store.spark.read.schema(DAY_INVOICES).parquet(*[p for b, p in _bucket_paths(state_paths).items()
-                                                                 if b in buckets])
-                 .withColumn("bucket", _bucket_of(F.col("sale_date"))))
-        daily = (state.groupBy("sale_date", "bucket")
-                 .agg(F.count_distinct("InvoiceNo").alias("num_invoices"),
-                      F.count_distinct("CustomerID").alias("num_customers"),
-                      F.sum("revenue").cast("decimal(38,4)").alias("revenue")))
-        return {"day_invoices": state_paths,
-                "daily_sales": _replace_buckets(store, "daily_sales", base, daily, buckets)}
     _apply_once(store, batch_id, work, checkpoint)
 
 
 def customer_totals_batch(store: Warehouse, lines: DataFrame, batch_id: int, checkpoint: str = "") -> None:
-    """Apply one micro-batch of clean lines to the customer records (touched customer buckets only)."""
+    """Apply one micro-batch of clean lines to the records of its customers."""
     def work(base: int) -> dict[str, list[str]]:
         first = F.min(F.when(F.col("Country").isNotNull(), F.struct("row_seq", "Country")))
         partial = (lines.groupBy("CustomerID", "InvoiceNo")
@@ -210,41 +166,30 @@ def customer_totals_batch(store: Warehouse, lines: DataFrame, batch_id: int, che
                         F.max(F.to_date("InvoiceDate")).alias("last_day"),
                         F.sum("TotalPrice").cast("decimal(38,4)").alias("spent"))
                    .select("CustomerID", "InvoiceNo", F.col("f.row_seq").alias("first_seq"),
-                           F.col("f.Country").alias("first_country"), "first_day", "last_day", "spent")
-                   .withColumn("bucket", _bucket_of(F.col("CustomerID"))))
-        partial = partial.persist()
-        keys = ["CustomerID", "InvoiceNo", "bucket"]
-        merge_first = F.min(F.when(F.col("first_seq").isNotNull(), F.struct("first_seq", "first_country")))
+                           F.col("f.Country").alias("first_country"), "first_day", "last_day", "spent")).persist()
+        first_line = F.min(F.when(F.col("first_seq").isNotNull(), F.struct("first_seq", "first_country")))
         try:
-            buckets = _touched(partial)
-            if not buckets:
+            if partial.isEmpty():
                 return {}
-            old = _read_buckets(store, "customer_invoices", base, buckets, "CustomerID")
-            touched = partial.select(*keys).distinct()
-            merged_rows = (old.join(touched, keys, "left_semi").unionByName(partial)
-                           .groupBy(*keys).agg(merge_first.alias("f"), F.min("first_day").alias("first_day"),
-                                               F.max("last_day").alias("last_day"),
-                                               F.sum("spent").cast("decimal(38,4)").alias("spent"))
-                           .select(*keys, F.col("f.first_seq").alias("first_seq"),
-                                   F.col("f.first_country").alias("first_country"), "first_day", "last_day",
-                                   "spent"))
-            state = old.join(touched, keys, "left_anti").unionByName(merged_rows.select(*old.columns))
-            state_paths = _replace_buckets(store, "customer_invoices", base, state, buckets)
+            ids = partial.select("CustomerID").distinct()
+            invoices = BucketedTable(store, "customer_invoices", "CustomerID", base).change(ids)
+            written = invoices.stage(_merge(
+                invoices.rows, partial, ["CustomerID", "InvoiceNo"],
+                [first_line.getField("first_seq").alias("first_seq"),
+                 first_line.getField("first_country").alias("first_country"), F.min("first_day").alias("first_day"),
+                 F.max("last_day").alias("last_day"), F.sum("spent").cast("decimal(38,4)").alias("spent")]))
+            customers = (store.read("customer_invoices", written).join(ids, "CustomerID", "left_semi")
+                         .groupBy(F.col("CustomerID").alias("customer_id"))
+                         .agg(first_line.getField("first_country").alias("country"),
+                              F.min("first_day").alias("first_purchase_date"),
+                              F.max("last_day").alias("last_purchase_date"),
+                              F.count(F.lit(1)).cast("int").alias("total_purchases"),
+                              to_money(F.sum("spent")).alias("total_spent")))
+            records = BucketedTable(store, "customers", "customer_id", base).change(ids)
+            return {"customer_invoices": [*invoices.kept, *written],
+                    "customers": [*records.kept, *records.stage(upsert(records.rows, customers, "customer_id"))]}
         finally:
             partial.unpersist()
-        state = (store.spark.read.schema(CUSTOMER_INVOICES)
-                 .parquet(*[p for b, p in _bucket_paths(state_paths).items() if b in buckets]))
-        first_country = F.min(F.when(F.col("first_seq").isNotNull(), F.struct("first_seq", "first_country")))
-        customers = (state.groupBy("CustomerID")
-                     .agg(first_country.getField("first_country").alias("country"),
-                          F.min("first_day").alias("first_purchase_date"),
-                          F.max("last_day").alias("last_purchase_date"),
-                          F.count(F.lit(1)).cast("int").alias("total_purchases"),
-                          to_money(F.sum("spent")).alias("total_spent"))
-                     .withColumnRenamed("CustomerID", "customer_id")
-                     .withColumn("bucket", _bucket_of(F.col("customer_id"))))
-        return {"customer_invoices": state_paths,
-                "customers": _replace_buckets(store, "customers", base, customers, buckets)}
     _apply_once(store, batch_id, work, checkpoint)
 
 
