@@ -57,3 +57,12 @@ def test_replayed_batch_is_applied_once(spark, sf001):
     streams.daily_sales_batch(store, lines, 0)
     assert as_rows(streams.daily_sales_table(store).toPandas()) == once
     assert os.path.basename(base).startswith("stream-test")
+
+
+def test_only_the_table_itself_is_streamed(spark, sf001):
+    folder = fresh_dir(spark, "stream-test")
+    lines = read_lines(spark, sf001).limit(100)
+    lines.write.parquet(f"{folder}/invoice_lines.parquet")
+    lines.write.parquet(f"{folder}/invoice_lines_old.parquet")
+    once = streams.clean_line_stream(spark.read.parquet(f"{folder}/invoice_lines.parquet")).count()
+    assert streams.stream_clean_lines_from_folder(spark, folder).count() == once > 0

@@ -231,8 +231,9 @@ def daily_sales_table(store: Warehouse) -> DataFrame:
 # landing stream; sinks, stores and checkpoints go under the shared folder.
 
 def _lines_source(spark: SparkSession, folder: str) -> DataFrame:
-    # The table is one file or a folder of part files; the path matches either.
-    return raw_line_stream(spark, f"{folder.rstrip('/')}/invoice_lines*.parquet")
+    # The table is one file or a folder of part files. A stream takes a single file only from a pattern; this one
+    # matches no other name.
+    return raw_line_stream(spark, f"{folder.rstrip('/')}/{{invoice_lines}}.parquet")
 
 
 def stream_clean_lines_from_folder(spark: SparkSession, folder: str) -> DataFrame:
