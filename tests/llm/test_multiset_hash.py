@@ -36,6 +36,21 @@ def test_likeness(spark):
     assert likeness(spark, "", None) == 1
 
 
+def test_edit_of_a_single_sentence(spark):
+    words = [f"word{i}" for i in range(90)]
+    edited = " ".join(words[:60] + [f"new{i}" for i in range(30)])
+    assert likeness(spark, " ".join(words), edited) == pytest.approx(2 / 3, abs=0.25)
+    assert likeness(spark, " ".join(words), " ".join(f"other{i}" for i in range(90))) < 0.35
+
+
+def test_long_sentences_in_any_order(spark):
+    first, second = (" ".join(f"{name}{i}" for i in range(40)) + "." for name in "ab")
+    a, b, together, turned = prints(spark, [first, second, f"{first} {second}", f"{second}\n{first}"])
+    assert together == turned and a[0] > 1
+    row = spark.createDataFrame([(a, b)], "a array<int>, b array<int>")
+    assert row.select(mh.add(F.col("a"), F.col("b"))).first()[0] == together
+
+
 def test_very_many_equal_passages_do_not_overflow(spark):
     (many,) = prints(spark, ["x\n" * (2 ** 20 + 5)])
     assert many[0] == 6

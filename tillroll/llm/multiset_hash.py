@@ -1,8 +1,10 @@
 """Fingerprints of documents that add up.
 
-A text is a multiset of passages: its lines, cut after sentences. Each passage
-hashes to a wide vector of 0 and 1, and a document's fingerprint is the sum of
-its passages' vectors, each lane modulo 2**20, led by the number of passages.
+A text is a multiset of passages: its lines, cut after sentences and after about
+every eighth word, which the hash of the word decides. An edit so changes only the
+passages around it, even in a short text of one sentence. Each passage hashes to
+a wide vector of 0 and 1, and a document's fingerprint is the sum of its
+passages' vectors, each lane modulo 2**20, led by the number of passages.
 So the order of passages doesn't matter, equal texts have equal fingerprints,
 and inserting or deleting a passage adds or subtracts its vector. As the lanes
 are independent, the angle between two fingerprints tells how much of two
@@ -17,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PASSAGE_END = r"\n|(?<=[.!?]) "
+SENTENCE_END = r"\n|(?<=[.!?]) "
+WORDS_PER_PASSAGE = 8
 LANE_MASK = (1 << 20) - 1
 # Three lanes share a 64-bit integer while they are summed; the bit above each takes its carry.
 SPACED = sum(1 << 21 * i for i in range(3))
@@ -26,10 +29,19 @@ HASHES, SHIFTS = 2, 21
 LANES = HASHES * SHIFTS * 3
 
 
+def _passages(text: Column) -> Column:
+    """The passages of ``text``, none of which depends on the sentences around it."""
+    def marked(word: Column) -> Column:
+        # A sentence holds no line break, so one can mark the words to cut after.
+        return F.when(F.xxhash64(word) % WORDS_PER_PASSAGE == 0, F.concat(word, F.lit("\n"))).otherwise(word)
+
+    return F.flatten(F.transform(F.split(F.coalesce(text, F.lit("")), SENTENCE_END), lambda sentence: F.split(
+        F.array_join(F.transform(F.split(sentence, " "), marked), " "), "\n ")))
+
+
 def _packed_sum(text: Column) -> Column:
     """Lanes of all passages, three to an integer; the last integer counts passages."""
-    passages = F.transform(F.split(F.coalesce(text, F.lit("")), PASSAGE_END),
-                           lambda p: F.array(*[F.xxhash64(p, F.lit(seed)) for seed in range(HASHES)]))
+    passages = F.transform(_passages(text), lambda p: F.array(*[F.xxhash64(p, F.lit(seed)) for seed in range(HASHES)]))
 
     def add(total: Column, hashes: Column) -> Column:
         lanes = [(total[h * SHIFTS + s] + F.shiftrightunsigned(hashes[h], s).bitwiseAND(SPACED)).bitwiseAND(PACKED_MASK)
