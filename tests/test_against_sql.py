@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import assert_same, duck, table_dir
-from tillroll.operators import baskets, cleaning, entities, lifetime, maintenance, quality, reports, rfm
+from tillroll.operators import baskets, cleaning, cube, entities, lifetime, maintenance, quality, reports, rfm
 from tillroll.plans import jobs, load, runs, views
 
 CASES = [
@@ -61,6 +61,8 @@ CASES = [
     (runs.segment_migration, lifetime.SEGMENT_MIGRATION_SQL),
     (runs.refresh_lifetime_totals, lifetime.REFRESH_LIFETIME_TOTALS_SQL),
     (runs.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (runs.recommend_products, baskets.RECOMMEND_PRODUCTS_SQL),
+    (runs.sales_cube, cube.SALES_CUBE_SQL),
     (jobs.upsert_customers_from_folder, maintenance.UPSERT_CUSTOMERS_SQL),
     (jobs.upsert_products_from_folder, maintenance.UPSERT_PRODUCTS_SQL),
     (jobs.upsert_orders_from_folder, maintenance.UPSERT_ORDERS_SQL),

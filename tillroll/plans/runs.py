@@ -12,13 +12,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import (baskets, cancellations, catalog, cleaning, entities, lifetime, maintenance, quality,
-                                reports, rfm)
+from tillroll.operators import (baskets, cancellations, catalog, cleaning, cube, entities, forecasts, lifetime,
+                                maintenance, quality, reports, rfm)
 from tillroll.sources.staging import stage_table
 from tillroll.sources.tables import read_lines, read_stored
 
 # Reference date for recency and day counts in the scheduled reports.
 AS_OF = dt.date(2024, 1, 1)
+# First days of the purchasing plan and of the campaign to win customers back.
+DEMAND_START = dt.date(2023, 3, 4)
+REPEAT_START = dt.date(2023, 1, 1)
 
 
 def _typed(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,3 +311,23 @@ def restate_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.products_bought_together(read_stored(spark, folder, "order_items"))
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.recommend_products(read_stored(spark, folder, "orders"), read_stored(spark, folder, "order_items"),
+                                      read_stored(spark, folder, "products"))
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the cube as a table for dashboards and return it as written."""
+    names = ("orders", "order_items", "products", "customer_segments")
+    return stage_table(cube.sales_cube(*(read_stored(spark, folder, name) for name in names)), "sales-cube")
+
+
+def forecast_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasts.forecast_demand(read_stored(spark, folder, "orders"), read_stored(spark, folder, "order_items"),
+                                     DEMAND_START)
+
+
+def predict_repeat_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasts.predict_repeat_purchase(read_stored(spark, folder, "orders"), REPEAT_START)
