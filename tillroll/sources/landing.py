@@ -20,10 +20,12 @@ from __future__ import annotations
 
 import re
 import sys
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 from urllib.parse import unquote, urlparse
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,7 +46,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(xlsx)
 
 FILE_COLUMNS = ("row_seq",) + RAW_COLUMNS
-TEXT_SCHEMA = StructType([StructField("path", StringType()), StructField("line_no", LongType()),
+TEXT_SCHEMA = StructType([StructField("source_file", StringType()), StructField("line_no", LongType()),
                           *[StructField(c, StringType()) for c in FILE_COLUMNS]])
 CSV_GLOB = "*.[cC][sS][vV]"
 ROWS_AT_ONCE = 10_000
@@ -71,19 +73,21 @@ def typed_from_text(text: DataFrame) -> DataFrame:
 
 def _most_fields(spark: SparkSession, folder: str) -> int:
     """The number of fields of the widest header among the CSV files; 0 without a file."""
+    # Numbers only, so that the text of the lines is neither sorted nor kept.
+    commas, quotes = (F.length("value") - F.length(F.replace("value", F.lit(c))) for c in ',"')
     first = (spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=CSV_GLOB)
              .where("_metadata.file_block_start = 0")
-             .select("value", F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("place"))
-             .groupBy("path").agg(F.min_by("value", "place").alias("header")))
-    quotes, commas = (F.length("header") - F.length(F.replace("header", F.lit(c))) for c in '",')
-    widest, broken = first.agg(F.max(commas), F.bool_or(quotes % 2 != 0)).first()
+             .select(commas.alias("commas"), quotes.alias("quotes"), F.col("_metadata.file_path").alias("path"),
+                     F.monotonically_increasing_id().alias("place"))
+             .groupBy("path").agg(F.min_by("commas", "place").alias("commas"), F.min_by("quotes", "place").alias("quotes")))
+    widest, broken = first.agg(F.max("commas"), F.bool_or(F.col("quotes") % 2 != 0)).first()
     if broken:
         raise ValueError(f"a header under {folder} has a line break inside a name")
     return 0 if widest is None else widest + 1
 
 
 def _csv_lines(spark: SparkSession, folder: str, multiline: bool) -> DataFrame | None:
-    """Path, line_no and the text columns of every CSV line; None without a file."""
+    """source_file, line_no and the text columns of every CSV line; None without a file."""
     fields = [f"_c{i}" for i in range(_most_fields(spark, folder))]
     if not fields:
         return None
@@ -93,39 +97,48 @@ def _csv_lines(spark: SparkSession, folder: str, multiline: bool) -> DataFrame |
     records = stage_table(spark.read.options(**options).schema(", ".join(f"{f} string" for f in fields)).csv(folder).select(
         F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place")), "csv-records")
-    # One row per file and split: its first record, and how many records the file has before it.
+    # One row per file and split: its first record, how many records the file has before it, and where the file's
+    # header has each column (0: nowhere).
     earlier = Window.partitionBy("path").orderBy("block")
+    places = {c: F.first(f"at_{c}").over(earlier).alias(f"at_{c}") for c in FILE_COLUMNS}
     blocks = (records.groupBy("path", "block")
-              .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"), F.min_by("fields", "place").alias("header"))
-              .select("path", "block", "first", F.first("header").over(earlier).alias("header"),
-                      (F.sum("n").over(earlier) - F.col("n")).alias("before")))
-    lines = records.join(blocks, ["path", "block"]).withColumn("line_no", F.col("place") - F.col("first") + F.col("before"))
+              .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"),
+                   *[F.min_by(F.coalesce(F.array_position("fields", c), F.lit(0)), "place").alias(f"at_{c}") for c in FILE_COLUMNS])
+              .select("path", "block", (F.sum("n").over(earlier) - F.col("n") - F.col("first")).alias("shift"), *places.values()))
+    known = (F.col("at_InvoiceNo") > 0) & (F.col("at_StockCode") > 0)
+    name = F.when(known, _relative(F.col("path"), folder, spark)).otherwise(
+        F.raise_error(F.concat(F.lit("no header with invoice columns in "), "path")))
+    blocks = blocks.withColumn("source_file", name)
+    lines = records.join(blocks, ["path", "block"]).withColumn("line_no", F.col("place") + F.col("shift"))
 
     def named(column: str) -> Column:
-        at = F.coalesce(F.array_position("header", column), F.lit(0))
+        at = F.col(f"at_{column}")
         return F.when(at > 0, F.get("fields", (at - 1).cast("int")))
 
-    known = F.array_contains("header", "InvoiceNo") & F.array_contains("header", "StockCode")
-    path = F.when(known, F.col("path")).otherwise(F.raise_error(F.concat(F.lit("no header with invoice columns in "), "path")))
-    return lines.where("line_no > 0").select(path.alias("path"), "line_no", *[named(c).alias(c) for c in FILE_COLUMNS])
+    return lines.where("line_no > 0").select("source_file", "line_no", *[named(c).alias(c) for c in FILE_COLUMNS])
 
 
-def _decode_workbooks(batches):
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            header, rows = xlsx.read_first_sheet(bytes(content), frozenset({"InvoiceDate"}))
-            at = [header.index(c) if c in header else None for c in FILE_COLUMNS]
-            for start in range(0, len(rows), ROWS_AT_ONCE):
-                yield pd.DataFrame([(path, line_no, *(row[i] if i is not None and i < len(row) else None for i in at))
-                                    for line_no, row in enumerate(rows[start:start + ROWS_AT_ONCE], start + 1)],
-                                   columns=TEXT_SCHEMA.names)
+def _decode_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name, content in zip(*batch.columns):
+            rows = xlsx.first_sheet_rows(content.as_py(), frozenset({"InvoiceDate"}))
+            header = next(rows, [])
+            width, line_no = len(header), 0
+            while block := list(islice(rows, ROWS_AT_ONCE)):
+                columns = list(zip(*[(row + [None] * (width - len(row)))[:width] for row in block]))
+                texts = [pa.array(columns[header.index(c)], pa.string()) if c in header else pa.nulls(len(block), pa.string())
+                         for c in FILE_COLUMNS]
+                numbers = pa.array(range(line_no + 1, line_no + len(block) + 1), pa.int64())
+                line_no += len(block)
+                yield pa.RecordBatch.from_arrays([pa.repeat(name, len(block)).cast(pa.string()), numbers, *texts],
+                                                 names=TEXT_SCHEMA.names)
 
 
 def _workbook_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Path, line_no and the text columns of every line in the first sheets of the workbooks."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", XLSX_GLOB).load(folder).select("path", "content"))
-    return stage_table(files.mapInPandas(_decode_workbooks, TEXT_SCHEMA), "workbook-lines")
+    """source_file, line_no and the text columns of every line in the first sheets of the workbooks."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", XLSX_GLOB)
+             .load(folder).select(_relative(F.col("path"), folder, spark).alias("source_file"), "content"))
+    return stage_table(files.mapInArrow(_decode_workbooks, TEXT_SCHEMA), "workbook-lines")
 
 
 def _in_order(lines: DataFrame) -> DataFrame:
@@ -152,7 +165,7 @@ def scan_exports(spark: SparkSession, folder: str, kinds: tuple[str, ...] = ("cs
     if not parts:
         raise FileNotFoundError(f"no {' or '.join(f'.{k}' for k in kinds)} export files under {folder}")
     lines = reduce(DataFrame.unionByName, parts).select(
-        _relative(F.col("path"), folder, spark).alias("source_file"), "line_no",
+        "source_file", "line_no",
         *[F.nullif(F.col(c), F.lit("")).alias(c) for c in FILE_COLUMNS])
     return typed_from_text(_in_order(lines)).select("row_seq", "source_file", "line_no", *RAW_COLUMNS)
 
