@@ -58,6 +58,14 @@ def _lines(spark, n: int):
         (F.col("id") % 7).cast("decimal(18,4)").alias("UnitPrice"), F.lit("17850").alias("CustomerID"), F.lit("France").alias("Country"))
 
 
+def test_conflicts_are_found_without_sorting_the_lines(spark, settings):
+    settings(adaptive__enabled="false", shuffle__partitions="1")
+    out = quality.product_attribute_conflicts(_lines(spark, 600_000))
+    assert _most_memory(out) < 80_000_000
+    first = {r.stock_code: (r.num_descriptions, r.num_prices, r.kept_description, int(r.kept_price)) for r in out.collect()}
+    assert first == {f"S{i}": (2, 7, f"A CUP OF KIND {i}", i % 7) for i in range(50)}
+
+
 def _workbook(path, rows: str) -> bytes:
     with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
         z.writestr("xl/workbook.xml", f'<workbook {MAIN} xmlns:r="{REL}"><sheets><sheet name="x" r:id="r1"/></sheets></workbook>')

@@ -153,9 +153,16 @@ def customer_country_conflicts(clean: DataFrame) -> DataFrame:
 
 
 def product_attribute_conflicts(clean: DataFrame) -> DataFrame:
-    """Stock codes with several descriptions or prices, with the ones the product keeps."""
-    first = F.min(F.struct("row_seq", "Description", "UnitPrice"))
-    grouped = clean.filter(F.col("StockCode").isNotNull()).groupBy("StockCode").agg(
+    """Stock codes with several descriptions or prices, with the ones the product keeps.
+
+    Lines are first reduced to the few different descriptions and prices of each
+    code, with numbers as the only aggregates, so that no task sorts its lines.
+    """
+    place = F.coalesce("row_seq", F.lit(-2 ** 63))  # A line without a number comes first.
+    offers = (clean.filter(F.col("StockCode").isNotNull()).groupBy("StockCode", "Description", "UnitPrice")
+              .agg(F.min(place).alias("place")))
+    first = F.min(F.struct("place", "Description", "UnitPrice"))
+    grouped = offers.groupBy("StockCode").agg(
         F.count_distinct("Description").alias("num_descriptions"),
         F.count_distinct("UnitPrice").alias("num_prices"),
         first.alias("f"))
