@@ -146,10 +146,10 @@ def _in_order(lines: DataFrame) -> DataFrame:
     lines = lines.withColumn("row_seq", F.col("row_seq").try_cast("decimal(20,0)").cast("long"))
     if lines.where("row_seq IS NULL").isEmpty():
         return lines
-    # One row per file.
+    # One row per file; written, so that its size is known and the lines need no shuffle to meet it.
     earlier = Window.orderBy("source_file")
-    files = (lines.groupBy("source_file").agg(F.max("line_no").alias("n"))
-             .select("source_file", (F.sum("n").over(earlier) - F.col("n")).alias("before")))
+    files = stage_table(lines.groupBy("source_file").agg(F.max("line_no").alias("n"))
+                        .select("source_file", (F.sum("n").over(earlier) - F.col("n")).alias("before")), "files")
     return lines.join(files, "source_file").withColumn("row_seq", F.col("before") + F.col("line_no"))
 
 
