@@ -66,6 +66,20 @@ def test_conflicts_are_found_without_sorting_the_lines(spark, settings):
     assert first == {f"S{i}": (2, 7, f"A CUP OF KIND {i}", i % 7) for i in range(50)}
 
 
+@pytest.mark.parametrize("numbered", [True, False])
+def test_lines_of_exports_are_not_shuffled(spark, settings, numbered):
+    folder = fresh_dir(spark, "landing-test").removeprefix("file:")
+    os.makedirs(folder)
+    columns = ["row_seq"] * numbered + list(RAW_COLUMNS)
+    with open(os.path.join(folder, "a.csv"), "w", newline="") as f:
+        csv.writer(f).writerows([columns, *([i * 7919 % 100_003] * len(columns) for i in range(20_000))])
+    settings(autoBroadcastJoinThreshold="20k")
+    lines = scan_csv(spark, folder) if numbered else scan_exports(spark, folder)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert lines.count() == 20_000
+
+
 def _workbook(path, rows: str) -> bytes:
     with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
         z.writestr("xl/workbook.xml", f'<workbook {MAIN} xmlns:r="{REL}"><sheets><sheet name="x" r:id="r1"/></sheets></workbook>')

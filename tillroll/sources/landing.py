@@ -98,7 +98,7 @@ def _csv_lines(spark: SparkSession, folder: str, multiline: bool) -> DataFrame |
         F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place")), "csv-records")
     # One row per file and split: its first record, how many records the file has before it, and where the file's
-    # header has each column (0: nowhere).
+    # header has each column (0: nowhere). Written, so that its size is known and the records need no shuffle to meet it.
     earlier = Window.partitionBy("path").orderBy("block")
     places = {c: F.first(f"at_{c}").over(earlier).alias(f"at_{c}") for c in FILE_COLUMNS}
     blocks = (records.groupBy("path", "block")
@@ -108,7 +108,7 @@ def _csv_lines(spark: SparkSession, folder: str, multiline: bool) -> DataFrame |
     known = (F.col("at_InvoiceNo") > 0) & (F.col("at_StockCode") > 0)
     name = F.when(known, _relative(F.col("path"), folder, spark)).otherwise(
         F.raise_error(F.concat(F.lit("no header with invoice columns in "), "path")))
-    blocks = blocks.withColumn("source_file", name)
+    blocks = stage_table(blocks.withColumn("source_file", name).coalesce(1), "csv-blocks")
     lines = records.join(blocks, ["path", "block"]).withColumn("line_no", F.col("place") + F.col("shift"))
 
     def named(column: str) -> Column:
