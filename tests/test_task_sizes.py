@@ -58,6 +58,13 @@ def _lines(spark, n: int):
         (F.col("id") % 7).cast("decimal(18,4)").alias("UnitPrice"), F.lit("17850").alias("CustomerID"), F.lit("France").alias("Country"))
 
 
+def test_repeats_are_sought_in_a_share_of_the_lines_at_a_time(spark, settings):
+    settings(adaptive__enabled="false")
+    lines = _lines(spark, 600_000)
+    plain = lines.groupBy(*RAW_COLUMNS).count().where("count > 1")
+    assert _most_memory(quality.duplicate_lines(lines)) < 0.6 * _most_memory(plain)
+
+
 def test_conflicts_are_found_without_sorting_the_lines(spark, settings):
     settings(adaptive__enabled="false", shuffle__partitions="1")
     out = quality.product_attribute_conflicts(_lines(spark, 600_000))

@@ -16,6 +16,10 @@ from tillroll.functions.dates import parse_invoice_date
 from tillroll.schemas import RAW_COLUMNS
 
 
+# Passes over the lines in which ``duplicate_lines`` groups them.
+SHARES = 4
+
+
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -129,9 +133,15 @@ def duplicate_lines(raw: DataFrame) -> DataFrame:
 
     A group of copies is aggregated map-side first, so even one group holding
     a large share of all lines is never gathered in one task.
+    As most lines have no copy, a task would hold nearly all its lines for that;
+    the lines are grouped in ``SHARES`` passes, so that it holds one share at a time.
     """
     keys = [F.col(c) for c in RAW_COLUMNS]
-    grouped = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"), F.min("row_seq").alias("first_row_seq"))
+    share = F.pmod(F.xxhash64("InvoiceNo", "StockCode"), F.lit(SHARES))
+    # The share is a key too, so that no task is given the same part of every share.
+    grouped = _union_all([
+        raw.where(share == i).groupBy(share.alias("share"), *keys).agg(F.count(F.lit(1)).alias("copies"), F.min("row_seq").alias("first_row_seq"))
+        .drop("share") for i in range(SHARES)])
     return (grouped.filter(F.col("copies") >= 2)
             .select("first_row_seq", "InvoiceNo", "StockCode", "Description", "Quantity",
                     F.col("InvoiceDate").cast("string").alias("InvoiceDate"),
