@@ -140,8 +140,9 @@ def duplicate_lines(raw: DataFrame) -> DataFrame:
     share = F.pmod(F.xxhash64("InvoiceNo", "StockCode"), F.lit(SHARES))
     # The share is a key too, so that no task is given the same part of every share.
     grouped = _union_all([
-        raw.where(share == i).groupBy(share.alias("share"), *keys).agg(F.count(F.lit(1)).alias("copies"), F.min("row_seq").alias("first_row_seq"))
-        .drop("share") for i in range(SHARES)])
+        raw.where(share == i).groupBy(share.alias("share"), *keys)
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("row_seq").alias("first_row_seq")).drop("share")
+        for i in range(SHARES)])
     return (grouped.filter(F.col("copies") >= 2)
             .select("first_row_seq", "InvoiceNo", "StockCode", "Description", "Quantity",
                     F.col("InvoiceDate").cast("string").alias("InvoiceDate"),
