@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import byte_pairs, line_runs, mixing, simhash, toxicity
 from tillroll.llm.labelled import labelled_sample
 from tillroll.session import fresh_dir
+from tillroll.sources.staging import stage_table
 from tillroll.sources.tables import read_parquet_table
 
 
@@ -48,9 +49,14 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and the digest of the text they decode to."""
+    """Token ids of each document, and the digest of the text they decode to.
+
+    The ids are written before they are decoded. A task that did both would need
+    two Python processes at once, and an executor keeps its idle ones in memory.
+    """
     tokenizer = byte_pairs.default_tokenizer()
-    return byte_pairs.decode(byte_pairs.encode(docs, tokenizer), tokenizer).select(
+    coded = stage_table(byte_pairs.encode(docs, tokenizer), "token_ids")
+    return byte_pairs.decode(coded, tokenizer).select(
         "doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2("text", 256).alias("text_sha256"))
 
 

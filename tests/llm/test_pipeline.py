@@ -40,3 +40,9 @@ def test_each_stage_takes_effect(spark, folder, tmp_path):
     assert ids["mixing"] <= ids["near_duplicates"] and len(ids["mixing"]) > 60
     assert ids["encoding"] == ids["mixing"]
     assert docs.where("n_tokens != size(ids)").isEmpty()
+
+
+def test_encoding_needs_one_python_process_per_task(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    plan = corpus_pipeline.encoded(spark, docs, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
