@@ -96,6 +96,39 @@ def test_parts_of_one_file_are_numbered_through(spark):
     assert sorted((r.line_no, r.InvoiceNo, r.Description) for r in lines) == [(i, str(i), 'a "b", c') for i in range(1, 3001)]
 
 
+def test_csv_files_are_read_once(spark):
+    folder = _landing(spark)
+    _csv(folder, "a.csv", [*LINE], [LINE] * 30_000)
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem
+
+    def bytes_read() -> int:
+        return sum(s.getBytesRead() for s in files.getAllStatistics())
+
+    before = bytes_read()
+    assert scan_exports(spark, folder).count() == 30_000
+    assert bytes_read() - before < 1.5 * os.path.getsize(os.path.join(folder, "a.csv"))
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_odd_names_empty_files_and_blank_lines(spark, multiline):
+    folder = _landing(spark)
+    _csv(folder, "a b %20 é.csv", [*LINE], [LINE, {}])
+    _csv(folder, "header only.csv", [*LINE], [])
+    for name, text in (("empty.csv", ""), ("blank.csv", "\n\n"), ("short.csv", "\nInvoiceNo,StockCode\n\n5001\n")):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    lines = scan_exports(spark, folder, multiline=multiline).orderBy("row_seq").collect()
+    assert [(r.row_seq, r.source_file, r.line_no, r.InvoiceNo, r.StockCode) for r in lines] == [
+        (1, "a b %20 é.csv", 1, "5001", "7"), (2, "a b %20 é.csv", 2, None, None), (3, "short.csv", 1, "5001", None)]
+
+
+def test_a_file_without_invoice_columns_is_an_error(spark):
+    folder = _landing(spark)
+    _csv(folder, "a.csv", ["InvoiceNo", "Other"], [LINE])
+    with pytest.raises(ValueError, match="no header with invoice columns in .*a.csv"):
+        scan_exports(spark, folder)
+
+
 def test_number_cells_and_left_out_rows(tmp_path):
     assert [plain_number(v) for v in ("17850", "17850.0", "1.785E4", "0.1", "1E-3", "1.25E+1")] == [
         "17850", "17850", "17850", "0.1", "0.001", "12.5"]

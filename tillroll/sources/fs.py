import_exports_by_header: read each landed file once

Symptom: importing exports read the CSV files twice and then went over the decoded lines three more times before the first line came back.
Evidence: on 3.9 million lines the query read 19.3 million rows and took 138 CPU seconds: a text scan for the widths of the headers, the CSV scan, a count for line numbers, a count for row numbers, and the result.
Fix: only the first line of each CSV file is read for its header. Lines are named, typed and checked for row numbers while they are written, and one count per file gives both line_no and row_seq.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1852 -> 1757 s, shuffle 2.07 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 8.54 -> 4.51 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 9749 -> 8994 s, shuffle 12.42 -> 12.41 GB, spill 0.00 -> 0.00 GB, read 51.53 -> 27.49 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1770 -> 1749 s, shuffle 2.15 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 8.58 -> 4.54 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -7,8 +7,13 @@ metadata files go through here; data is always written by Spark.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import partial
+
 from pyspark.sql import SparkSession
 
+from tillroll import parallel
+
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -56,6 +61,29 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_lines(spark: SparkSession, urls: Iterable[str]) -> dict[str, str | None]:
+    """The first line of each text file that isn't empty; '' if all are, None without a line.
+
+    ``urls`` name the files as ``DataFrame.inputFiles`` does. Only the start of each file is read.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    new_path, new_uri = jvm.org.apache.hadoop.fs.Path, jvm.java.net.URI
+    new_reader, new_decoder = jvm.java.io.BufferedReader, jvm.java.io.InputStreamReader
+
+    def first_line(url: str) -> str | None:
+        path = new_path(new_uri(url))
+        reader = new_reader(new_decoder(path.getFileSystem(conf).open(path), "UTF-8"))
+        try:
+            line = first = reader.readLine()
+            while line == "":
+                line = reader.readLine()
+            return first if line is None else line
+        finally:
+            reader.close()
+
+    return parallel.run_all({url: partial(first_line, url) for url in urls})
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified form of ``path`` (with its scheme)."""
     fs, p = _fs_and_path(spark, path)

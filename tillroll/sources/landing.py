@@ -18,6 +18,7 @@ archives, and each is decoded by one task.
 
 from __future__ import annotations
 
+import csv
 import re
 import sys
 from collections.abc import Iterator
@@ -27,7 +28,7 @@ from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -46,7 +47,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(xlsx)
 
 FILE_COLUMNS = ("row_seq",) + RAW_COLUMNS
-TEXT_SCHEMA = StructType([StructField("source_file", StringType()), StructField("line_no", LongType()),
+# A line's file, the first byte of the part of it that one task reads, its place among the lines of that part
+# (rising by one, from any number), and its texts.
+TEXT_SCHEMA = StructType([StructField("path", StringType()), StructField("block", LongType()), StructField("place", LongType()),
                           *[StructField(c, StringType()) for c in FILE_COLUMNS]])
 CSV_GLOB = "*.[cC][sS][vV]"
 ROWS_AT_ONCE = 10_000
@@ -71,56 +74,47 @@ def typed_from_text(text: DataFrame) -> DataFrame:
         "UnitPrice": F.col("UnitPrice").try_cast(RAW_PRICE)})
 
 
-def _most_fields(spark: SparkSession, folder: str) -> int:
-    """The number of fields of the widest header among the CSV files; 0 without a file."""
-    # Numbers only, so that the text of the lines is neither sorted nor kept.
-    commas, quotes = (F.length("value") - F.length(F.replace("value", F.lit(c))) for c in ',"')
-    first = (spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=CSV_GLOB)
-             .where("_metadata.file_block_start = 0")
-             .select(commas.alias("commas"), quotes.alias("quotes"), F.col("_metadata.file_path").alias("path"),
-                     F.monotonically_increasing_id().alias("place"))
-             .groupBy("path").agg(F.min_by("commas", "place").alias("commas"), F.min_by("quotes", "place").alias("quotes")))
-    widest, broken = first.agg(F.max("commas"), F.bool_or(F.col("quotes") % 2 != 0)).first()
-    if broken:
-        raise ValueError(f"a header under {folder} has a line break inside a name")
-    return 0 if widest is None else widest + 1
+def _column_names(path: str, line: str | None) -> list[str] | None:
+    """The column names in ``line``, the first of the CSV file ``path`` that isn't empty; None without a line."""
+    if line is None:
+        return None
+    if line.count('"') % 2:
+        raise ValueError(f"the header of {path} has a line break inside a name")
+    names = next(csv.reader([line.removeprefix("\ufeff")]))
+    if line and not {"InvoiceNo", "StockCode"} <= set(names):
+        raise ValueError(f"no header with invoice columns in {path}")
+    return names
 
 
 def _csv_lines(spark: SparkSession, folder: str, multiline: bool) -> DataFrame | None:
-    """source_file, line_no and the text columns of every CSV line; None without a file."""
-    fields = [f"_c{i}" for i in range(_most_fields(spark, folder))]
-    if not fields:
+    """The lines of every CSV file as in ``TEXT_SCHEMA``; None without a line."""
+    headers: dict[str, list[str] | None] = {}
+    while True:
+        fields = [f"_c{i}" for i in range(max([1, *(len(names or []) for names in headers.values())]))]
+        options = READ_OPTIONS | {"multiLine": str(multiline).lower(), "recursiveFileLookup": "true",
+                                  "pathGlobFilter": CSV_GLOB, "maxColumns": str(len(fields) + 1)}
+        records = spark.read.options(**options).schema(", ".join(f"{f} string" for f in fields)).csv(folder)
+        # The scan lists the folder anew, so that files may have landed since their headers were read.
+        unread = set(records.inputFiles()) - set(headers)
+        if not unread:
+            break
+        headers |= {path: _column_names(path, line) for path, line in fs.first_lines(spark, unread).items()}
+    # Where the header of each file has each column; NULL: nowhere.
+    places = [(path, [names.index(c) if c in names else None for c in FILE_COLUMNS])
+              for path, names in headers.items() if names is not None]
+    if not places:
         return None
-    options = READ_OPTIONS | {"header": "false", "multiLine": str(multiline).lower(), "recursiveFileLookup": "true",
-                              "pathGlobFilter": CSV_GLOB, "maxColumns": str(len(fields) + 1)}
-    # Written before it is counted: another scan might split the files elsewhere.
-    records = stage_table(spark.read.options(**options).schema(", ".join(f"{f} string" for f in fields)).csv(folder).select(
-        F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place")), "csv-records")
-    # One row per file and split: its first record, how many records the file has before it, and where the file's
-    # header has each column (0: nowhere). Written, so that its size is known and the records need no shuffle to meet it.
-    earlier = Window.partitionBy("path").orderBy("block")
-    places = {c: F.first(f"at_{c}").over(earlier).alias(f"at_{c}") for c in FILE_COLUMNS}
-    blocks = (records.groupBy("path", "block")
-              .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"),
-                   *[F.min_by(F.coalesce(F.array_position("fields", c), F.lit(0)), "place").alias(f"at_{c}") for c in FILE_COLUMNS])
-              .select("path", "block", (F.sum("n").over(earlier) - F.col("n") - F.col("first")).alias("shift"), *places.values()))
-    known = (F.col("at_InvoiceNo") > 0) & (F.col("at_StockCode") > 0)
-    name = F.when(known, _relative(F.col("path"), folder, spark)).otherwise(
-        F.raise_error(F.concat(F.lit("no header with invoice columns in "), "path")))
-    blocks = stage_table(blocks.withColumn("source_file", name).coalesce(1), "csv-blocks")
-    lines = records.join(blocks, ["path", "block"]).withColumn("line_no", F.col("place") + F.col("shift"))
-
-    def named(column: str) -> Column:
-        at = F.col(f"at_{column}")
-        return F.when(at > 0, F.get("fields", (at - 1).cast("int")))
-
-    return lines.where("line_no > 0").select("source_file", "line_no", *[named(c).alias(c) for c in FILE_COLUMNS])
+    places = F.broadcast(spark.createDataFrame(places, "file string, places array<int>"))
+    records = records.select(F.array(*fields).alias("fields"), F.input_file_name().alias("path"),
+                             F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"))
+    found = F.when(F.col("file").isNull(), F.raise_error(F.concat(F.lit("no header was read of "), "path"))).otherwise(F.col("places"))
+    return records.join(places, F.col("path") == F.col("file"), "left").withColumn("places", found).select(
+        "path", "block", "place", *[F.get("fields", F.get("places", F.lit(i))).alias(c) for i, c in enumerate(FILE_COLUMNS)])
 
 
 def _decode_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for name, content in zip(*batch.columns):
+        for path, content in zip(*batch.columns):
             rows = xlsx.first_sheet_rows(content.as_py(), frozenset({"InvoiceDate"}))
             header = next(rows, [])
             width, line_no = len(header), 0
@@ -130,27 +124,29 @@ def _decode_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                          for c in FILE_COLUMNS]
                 numbers = pa.array(range(line_no + 1, line_no + len(block) + 1), pa.int64())
                 line_no += len(block)
-                yield pa.RecordBatch.from_arrays([pa.repeat(name, len(block)).cast(pa.string()), numbers, *texts],
+                yield pa.RecordBatch.from_arrays([pa.repeat(path, len(block)).cast(pa.string()),
+                                                  pa.repeat(pa.scalar(0, pa.int64()), len(block)), numbers, *texts],
                                                  names=TEXT_SCHEMA.names)
 
 
 def _workbook_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """source_file, line_no and the text columns of every line in the first sheets of the workbooks."""
+    """The lines in the first sheet of every workbook as in ``TEXT_SCHEMA``."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", XLSX_GLOB)
-             .load(folder).select(_relative(F.col("path"), folder, spark).alias("source_file"), "content"))
-    return stage_table(files.mapInArrow(_decode_workbooks, TEXT_SCHEMA), "workbook-lines")
+             .load(folder).select(F.input_file_name().alias("path"), "content"))
+    return files.mapInArrow(_decode_workbooks, TEXT_SCHEMA)
 
 
-def _in_order(lines: DataFrame) -> DataFrame:
-    """``lines`` with ``row_seq`` as a number that no other line of any file has."""
-    lines = lines.withColumn("row_seq", F.col("row_seq").try_cast("decimal(20,0)").cast("long"))
-    if lines.where("row_seq IS NULL").isEmpty():
-        return lines
-    # One row per file; written, so that its size is known and the lines need no shuffle to meet it.
-    earlier = Window.orderBy("source_file")
-    files = stage_table(lines.groupBy("source_file").agg(F.max("line_no").alias("n"))
-                        .select("source_file", (F.sum("n").over(earlier) - F.col("n")).alias("before")), "files")
-    return lines.join(files, "source_file").withColumn("row_seq", F.col("before") + F.col("line_no"))
+def _with_positions(lines: DataFrame, folder: str, exported_numbers: bool) -> DataFrame:
+    """``lines`` with ``source_file``, ``line_no`` and, without ``exported_numbers``, ``row_seq`` by file and line."""
+    # One row per file and part of it; written, so that its size is known and the lines need no shuffle to meet it.
+    name = _relative(F.col("path"), folder, lines.sparkSession)
+    in_file, in_all = Window.partitionBy("path").orderBy("block"), Window.orderBy("source_file", "path", "block")
+    parts = lines.groupBy("path", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    parts = stage_table(parts.withColumn("source_file", name).select(
+        "path", "block", "source_file", *[(F.sum("n").over(earlier) - F.col("n") - F.col("first") + 1).alias(shift)
+                                          for shift, earlier in (("in_file", in_file), ("in_all", in_all))]).coalesce(1), "file-parts")
+    row_seq = F.col("row_seq") if exported_numbers else F.col("place") + F.col("in_all")
+    return lines.join(parts, ["path", "block"]).withColumns({"line_no": F.col("place") + F.col("in_file"), "row_seq": row_seq})
 
 
 def scan_exports(spark: SparkSession, folder: str, kinds: tuple[str, ...] = ("csv", "xlsx"),
@@ -164,10 +160,12 @@ def scan_exports(spark: SparkSession, folder: str, kinds: tuple[str, ...] = ("cs
     parts = [part for kind in kinds if _has_files(spark, folder, f".{kind}") and (part := read[kind]()) is not None]
     if not parts:
         raise FileNotFoundError(f"no {' or '.join(f'.{k}' for k in kinds)} export files under {folder}")
-    lines = reduce(DataFrame.unionByName, parts).select(
-        "source_file", "line_no",
-        *[F.nullif(F.col(c), F.lit("")).alias(c) for c in FILE_COLUMNS])
-    return typed_from_text(_in_order(lines)).select("row_seq", "source_file", "line_no", *RAW_COLUMNS)
+    lines = typed_from_text(reduce(DataFrame.unionByName, parts).select(
+        "path", "block", "place", *[F.nullif(F.col(c), F.lit("")).alias(c) for c in FILE_COLUMNS]))
+    lines = lines.withColumn("row_seq", F.col("row_seq").try_cast("decimal(20,0)").cast("long"))
+    seen = Observation()
+    lines = stage_table(lines.observe(seen, F.count_if(F.col("row_seq").isNull()).alias("unnumbered")), "landed-lines")
+    return _with_positions(lines, folder, seen.get["unnumbered"] == 0).select("row_seq", "source_file", "line_no", *RAW_COLUMNS)
 
 
 def scan_csv(spark: SparkSession, folder: str, multiline: bool = True) -> DataFrame:
