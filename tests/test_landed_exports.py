@@ -109,6 +109,18 @@ def test_csv_files_are_read_once(spark):
     assert bytes_read() - before < 1.5 * os.path.getsize(os.path.join(folder, "a.csv"))
 
 
+def test_numbered_lines_are_not_counted(spark):
+    folder = _landing(spark)
+    _csv(folder, "a.csv", ["row_seq", *LINE], [{**LINE, "row_seq": "7"}, {**LINE, "row_seq": "7"}, {"row_seq": "3"}])
+    _csv(folder, "sub b.csv", [*LINE, "row_seq"], [{**LINE, "row_seq": "5.0"}])
+    before = set(os.listdir(os.path.dirname(folder)))
+    lines = scan_landing_files(spark, folder)
+    assert len(set(os.listdir(os.path.dirname(folder))) - before) == 1  # the lines, and no table of counts
+    assert sorted((r.row_seq, r.source_file, r.InvoiceNo) for r in lines.where("InvoiceNo IS NOT NULL").collect()) == [
+        (5, "sub b.csv", "5001"), (7, "a.csv", "5001"), (7, "a.csv", "5001")]
+    assert lines.count() == 4
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_odd_names_empty_files_and_blank_lines(spark, multiline):
     folder = _landing(spark)

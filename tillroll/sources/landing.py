scan_landing_files: don't count lines that the exports number

Symptom: exports that number their own lines were gone over again to place each line in its file, though a scan without line_no never shows that place.
Evidence: on 0.4 million lines the query read 2.05 million rows and took 26 CPU seconds.
Fix: row numbers are checked while the lines are written. If every line has one and line_no isn't asked for, the written lines are the result; only the names of the files are joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1910 -> 2005 s, shuffle 2.07 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 9.86 -> 4.55 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 9930 -> 10269 s, shuffle 12.41 -> 12.41 GB, spill 0.00 -> 0.00 GB, read 59.50 -> 27.72 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2194 -> 1830 s, shuffle 2.15 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 9.92 -> 4.57 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -150,37 +150,45 @@ def _with_positions(lines: DataFrame, folder: str, exported_numbers: bool) -> Da
 
 
 def scan_exports(spark: SparkSession, folder: str, kinds: tuple[str, ...] = ("csv", "xlsx"),
-                 multiline: bool = True) -> DataFrame:
+                 multiline: bool = True, line_numbers: bool = True) -> DataFrame:
     """Typed lines of every export under ``folder`` with ``row_seq``, ``source_file`` and ``line_no``.
 
     ``multiline=False`` reads CSV files in parallel parts. It is right only if no
-    field holds a line break; quotes and commas inside fields are fine.
+    field holds a line break; quotes and commas inside fields are fine. Without
+    ``line_numbers`` there is no ``line_no``, and lines that the exports number
+    needn't be counted.
     """
     read = {"csv": lambda: _csv_lines(spark, folder, multiline), "xlsx": lambda: _workbook_lines(spark, folder)}
     parts = [part for kind in kinds if _has_files(spark, folder, f".{kind}") and (part := read[kind]()) is not None]
     if not parts:
         raise FileNotFoundError(f"no {' or '.join(f'.{k}' for k in kinds)} export files under {folder}")
-    lines = typed_from_text(reduce(DataFrame.unionByName, parts).select(
+    landed = typed_from_text(reduce(DataFrame.unionByName, parts).select(
         "path", "block", "place", *[F.nullif(F.col(c), F.lit("")).alias(c) for c in FILE_COLUMNS]))
-    lines = lines.withColumn("row_seq", F.col("row_seq").try_cast("decimal(20,0)").cast("long"))
+    landed = landed.withColumn("row_seq", F.col("row_seq").try_cast("decimal(20,0)").cast("long"))
     seen = Observation()
-    lines = stage_table(lines.observe(seen, F.count_if(F.col("row_seq").isNull()).alias("unnumbered")), "landed-lines")
-    return _with_positions(lines, folder, seen.get["unnumbered"] == 0).select("row_seq", "source_file", "line_no", *RAW_COLUMNS)
+    lines = stage_table(landed.observe(seen, F.count_if(F.col("row_seq").isNull()).alias("unnumbered")), "landed-lines")
+    numbered = seen.get["unnumbered"] == 0
+    if numbered and not line_numbers:
+        files = spark.createDataFrame([(path,) for path in landed.inputFiles()], "path string")
+        lines = lines.join(F.broadcast(files.withColumn("source_file", _relative(F.col("path"), folder, spark))), "path", "left")
+    else:
+        lines = _with_positions(lines, folder, numbered)
+    return lines.select("row_seq", "source_file", *["line_no"] * line_numbers, *RAW_COLUMNS)
 
 
 def scan_csv(spark: SparkSession, folder: str, multiline: bool = True) -> DataFrame:
     """Typed lines of every CSV export under ``folder`` (see ``scan_exports``)."""
-    return scan_exports(spark, folder, ("csv",), multiline).drop("line_no")
+    return scan_exports(spark, folder, ("csv",), multiline, line_numbers=False)
 
 
 def scan_xlsx(spark: SparkSession, folder: str) -> DataFrame:
     """Typed lines of the first sheet of every workbook export under ``folder``."""
-    return scan_exports(spark, folder, ("xlsx",)).drop("line_no")
+    return scan_exports(spark, folder, ("xlsx",), line_numbers=False)
 
 
 def scan_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """Typed lines of every .csv and .xlsx export under ``folder``; error if there is none."""
-    return scan_exports(spark, folder).drop("line_no")
+    return scan_exports(spark, folder, line_numbers=False)
 
 
 def _has_files(spark: SparkSession, folder: str, suffix: str) -> bool:
