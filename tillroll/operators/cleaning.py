@@ -85,8 +85,8 @@ def passing_line_rules(typed: DataFrame) -> DataFrame:
     return with_line_total(typed.filter(line_rejection(typed).isNull()))
 
 
-def outlier_limits(passing: DataFrame) -> Column:
-    """Scalar struct (price, quantity) of the upper outlier limits of ``passing``.
+def _limits(passing: DataFrame) -> DataFrame:
+    """One row (price, quantity) with the upper outlier limits of ``passing``.
 
     Means come from exact sums, and a column with a single value has that
     value as its limit, so the result doesn't depend on the order of the
@@ -99,8 +99,12 @@ def outlier_limits(passing: DataFrame) -> Column:
         return F.when(F.min(value) == F.max(value), F.max(value).cast("double")).otherwise(
             mean + F.lit(OUTLIER_SIGMAS) * F.stddev_samp(value.cast("double")))
 
-    stats = passing.agg(limit("UnitPrice").alias("price"), limit("Quantity").alias("quantity"))
-    return stats.select(F.struct("price", "quantity")).scalar()
+    return passing.agg(limit("UnitPrice").alias("price"), limit("Quantity").alias("quantity"))
+
+
+def outlier_limits(passing: DataFrame) -> Column:
+    """Scalar struct (price, quantity) of the upper outlier limits of ``passing``."""
+    return _limits(passing).select(F.struct("price", "quantity")).scalar()
 
 
 def _inside(limits: Column) -> Column:
@@ -108,10 +112,19 @@ def _inside(limits: Column) -> Column:
                       & (F.col("Quantity").cast("double") < limits.getField("quantity")), F.lit(False))
 
 
-def clean_lines(typed: DataFrame) -> DataFrame:
-    """The clean lines of typed raw lines (see the module docstring)."""
-    passing = passing_line_rules(typed)
-    limits = outlier_limits(passing)
+def clean_lines(typed: DataFrame, cached: DataFrame | None = None) -> DataFrame:
+    """The clean lines of typed raw lines (see the module docstring).
+
+    A job that has ``passing_line_rules(typed)`` in a cache gives it as
+    ``cached``. The limits are then computed at once, which fills the cache,
+    and the raw lines are read only for that.
+    """
+    if cached is None:
+        passing = passing_line_rules(typed)
+        limits = outlier_limits(passing)
+    else:
+        passing = cached
+        limits = F.struct(*[F.lit(v).cast("double").alias(name) for name, v in _limits(passing).first().asDict().items()])
     return passing.filter(_inside(limits)).select(*CLEAN_COLUMNS)
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,12 +93,20 @@ def etl_job(raw: DataFrame, warehouse: Warehouse, out_dir: str) -> tuple[DataFra
 
     The entities are cached for the duration of the job (see
     ``load.cached_batch``), so the raw lines are read and cleaned once for
-    the exports, the validation and the merged tables.
+    the exports, the validation and the merged tables. What is cached before
+    them are the lines that outliers are sought among, as the outlier limits
+    and the clean lines both come from these.
     """
     spark = raw.sparkSession
-    with loading.cached_batch(categorized_lines(raw), "last") as (batch, counts):
-        write_entity_exports(batch, out_dir)
-        result = loading.load_batch(warehouse, batch, counts=counts)
+    typed = cleaning.typed_lines(raw)
+    passing = cleaning.passing_line_rules(typed).select(*cleaning.CLEAN_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lines = catalog.categorize(cleaning.clean_lines(typed, passing))
+        with loading.cached_batch(lines, "last", passing) as (batch, counts):
+            write_entity_exports(batch, out_dir)
+            result = loading.load_batch(warehouse, batch, counts=counts)
+    finally:
+        passing.unpersist()
     rows = [(name, counts[name]) for name in ("customers", "products", "orders", "order_items")]
     return _rows(spark, rows, "entity string, num_rows bigint"), result
 

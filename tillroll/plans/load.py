@@ -51,7 +51,7 @@ def materialize(batch: Batch) -> Batch:
 
 
 @contextmanager
-def cached_batch(categorized: DataFrame, split_invoices: str = "last"):
+def cached_batch(categorized: DataFrame, split_invoices: str = "last", cached: DataFrame | None = None):
     """Yield (batch, row counts) with the four entities cached for the duration of a job.
 
     The clean lines are cached only while the entities are first computed,
@@ -59,20 +59,25 @@ def cached_batch(categorized: DataFrame, split_invoices: str = "last"):
     then the four entities are computed concurrently); the entities stay
     cached for the exports, validation and merges, and are released at the
     end. A lost cached block is recomputed from the lines' lineage.
+
+    If ``categorized`` is computed from lines that are in a cache already,
+    these are given as ``cached``; they are released in place of a second
+    cache of the same lines.
     """
     from pyspark import StorageLevel
     from tillroll.operators.entities import build_batch
-    lines = categorized.persist(StorageLevel.MEMORY_AND_DISK)
-    cached = Batch(**{name: df.persist(StorageLevel.MEMORY_AND_DISK)
-                      for name, df in build_batch(lines, split_invoices).as_dict().items()})
+    lines = categorized.persist(StorageLevel.MEMORY_AND_DISK) if cached is None else cached
+    batch = Batch(**{name: df.persist(StorageLevel.MEMORY_AND_DISK)
+                     for name, df in build_batch(categorized, split_invoices).as_dict().items()})
     try:
-        lines.count()
-        counts = parallel.run_all({name: df.count for name, df in cached.as_dict().items()})
+        if cached is None:
+            lines.count()
+        counts = parallel.run_all({name: df.count for name, df in batch.as_dict().items()})
         lines.unpersist()
-        yield cached, counts
+        yield batch, counts
     finally:
         lines.unpersist()
-        for df in cached.as_dict().values():
+        for df in batch.as_dict().values():
             df.unpersist()
 
 
